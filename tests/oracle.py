@@ -1,0 +1,76 @@
+"""Compare a Spark DataFrame with the same result stated in SQL and run by DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+CATALOG_AND_INPUTS = ("films", "people", "genre_names", "film_cast", "film_genre", "movie_csv",
+                      "link_rows", "person_ids", "person_landed")
+
+
+def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in CATALOG_AND_INPUTS:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+
+
+def _close(a, b, rel=1e-6):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _rounded(row):
+    return tuple(round(x, 4) if isinstance(x, float) else x for x in row)
+
+
+def assert_same(df, sql: str, folder: str, ordered: bool = False) -> int:
+    """Assert ``df`` and ``sql`` give the same columns and rows; return the row count."""
+    cols, expected = duckdb_rows(sql, folder)
+    assert list(df.columns) == cols, (df.columns, cols)
+    got = [tuple(_norm(v) for v in r) for r in df.collect()]
+    want = [tuple(_norm(v) for v in r) for r in expected]
+    assert len(got) == len(want), (len(got), len(want))
+    if not ordered:
+        got = sorted(got, key=lambda r: _key(_rounded(r)))
+        want = sorted(want, key=lambda r: _key(_rounded(r)))
+    for g, w in zip(got, want):
+        assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
+    return len(got)
