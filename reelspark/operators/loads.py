@@ -38,25 +38,30 @@ def stage_movie_rows(rows: DataFrame) -> DataFrame:
     return staged.where(F.col("id").isNotNull())
 
 
+# How each staged text column is parsed to its films type (NULL when not acceptable).
+_PARSERS = {
+    "id": lambda c: parse.integer(c, "int"),
+    "popularity": parse.real,
+    "vote_average": lambda c: parse.rounded_decimal(c, 1),
+    "runtime": lambda c: parse.integer(c, "int"),
+    "budget": lambda c: parse.integer(c, "bigint"),
+    "revenue": lambda c: parse.integer(c, "bigint"),
+    "release_date": parse.iso_date,
+    "success": parse.boolean,
+}
+
+
 def _typed(col: str) -> Column:
-    c = F.col(col)
-    return {
-        "id": parse.integer(c, "int"),
-        "title": c,
-        "popularity": parse.real(c),
-        "vote_average": parse.rounded_decimal(c, 1),
-        "runtime": parse.integer(c, "int"),
-        "budget": parse.integer(c, "bigint"),
-        "revenue": parse.integer(c, "bigint"),
-        "overview": c,
-        "release_date": parse.iso_date(c),
-        "success": parse.boolean(c),
-    }[col]
+    parser = _PARSERS.get(col)
+    return parser(F.col(col)) if parser else F.col(col)
+
+
+CHECKED = [c for c in VALUE_COLUMNS if c not in ("title", "overview")]
 
 
 def _fails(col: str) -> Column:
-    """True when a staged cell is present but not acceptable for its column."""
-    c, v = F.col(col), _typed(col)
+    """True when a staged cell is present but not acceptable (reads the ``_t_<col>`` typed column)."""
+    c, v = F.col(col), F.col(f"_t_{col}")
     bad = c.isNotNull() & v.isNull()
     if col == "vote_average":
         bad = bad | (v < 0) | (v > 10)
@@ -67,38 +72,54 @@ def _fails(col: str) -> Column:
     return F.coalesce(bad, F.lit(False))
 
 
-CHECKED = [c for c in VALUE_COLUMNS if c not in ("title", "overview")]
+def _checked(staged: DataFrame) -> DataFrame:
+    """Staged rows with each value parsed once (``_t_<col>``) and a ``_bad`` list of failing cells."""
+    typed = staged.select("*", *[_typed(c).alias(f"_t_{c}") for c in CHECKED])
+    cells = [F.when(_fails(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+             for c in CHECKED]
+    return typed.withColumn("_bad", F.array_compact(F.array(*cells)))
 
 
 def cell_failures(staged: DataFrame) -> DataFrame:
     """One row per staged cell that cannot be typed or breaks its rule: src_file, line_no, column_name, value."""
-    cells = [F.when(_fails(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
-             for c in CHECKED]
-    flagged = staged.select(*LINE, F.array_compact(F.array(*cells)).alias("_bad"))
-    return flagged.where(F.size("_bad") > 0).select(*LINE, F.inline("_bad"))
+    checked = _checked(staged)
+    return checked.where(F.size("_bad") > 0).select(*LINE, F.inline("_bad"))
+
+
+def _typed_columns() -> list[Column]:
+    return [(F.col(f"_t_{c}") if c in CHECKED else F.col(c)).cast(FILM_TYPES[c]).alias(c) for c in VALUE_COLUMNS]
 
 
 def typed_movie_rows(staged: DataFrame) -> DataFrame:
     """Staged text typed to the films column types (call on checked rows)."""
-    return staged.select(*LINE, *[_typed(c).cast(FILM_TYPES[c]).alias(c) for c in VALUE_COLUMNS])
+    return _checked(staged).select(*LINE, *_typed_columns())
+
+
+def _staged_all(rows: DataFrame) -> DataFrame:
+    """Staged values for every line, no-id lines included (for per-file line counts)."""
+    return fill_defaults(empty_to_null(clean_movie_rows(rows), NULLABLE_TEXT), {"success": "false"})
 
 
 def movie_file_status(rows: DataFrame) -> DataFrame:
     """Per source file: ok (no failing cell) and rows_in_csv (every line, no-id and repeats included)."""
-    staged_like = fill_defaults(empty_to_null(clean_movie_rows(rows), NULLABLE_TEXT), {"success": "false"})
-    any_bad = F.lit(False)
-    for c in CHECKED:
-        any_bad = any_bad | _fails(c)
-    flagged = staged_like.select("src_file", (F.col("id").isNotNull() & any_bad).alias("_bad"))
-    return flagged.groupBy("src_file").agg(
-        (~F.bool_or("_bad")).alias("ok"), F.count(F.lit(1)).alias("rows_in_csv"))
+    return _file_status(_checked(_staged_all(rows)))
 
 
-def accepted_movie_rows(rows: DataFrame, status: DataFrame | None = None) -> DataFrame:
+def _file_status(checked: DataFrame) -> DataFrame:
+    bad_line = F.col("id").isNotNull() & (F.size("_bad") > 0)
+    return checked.groupBy("src_file").agg((~F.bool_or(bad_line)).alias("ok"), F.count(F.lit(1)).alias("rows_in_csv"))
+
+
+def accepted_movie_rows(rows: DataFrame) -> DataFrame:
     """Typed staged rows of files without a failing cell, one row per line."""
-    status = movie_file_status(rows) if status is None else status
+    checked = _checked(_staged_all(rows))
+    return _accepted(checked, _file_status(checked))
+
+
+def _accepted(checked: DataFrame, status: DataFrame) -> DataFrame:
     good = status.where("ok").select("src_file")
-    return typed_movie_rows(stage_movie_rows(rows).join(good, "src_file", "left_semi"))
+    lines = checked.where(F.col("id").isNotNull()).join(good, "src_file", "left_semi")
+    return lines.select(*LINE, *_typed_columns())
 
 
 @dataclass
@@ -117,8 +138,9 @@ def plan_movie_load(rows: DataFrame, existing_ids: DataFrame) -> LoadPlan:
     inserts unless films has the id.  ``report`` gives per file: ok,
     rows_in_csv and inserted.
     """
-    status = movie_file_status(rows)
-    typed = accepted_movie_rows(rows, status)
+    checked = _checked(_staged_all(rows))
+    status = _file_status(checked)
+    typed = _accepted(checked, status)
     firsts = first_by_key(typed, ["id"], LINE, keep=VALUE_COLUMNS + LINE)
     fresh = firsts.join(existing_ids.select(F.col("id").cast("int").alias("id")), "id", "left_anti")
     inserted = fresh.select(*VALUE_COLUMNS, "src_file")

@@ -87,8 +87,12 @@ def _profile_sql() -> str:
 PROFILE_COLUMNS_SQL = _profile_sql()
 
 
-def approx_profile_columns(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """As profile_columns, from HyperLogLog++ distinct estimates (relative std. dev. ``rsd``)."""
+def approx_profile_columns(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+    """As profile_columns, from HyperLogLog++ distinct estimates.
+
+    ``rsd`` is the relative standard deviation; 0.02 keeps 95 % of estimates
+    within 4 % of the exact count.
+    """
     return charts.profile_columns(read_table(spark, root, "films"), approx_rsd=rsd)
 
 

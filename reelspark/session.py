@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Skip capturing the Python call site of every Column expression: it costs
+    # a stack inspection per function call while plans are built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
