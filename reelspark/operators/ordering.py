@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelspark.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -36,13 +38,17 @@ def with_global_sequence(df: DataFrame, order_cols: list[str], name: str = "seq"
     ``monotonically_increasing_id`` and each partition's offset from a tiny
     per-partition count table (one row per partition, so its broadcast is
     bounded).  No step puts all rows into one task, unlike ``row_number()``
-    over an unpartitioned window.
+    over an unpartitioned window.  The numbered partitions are checkpointed
+    (eagerly, to the shared checkpoint folder) so the counts and the rows come
+    from one evaluation of the range partitioning.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
     ranged = (df.repartitionByRange(n, *order_cols)
                 .sortWithinPartitions(*order_cols)
-                .withColumn("_mid", F.monotonically_increasing_id()))
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
     ranged = ranged.select(
         "*",
         F.shiftright("_mid", _LOCAL_BITS).alias("_part"),

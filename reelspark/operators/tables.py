@@ -29,8 +29,10 @@ def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def conform(df: DataFrame, like: DataFrame) -> DataFrame:
-    """Select and cast ``df``'s columns to the schema of ``like`` (for appends)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
+    """Select and cast ``df``'s columns to the schema of ``like`` (for appends); absent columns are NULL."""
+    have = set(df.columns)
+    return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in like.schema.fields])
 
 
 # --- create and describe ----------------------------------------------------
@@ -97,40 +99,45 @@ def insert_rows(spark: SparkSession, root: str, batches: dict[str, DataFrame]) -
     A NULL key or required value, a broken rule, a key repeated in the batch
     or already stored, or a link to a parent that neither the table nor the
     batch holds is an error: the whole insert fails and nothing is written.
-    Returns the rows inserted per table.
+    All checks and the batch sizes are computed as one union of aggregates, so
+    validation is a single job.  Returns the rows inserted per table.
     """
-    problems = []
-    staged = {}
-    for name, batch in batches.items():
+    staged = {name: conform(batch, spark.read.parquet(table_path(root, name))) for name, batch in batches.items()}
+    checks = []
+
+    def add(name: str, label: str, bad: DataFrame) -> None:
+        checks.append(bad.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(name).alias("table_name"), F.lit(label).alias("check"), "n"))
+
+    for name, batch in staged.items():
         spec = SPECS[name]
         stored = spark.read.parquet(table_path(root, name))
-        batch = conform(batch, stored)
         any_null = F.lit(False)
         for c in spec.not_null:
             any_null = any_null | F.col(c).isNull()
-        nulls = batch.where(any_null)
-        repeated = batch.groupBy(*spec.key).count().where("count > 1")
-        clashing = batch.join(stored.select(*spec.key).distinct(), list(spec.key), "left_semi")
-        broken = rule_failures(batch, spec)
-        for label, bad in (("null", nulls), ("repeated key", repeated), ("stored key", clashing),
-                           ("rule", broken)):
-            if not bad.isEmpty():
-                problems.append(f"{name}: {label}")
-        staged[name] = batch
-    for name, batch in staged.items():
-        for col, parent, parent_col in SPECS[name].references:
+        add(name, "rows", batch)
+        add(name, "null", batch.where(any_null))
+        add(name, "repeated key", batch.groupBy(*spec.key).count().where("count > 1"))
+        add(name, "stored key", batch.join(stored.select(*spec.key).distinct(), list(spec.key), "left_semi"))
+        add(name, "rule", rule_failures(batch, spec))
+        for col, parent, parent_col in spec.references:
             parents = spark.read.parquet(table_path(root, parent)).select(F.col(parent_col).alias(col))
             if parent in staged:
                 parents = parents.unionByName(staged[parent].select(F.col(parent_col).alias(col)))
-            if not batch.join(parents.distinct(), col, "left_anti").isEmpty():
-                problems.append(f"{name}: {col} without parent")
+            add(name, f"{col} without parent", batch.join(parents.distinct(), col, "left_anti"))
+    results = checks[0]
+    for c in checks[1:]:
+        results = results.unionByName(c)
+    counts, problems = {}, []
+    for r in results.collect():
+        if r.check == "rows":
+            counts[r.table_name] = r.n
+        elif r.n:
+            problems.append(f"{r.table_name}: {r.check} ({r.n})")
     if problems:
         raise InsertError("; ".join(problems))
-    counts = {}
     for name in [n for n in INSERT_ORDER if n in staged]:
-        batch = _materialise(spark, staged[name])
-        counts[name] = batch.count()
-        batch.write.mode("append").parquet(table_path(root, name))
+        staged[name].write.mode("append").parquet(table_path(root, name))
     return counts
 
 

@@ -92,6 +92,11 @@ def cast_link_load_report(spark: SparkSession, root: str) -> DataFrame:
     return _link_plan(spark, root, "movie_actors", "actor_id", "film_cast", "people").report
 
 
+def genre_link_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per incoming film-genre link file: accepted or not, lines and pairs inserted."""
+    return _link_plan(spark, root, "movie_genres", "genre_id", "film_genre", "genre_names").report
+
+
 def load_link_files(spark: SparkSession, link_rows: DataFrame, target: str, table_path: str,
                     films_path: str, parent_path: str) -> DataFrame:
     """Load incoming link rows of ``target`` into the link table at ``table_path``; returns the report."""
@@ -192,7 +197,7 @@ MOVIE_LOAD_REPORT_SQL = (
 _ASCII_TRIM = "regexp_replace({v}, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')"
 
 
-def _link_sql(target: str, second: str, table: str, parent: str) -> str:
+def _link_sql(target: str, second: str, table: str, parent: str, report: bool = False) -> str:
     a = _ASCII_TRIM.format(v="first_id")
     b = _ASCII_TRIM.format(v="second_id")
     return f"""
@@ -207,11 +212,22 @@ fresh AS (SELECT DISTINCT p.src_file, p.movie_id, p.{second} FROM p
 rejected AS (SELECT src_file FROM p WHERE movie_id IS NULL OR {second} IS NULL
              UNION SELECT src_file FROM fresh WHERE movie_id NOT IN (SELECT id FROM films)
              UNION SELECT src_file FROM fresh WHERE {second} NOT IN (SELECT id FROM {parent}))
-SELECT movie_id, {second}, min(src_file) AS src_file FROM fresh
-WHERE src_file NOT IN (SELECT src_file FROM rejected)
-GROUP BY movie_id, {second}
-"""
+{_LINK_REPORT if report else _LINK_ROWS}
+""".replace("{second}", second)
 
 
+_LINK_ROWS = """
+SELECT movie_id, {second}, min(src_file) AS src_file FROM fresh
+WHERE src_file NOT IN (SELECT src_file FROM rejected)
+GROUP BY movie_id, {second}"""
+_LINK_REPORT = """,
+ins AS (SELECT movie_id, {second}, min(src_file) AS src_file FROM fresh
+        WHERE src_file NOT IN (SELECT src_file FROM rejected) GROUP BY movie_id, {second})
+SELECT l.src_file, l.src_file NOT IN (SELECT src_file FROM rejected) AS ok, count(*) AS rows_in_csv,
+       coalesce(max(i.n), 0) AS inserted
+FROM l LEFT JOIN (SELECT src_file, count(*) AS n FROM ins GROUP BY 1) i ON i.src_file = l.src_file
+GROUP BY l.src_file"""
 LOAD_CAST_LINKS_SQL = _link_sql("movie_actors", "actor_id", "film_cast", "people")
 LOAD_GENRE_LINKS_SQL = _link_sql("movie_genres", "genre_id", "film_genre", "genre_names")
+CAST_LINK_LOAD_REPORT_SQL = _link_sql("movie_actors", "actor_id", "film_cast", "people", report=True)
+GENRE_LINK_LOAD_REPORT_SQL = _link_sql("movie_genres", "genre_id", "film_genre", "genre_names", report=True)

@@ -28,6 +28,8 @@ CASES = [
     (q.movie_load_report, q.MOVIE_LOAD_REPORT_SQL),
     (q.load_cast_links, q.LOAD_CAST_LINKS_SQL),
     (q.load_genre_links, q.LOAD_GENRE_LINKS_SQL),
+    (q.cast_link_load_report, q.CAST_LINK_LOAD_REPORT_SQL),
+    (q.genre_link_load_report, q.GENRE_LINK_LOAD_REPORT_SQL),
 ]
 
 

@@ -68,3 +68,25 @@ def test_update_reads_old_values_and_refuses_rule_breaks(spark, scratch):
         tables.apply_update(spark, full, F.col("runtime") > 0, {"runtime": F.lit(-5)}, FILMS_SPEC,
                             os.path.join(scratch, "bad"))
     assert not os.path.exists(os.path.join(scratch, "bad"))
+
+
+def test_plain_insert_parents_first_and_errors(spark, scratch):
+    from reelspark.operators.tables import create_tables, insert_rows
+    from reelspark.sources.catalog import table_path
+    root = os.path.join(scratch, "catalog")
+    create_tables(spark, root)
+    films = spark.createDataFrame([(1, "One"), (2, "Two")], "id long, title string")
+    people = spark.createDataFrame([(10, "Ten")], "id long, name string")
+    cast = spark.createDataFrame([(1, 10), (2, 10)], "movie_id long, actor_id long")
+    counts = insert_rows(spark, root, {"film_cast": cast, "films": films, "people": people})
+    assert counts == {"film_cast": 2, "films": 2, "people": 1}
+    with pytest.raises(tables.InsertError, match="stored key"):
+        insert_rows(spark, root, {"films": films.limit(1)})
+    orphan = spark.createDataFrame([(3, 10)], "movie_id long, actor_id long")
+    with pytest.raises(tables.InsertError, match="movie_id without parent"):
+        insert_rows(spark, root, {"film_cast": orphan})
+    repeated = spark.createDataFrame([(5, "A"), (5, "B")], "id long, title string")
+    with pytest.raises(tables.InsertError, match="repeated key"):
+        insert_rows(spark, root, {"films": repeated})
+    assert spark.read.parquet(table_path(root, "films")).count() == 2
+    assert spark.read.parquet(table_path(root, "film_cast")).count() == 2
