@@ -184,8 +184,12 @@ def plan_link_load(link_rows: DataFrame, target: str, second_name: str, existing
     fresh = pairs.join(existing, ["movie_id", second_name], "left_anti")
     films = film_ids.select(F.col("id").cast("int").alias("movie_id")).distinct()
     seconds = second_ids.select(F.col("id").cast("int").alias(second_name)).distinct()
-    orphan_files = (fresh.join(films, "movie_id", "left_anti").select("src_file")
-                    .unionByName(fresh.join(seconds, second_name, "left_anti").select("src_file"))
+    # Reduce to distinct (file, id) before the parent lookups, so an id linked
+    # from a large share of all rows is one row per file at the anti-join.
+    film_refs = fresh.select("src_file", "movie_id").distinct()
+    second_refs = fresh.select("src_file", second_name).distinct()
+    orphan_files = (film_refs.join(films, "movie_id", "left_anti").select("src_file")
+                    .unionByName(second_refs.join(seconds, second_name, "left_anti").select("src_file"))
                     .distinct())
     rejected = parse_bad.unionByName(orphan_files).distinct().withColumn("_rejected", F.lit(True))
     status = (lines.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows_in_csv"))

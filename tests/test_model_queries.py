@@ -70,3 +70,13 @@ def test_predict_rows(spark):
     labelled = out.join(spark.read.parquet(f"{root}/films.parquet").select("id", "success").distinct(), "id") \
         .where("y_proba IS NOT NULL AND success IS NOT NULL").select(F.col("y_proba")[1].alias("p"), "success")
     assert auc(labelled, "p", "success") >= 0.8
+
+
+def test_held_out_accuracy(spark):
+    root = data_dir("sf0.01")
+    films = q._films(spark, root).where(scoring.complete() & F.col("success").isNotNull())
+    train, held = films.randomSplit([0.75, 0.25], seed=11)
+    model = scoring.fit_bundle(train)
+    scored = scoring.predict(held, model, keep=("id", "success")).select(
+        F.col("y_proba")[1].alias("p"), "success")
+    assert auc(scored, "p", "success") >= 0.75

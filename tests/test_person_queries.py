@@ -103,3 +103,28 @@ def test_fetch_land_and_resume(spark, scratch):
     assert enrich.ids_to_fetch(entries, landed, retry_errors=True).count() == 6
     assert not enrich.land_parts(todo.limit(0), os.path.join(scratch, "empty"))
     assert not os.path.exists(os.path.join(scratch, "empty"))
+
+
+def test_id_list_files(spark, scratch):
+    from reelspark.sources.id_lists import read_id_lists
+    path = os.path.join(scratch, "ids.json")
+    with open(path, "w") as fh:
+        fh.write('[3, null, 1, 3, "7"]')
+    entries = enrich.list_entries(read_id_lists(spark, path).withColumn("listed_at", F.current_timestamp()))
+    assert [r.id for r in entries.orderBy("pos").collect()] == [3, 1, 3, 7]
+    firsts = enrich.sequenced_ids(entries).orderBy("seq").collect()
+    assert [r.id for r in firsts] == [3, 1, 7]
+    pq = os.path.join(scratch, "ids.parquet")
+    spark.createDataFrame([(5, "x"), (None, "y"), (6, "z"), (5, "w")], "pid long, other string") \
+        .coalesce(1).write.parquet(pq)
+    from reelspark.sources.id_lists import parquet_id_lists
+    got = parquet_id_lists(spark, pq).orderBy("pos").collect()
+    assert [r.raw_id for r in got] == ["5", None, "6", "5"]
+    assert [r.raw_id for r in read_id_lists(spark, [4, "9"]).orderBy("pos").collect()] == ["4", "9"]
+    with pytest.raises(ValueError):
+        read_id_lists(spark, [])
+    bad = os.path.join(scratch, "bad.json")
+    with open(bad, "w") as fh:
+        fh.write('{"ids": [1]}')
+    with pytest.raises(Exception):
+        read_id_lists(spark, bad).collect()

@@ -90,3 +90,14 @@ def test_plain_insert_parents_first_and_errors(spark, scratch):
         insert_rows(spark, root, {"films": repeated})
     assert spark.read.parquet(table_path(root, "films")).count() == 2
     assert spark.read.parquet(table_path(root, "film_cast")).count() == 2
+
+
+def test_create_and_describe_tables(spark, scratch):
+    from reelspark.operators.tables import create_tables, describe_tables
+    root = os.path.join(scratch, "catalog")
+    assert create_tables(spark, root) == ["films", "people", "genre_names", "film_cast", "film_genre"]
+    assert create_tables(spark, root) == []
+    rows = describe_tables(spark).collect()
+    films = [(r.position, r.column_name, r.nullable) for r in rows if r.table_name == "films"]
+    assert films[:3] == [(1, "id", False), (2, "title", False), (3, "popularity", True)]
+    assert len(rows) == 10 + 5 + 2 + 2 + 2
