@@ -99,10 +99,13 @@ def insert_rows(spark: SparkSession, root: str, batches: dict[str, DataFrame]) -
     A NULL key or required value, a broken rule, a key repeated in the batch
     or already stored, or a link to a parent that neither the table nor the
     batch holds is an error: the whole insert fails and nothing is written.
-    All checks and the batch sizes are computed as one union of aggregates, so
-    validation is a single job.  Returns the rows inserted per table.
+    Batches are checkpointed first; all checks and the batch sizes are then
+    one union of aggregates, so validation is a single job over fixed rows.
+    Returns the rows inserted per table.
     """
-    staged = {name: conform(batch, spark.read.parquet(table_path(root, name))) for name, batch in batches.items()}
+    # Materialise each batch once: every check and the write then read the same rows.
+    staged = {name: _materialise(spark, conform(batch, spark.read.parquet(table_path(root, name))))
+              for name, batch in batches.items()}
     checks = []
 
     def add(name: str, label: str, bad: DataFrame) -> None:
@@ -115,16 +118,21 @@ def insert_rows(spark: SparkSession, root: str, batches: dict[str, DataFrame]) -
         any_null = F.lit(False)
         for c in spec.not_null:
             any_null = any_null | F.col(c).isNull()
-        add(name, "rows", batch)
-        add(name, "null", batch.where(any_null))
+        rule_names = [F.when(~F.coalesce(F.expr(r.sql), F.lit(True)), F.lit(r.name)) for r in spec.rules]
+        broken = F.size(F.array_compact(F.array(*rule_names))) > 0 if rule_names else F.lit(False)
+        # Rows, NULLs and broken rules in one pass over the batch.
+        per_row = batch.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("null"),
+                            F.count_if(broken).alias("rule"))
+        checks.append(per_row.select(F.lit(name).alias("table_name"), F.inline(F.array(
+            *[F.struct(F.lit(k).alias("check"), F.col(k).alias("n")) for k in ("rows", "null", "rule")]))))
         add(name, "repeated key", batch.groupBy(*spec.key).count().where("count > 1"))
         add(name, "stored key", batch.join(stored.select(*spec.key).distinct(), list(spec.key), "left_semi"))
-        add(name, "rule", rule_failures(batch, spec))
         for col, parent, parent_col in spec.references:
             parents = spark.read.parquet(table_path(root, parent)).select(F.col(parent_col).alias(col))
             if parent in staged:
                 parents = parents.unionByName(staged[parent].select(F.col(parent_col).alias(col)))
-            add(name, f"{col} without parent", batch.join(parents.distinct(), col, "left_anti"))
+            refs = batch.select(col).distinct()
+            add(name, f"{col} without parent", refs.join(parents.distinct(), col, "left_anti"))
     results = checks[0]
     for c in checks[1:]:
         results = results.unionByName(c)
