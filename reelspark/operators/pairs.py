@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelspark.session import checkpoint_root
+
 
 def shared_group_pairs(links: DataFrame, group: str, member: str, min_shared: int = 1,
                        block_size: int = 64) -> DataFrame:
@@ -25,16 +27,20 @@ def shared_group_pairs(links: DataFrame, group: str, member: str, min_shared: in
     blocks by a hash of the member; a row is copied to every block pair its
     block takes part in, and the join key (group, block_i, block_j) yields at
     most block_size^2 pairs.  Pair counts are then summed with a partial
-    aggregate.
+    aggregate.  The links and the blocked rows are each checkpointed once (to
+    the shared checkpoint folder), because both sides of the self-join and the
+    size counts read them.
     """
-    links = links.select(F.col(group).alias("g"), F.col(member).alias("m"))
+    checkpoint_root(links.sparkSession)
+    links = links.select(F.col(group).alias("g"), F.col(member).alias("m")).checkpoint(eager=True)
     if min_shared > 1:
         busy = links.groupBy("m").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared)
         links = links.join(busy.select("m"), "m", "left_semi")
     sizes = links.groupBy("g").agg(F.count(F.lit(1)).alias("k"))
     blocked = (links.join(sizes, "g")
                .withColumn("nb", F.ceil(F.col("k") / F.lit(block_size)).cast("int"))
-               .withColumn("blk", F.pmod(F.xxhash64("m"), F.col("nb")).cast("int")))
+               .withColumn("blk", F.pmod(F.xxhash64("m"), F.col("nb")).cast("int"))
+               .checkpoint(eager=True))
     # Left copies: (blk, j) for every j >= blk.  Right copies: (i, blk) for every i <= blk.
     left = blocked.select(
         "g", F.col("m").alias("a"), F.col("blk").alias("bi"),
