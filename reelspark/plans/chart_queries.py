@@ -7,8 +7,6 @@ state the exact results in plain SQL (DuckDB dialect) for the tests.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.operators import loads
-from reelspark.operators.loads import LINE, VALUE_COLUMNS
+from reelspark.operators.loads import VALUE_COLUMNS
 from reelspark.operators.tables import append_load
 from reelspark.session import work_path
-from reelspark.sources import catalog
 from reelspark.sources.catalog import read_table
 from reelspark.sources.csv_files import read_text_csv, write_csv_by_file
 

@@ -9,7 +9,6 @@ SQL (DuckDB dialect) for the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelspark.operators import enrich
 from reelspark.session import work_path

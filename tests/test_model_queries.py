@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from reelspark.operators import scoring
