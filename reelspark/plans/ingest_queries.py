@@ -16,7 +16,8 @@ from reelspark.operators.loads import VALUE_COLUMNS
 from reelspark.operators.tables import append_load
 from reelspark.session import work_path
 from reelspark.sources.catalog import read_table
-from reelspark.sources.csv_files import read_text_csv, write_csv_by_file
+from reelspark.operators.clean import align_columns
+from reelspark.sources.csv_files import read_text_csv, scan_csv, write_csv_by_file
 
 
 def clean_movie_text(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +47,11 @@ def plan_movie_csv(spark: SparkSession, root: str) -> loads.LoadPlan:
 
 
 def load_movie_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The films an incoming movie batch inserts: first line per new id from accepted files."""
+    """The films an incoming movie batch inserts: first line per new id from accepted files.
+
+    This states the load's outcome without writing; :func:`load_movie_files`
+    runs the same plan and appends the rows to a films table.
+    """
     return plan_movie_csv(spark, root).inserted
 
 
@@ -55,6 +60,17 @@ def movie_load_report(spark: SparkSession, root: str) -> DataFrame:
     return plan_movie_csv(spark, root).report
 
 
+def movie_rows_from_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Incoming movie CSV files as all-text lines: src_file, line_no and the ten films columns.
+
+    Columns are matched by their trimmed header names; a file lacking a column
+    gives NULL there, unknown columns are ignored, and a file without ``id``
+    is an error.
+    """
+    raw = scan_csv(spark, path)
+    return align_columns(raw, VALUE_COLUMNS, required=("id",), keep=("src_file", "line_no"))
+
+
 def load_movie_files(spark: SparkSession, rows: DataFrame, films_path: str,
                      quarantine_path: str | None = None) -> DataFrame:
     """Load incoming movie rows into the films table at ``films_path``, file by file, all or nothing.

@@ -72,9 +72,7 @@ DIRTY = ('id, title ,vote_average,runtime,release_date,success\n'
 
 
 def _movie_rows(spark, folder):
-    raw = scan_csv(spark, folder)
-    aligned = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in loads.VALUE_COLUMNS]
-    return raw.select("src_file", "line_no", *aligned)
+    return q.movie_rows_from_csv(spark, folder)
 
 
 @pytest.mark.parametrize("gz", [False, True])
