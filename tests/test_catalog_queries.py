@@ -8,7 +8,7 @@ import pytest
 
 from reelspark.plans import catalog_queries as q
 from tests.conftest import data_dir
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (q.search_titles, q.SEARCH_TITLES_SQL),

@@ -9,7 +9,7 @@ import pytest
 from reelspark.operators import charts
 from reelspark.plans import chart_queries as q
 from tests.conftest import data_dir
-from tests.oracle import assert_same, duckdb_rows
+from tests.sql_check import assert_same, duckdb_rows
 
 CASES = [
     (q.coerce_types, q.COERCE_TYPES_SQL),

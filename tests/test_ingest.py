@@ -17,7 +17,7 @@ from reelspark.plans import ingest_queries as q
 from reelspark.sources.catalog import table_path
 from reelspark.sources.csv_files import scan_csv
 from tests.conftest import data_dir
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (q.clean_movie_text, q.CLEAN_MOVIE_TEXT_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelspark.operators import scoring
 from reelspark.plans import model_queries as q
 from tests.conftest import data_dir
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 def auc(df, score, label):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelspark.operators import enrich
 from reelspark.plans import person_queries as q
 from tests.conftest import data_dir
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (q.scan_id_list, q.SCAN_ID_LIST_SQL),

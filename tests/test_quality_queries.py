@@ -11,7 +11,7 @@ from reelspark.operators import quality, tables
 from reelspark.plans import quality_queries as q
 from reelspark.schema import FILMS_SPEC, PEOPLE_SPEC
 from tests.conftest import data_dir
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (q.check_not_null, q.CHECK_NOT_NULL_SQL),
