@@ -11,6 +11,8 @@ so counts taken afterwards do not re-evaluate against the grown table.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,19 +76,25 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, keys: list[str], or
     return firsts.join(target.select(*keys).distinct(), keys, "left_anti")
 
 
-def append_load(spark: SparkSession, plan: LoadPlan, target_path: str) -> DataFrame:
+@dataclass
+class LoadResult:
+    """What a load wrote: the inserted rows (with their source file) and the per-file report."""
+    inserted: DataFrame
+    report: DataFrame
+
+
+def append_load(spark: SparkSession, plan: LoadPlan, target_path: str) -> LoadResult:
     """Apply a load plan: append its inserted rows to the table at ``target_path``.
 
-    Inserted rows and the per-file report are materialised first, so the
-    report reflects this run, not the table after the append.  Returns the
-    report (src_file, ok, rows_in_csv, inserted).
+    Inserted rows and the per-file report are materialised first, so both
+    reflect this run, not the table after the append.
     """
     inserted = _materialise(spark, plan.inserted)
     report = _materialise(spark, load_report(plan.status, inserted))
     target = spark.read.parquet(target_path)
     if not inserted.isEmpty():
         conform(inserted, target).write.mode("append").parquet(target_path)
-    return report
+    return LoadResult(inserted, report)
 
 
 class InsertError(ValueError):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelspark.operators import loads
 from reelspark.operators.loads import VALUE_COLUMNS
-from reelspark.operators.tables import append_load
+from reelspark.operators.tables import LoadResult, append_load
 from reelspark.session import work_path
 from reelspark.sources.catalog import read_table
 from reelspark.operators.clean import align_columns
@@ -31,8 +31,15 @@ def stage_movie_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_movie_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every staged cell that cannot be typed or breaks its column rule."""
-    return loads.cell_failures(loads.stage_movie_rows(read_table(spark, root, "movie_csv")))
+    """Every staged cell that cannot be typed or breaks its column rule, written to a quarantine table.
+
+    A file with any row here is rejected by the load.  The table is written
+    under the shared work folder and read back.
+    """
+    bad = loads.cell_failures(loads.stage_movie_rows(read_table(spark, root, "movie_csv")))
+    out = work_path(spark, "quarantine_bad_movie_rows")
+    bad.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def cast_movie_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -72,11 +79,12 @@ def movie_rows_from_csv(spark: SparkSession, path: str | list[str]) -> DataFrame
 
 
 def load_movie_files(spark: SparkSession, rows: DataFrame, films_path: str,
-                     quarantine_path: str | None = None) -> DataFrame:
+                     quarantine_path: str | None = None) -> LoadResult:
     """Load incoming movie rows into the films table at ``films_path``, file by file, all or nothing.
 
-    Failing cells are appended to ``quarantine_path`` when given.  Returns the
-    per-file report; running it again inserts nothing.
+    Every line is checked before anything is written; failing cells are
+    appended to ``quarantine_path`` when given.  Returns the inserted rows and
+    the per-file report; running it again inserts nothing.
     """
     plan = loads.plan_movie_load(rows, spark.read.parquet(films_path).select("id"))
     if quarantine_path:
@@ -113,8 +121,12 @@ def genre_link_load_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_link_files(spark: SparkSession, link_rows: DataFrame, target: str, table_path: str,
-                    films_path: str, parent_path: str) -> DataFrame:
-    """Load incoming link rows of ``target`` into the link table at ``table_path``; returns the report."""
+                    films_path: str, parent_path: str) -> LoadResult:
+    """Load incoming link rows of ``target`` into the link table at ``table_path``.
+
+    Returns the inserted pairs and the per-file report; running it again
+    inserts nothing.
+    """
     second = "actor_id" if target == "movie_actors" else "genre_id"
     plan = loads.plan_link_load(link_rows, target, second, spark.read.parquet(table_path),
                                 spark.read.parquet(films_path).select("id"),

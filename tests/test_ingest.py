@@ -86,7 +86,7 @@ def test_dirty_csv_loads_expected_rows_once(spark, scratch, gz):
     root = os.path.join(scratch, "catalog")
     create_tables(spark, root)
     rows = _movie_rows(spark, incoming)
-    report = q.load_movie_files(spark, rows, table_path(root, "films")).collect()
+    report = q.load_movie_files(spark, rows, table_path(root, "films")).report.collect()
     assert [(r.ok, r.inserted) for r in report] == [(True, 5)]
     films = {r.id: r for r in spark.read.parquet(table_path(root, "films")).collect()}
     assert sorted(films) == [1, 2, 3, 4, 5]
@@ -97,7 +97,7 @@ def test_dirty_csv_loads_expected_rows_once(spark, scratch, gz):
     assert films[4].title == "" and films[4].runtime is None
     assert films[5].title == "a b c" and films[5].vote_average == decimal.Decimal("10.0")
     assert films[5].success is True
-    again = q.load_movie_files(spark, rows, table_path(root, "films")).collect()
+    again = q.load_movie_files(spark, rows, table_path(root, "films")).report.collect()
     assert [r.inserted for r in again] == [0]
     assert spark.read.parquet(table_path(root, "films")).count() == 5
 
@@ -114,7 +114,7 @@ def test_one_bad_value_rejects_the_file(spark, scratch, bad_line):
     root = os.path.join(scratch, "catalog")
     create_tables(spark, root)
     report = q.load_movie_files(spark, _movie_rows(spark, incoming), table_path(root, "films"),
-                                os.path.join(scratch, "quarantine")).collect()
+                                os.path.join(scratch, "quarantine")).report.collect()
     assert [(r.ok, r.inserted) for r in report] == [(False, 0)]
     assert spark.read.parquet(table_path(root, "films")).count() == 0
     assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() == 1
@@ -144,11 +144,11 @@ def test_link_load_rules(spark, scratch):
     rows = spark.createDataFrame(good + orphan, "src_file string, line_no long, target string, first_id string, second_id string")
     report = {r.src_file: (r.ok, r.inserted) for r in q.load_link_files(
         spark, rows, "movie_actors", table_path(root, "film_cast"), table_path(root, "films"),
-        table_path(root, "people")).collect()}
+        table_path(root, "people")).report.collect()}
     assert report == {"f1": (True, 1), "f2": (False, 0)}
     assert [tuple(r) for r in spark.read.parquet(table_path(root, "film_cast")).collect()] == [(1, 10)]
     again = q.load_link_files(spark, rows.where("src_file = 'f1'"), "movie_actors", table_path(root, "film_cast"),
-                              table_path(root, "films"), table_path(root, "people")).collect()
+                              table_path(root, "films"), table_path(root, "people")).report.collect()
     assert [r.inserted for r in again] == [0]
 
 
