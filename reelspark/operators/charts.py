@@ -67,8 +67,9 @@ def coercion_profile(df: DataFrame, cols: list[str], date_names=DATE_NAMES,
     """Per text column: the chart type it coerces to and non-null counts before and after.
 
     Values are stripped of white space.  Date-named columns become timestamps;
-    others become doubles when at least ``numeric_share`` of their (at least
-    one) non-null values are numbers; the rest stay text.  One pass computes
+    others become doubles when at least ``numeric_share`` of their non-null
+    values are numbers (a column with no values at all counts as numeric);
+    the rest stay text.  One pass computes
     the counts for every candidate type, then the type is chosen per column.
     """
     aggs = []
@@ -84,7 +85,7 @@ def coercion_profile(df: DataFrame, cols: list[str], date_names=DATE_NAMES,
         if col in date_names:
             kind, after = F.lit("timestamp"), stamp
         else:
-            numeric = (before > 0) & (number >= F.lit(numeric_share) * before)
+            numeric = number >= F.lit(numeric_share) * before
             kind = F.when(numeric, "double").otherwise("string")
             after = F.when(numeric, number).otherwise(before)
         rows.append(F.struct(F.lit(col).alias("column_name"), kind.alias("coerced_type"),

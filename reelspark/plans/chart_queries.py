@@ -52,7 +52,7 @@ def _coerce_sql() -> str:
         if c == "release_date":
             kind, after = "'timestamp'", stamp
         else:
-            numeric = f"(count({c}) > 0 AND {number} >= 0.9 * count({c}))"
+            numeric = f"({number} >= 0.9 * count({c}))"
             kind = f"CASE WHEN {numeric} THEN 'double' ELSE 'string' END"
             after = f"CASE WHEN {numeric} THEN {number} ELSE count({c}) END"
         parts.append(f"SELECT '{c}' AS column_name, {kind} AS coerced_type, count({c}) AS non_null_before, "
