@@ -70,6 +70,15 @@ def film_genre_listing(films: DataFrame, film_genre: DataFrame, genres: DataFram
 
 
 def existing_cast(film_cast: DataFrame, people: DataFrame) -> DataFrame:
-    """Distinct cast pairs whose person exists (films not checked)."""
+    """Distinct cast pairs whose person exists (films not checked).
+
+    The person ids without a people row are found first, from the distinct
+    person ids of the links (a partial aggregate, so a person credited in a
+    large share of all films is one row); the pairs are then anti-joined with
+    that usually small set, which adaptive execution broadcasts once it has
+    measured it, instead of shuffling every pair by person id.
+    """
     pairs = film_cast.select("movie_id", "actor_id").distinct()
-    return pairs.join(people.select(F.col("id").alias("actor_id")), "actor_id", "left_semi")
+    unknown = (pairs.select("actor_id").distinct()
+               .join(people.select(F.col("id").alias("actor_id")), "actor_id", "left_anti"))
+    return pairs.join(unknown, "actor_id", "left_anti")
