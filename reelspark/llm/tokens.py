@@ -80,15 +80,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets), folded
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of a string column, and the word offset of each row."""
-    data, offsets = text_buffer(texts)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    starts, ends, rows, folded = word_spans(data, offsets)
+def words_from_spans(starts: np.ndarray, ends: np.ndarray, folded: np.ndarray) -> np.ndarray:
+    """Polynomial hash of each word by differences of one running sum; overwrites ``folded``."""
     if not len(starts):
-        return np.zeros(0, np.uint64), rows
-    # Polynomial hash of each word by differences of one running sum.
+        return np.zeros(0, np.uint64)
     whole = len(folded) // _BLOCK * _BLOCK
     high = _powers(pow(_BASE, _BLOCK, 1 << 64), len(folded) // _BLOCK + 1)
     if whole:
@@ -98,7 +93,16 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     folded[whole:] *= _UP[:len(folded) - whole] * high[-1]
     total = np.zeros(len(folded) + 1, dtype=np.uint64)
     np.cumsum(folded, out=total[1:])
-    return mix((total[ends] - total[starts]) * _power_at(starts, _INVERSE, _DOWN)), rows
+    return mix((total[ends] - total[starts]) * _power_at(starts, _INVERSE, _DOWN))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a string column, and the word offset of each row."""
+    data, offsets = text_buffer(texts)
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends, rows, folded = word_spans(data, offsets)
+    return words_from_spans(starts, ends, folded), rows
 
 
 def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
