@@ -12,14 +12,14 @@ Labels are read from a bounded sample of documents (``TRAINING_ROWS``); scores
 are computed from every whole text.
 """
 
-from __future__ import annotations
-
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.llm.common import documents, prepare, text_slices
@@ -242,29 +242,24 @@ def fit_lexicon(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Lexicon:
     return Lexicon(entries, weights, slope, intercept)
 
 
-def toxicity_scores(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with the probability that each text is toxic; null and empty texts have no evidence.
+def toxicity_score(spark: SparkSession, lexicon: Lexicon) -> Callable[[Column], Column]:
+    """A function from a text column to the probability that each text is toxic.
 
-    An existing column named ``score_col`` is replaced.
+    Null and empty texts have no evidence and get the lowest score.
     """
-    prepare(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most MAX_ENTRIES entries
+    prepare(spark)
+    shared = spark.sparkContext.broadcast(lexicon)  # at most MAX_ENTRIES entries
 
     @F.pandas_udf("double")
-    def score(texts):
+    def score(texts: pd.Series) -> pd.Series:
         column = pa.array(texts, pa.string(), from_pandas=True)
-        return _series(shared.value.score(evidence_of(find_hits(column, shared.value), len(column), shared.value.weights)))
-
-    return docs.withColumn(score_col, score(F.col(text_col)))
-
-
-def _series(values: np.ndarray):
-    import pandas as pd
+        hits = find_hits(column, shared.value)
+        return pd.Series(shared.value.score(evidence_of(hits, len(column), shared.value.weights)))
 
-    return pd.Series(values)
+    return score
 
 
-def held_out(doc_id) -> object:
+def held_out(doc_id: Column) -> Column:
     """Rows kept away from training: a fifth, by the checksum of the id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
@@ -282,6 +277,6 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     prepare(spark)
     lexicon = fit_lexicon(training_rows(docs, spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")))
-    scored = toxicity_scores(docs.select("doc_id", "text"), lexicon)
+    scored = docs.select("doc_id", toxicity_score(spark, lexicon)(F.col("text")).alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
