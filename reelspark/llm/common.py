@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,38 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         first = last
 
 
+_PARTS = 64
+
+
+def table_rows(table: np.ndarray) -> pa.RecordBatch:
+    """One task's table of 64-bit integers, cut into parts for :func:`sum_tables`."""
+    width = -(-len(table) // _PARTS)
+    lot = zlib.crc32(table[:4096].tobytes()) % 256
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lot] * _PARTS, pa.int32()), pa.array(range(_PARTS), pa.int32()),
+         pa.array([table[k * width:(k + 1) * width].tobytes() for k in range(_PARTS)], pa.binary())], ["lot", "part", "numbers"])
+
+
+def sum_tables(rows: DataFrame, make: Callable, length: int) -> np.ndarray:
+    """Sum of the tables of ``length`` integers that ``make`` yields in each task, as :func:`table_rows`.
+
+    Tables are added up in two levels, so no task receives those of all others;
+    the driver receives one table.
+    """
+    def add(table: pa.Table) -> pa.Table:
+        total = 0
+        for numbers in table.column("numbers"):
+            total = total + np.frombuffer(numbers.as_buffer(), dtype=np.int64)
+        return pa.table({"lot": table.column("lot")[:1], "part": table.column("part")[:1],
+                         "numbers": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "lot int, part int, numbers binary"
+    parts = (rows.mapInArrow(make, schema).groupBy("lot", "part").applyInArrow(add, schema)
+             .groupBy("part").applyInArrow(add, schema).collect())
+    parts = [np.frombuffer(p.numbers, dtype=np.int64) for p in sorted(parts, key=lambda p: p.part)]
+    return np.concatenate(parts) if parts else np.zeros(length, dtype=np.int64)
+
+
 def classes(links: DataFrame) -> DataFrame:
     """Connected classes of a graph given as links ``(a, b)`` between 64-bit ids.
 

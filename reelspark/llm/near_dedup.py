@@ -22,11 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm.common import classes, documents, prepare, stored, text_slices
+from reelspark.llm.common import classes, documents, prepare, stored, sum_tables, table_rows, text_slices
 from reelspark.llm.tokens import mix, shingle_hashes, word_hashes
 
 FREQUENCY_CELLS = 1 << 20
-_PARTS = 64
 BANDS = 9
 BAND_ROWS = 3
 _CHUNK = 1 << 15
@@ -56,13 +55,7 @@ def shingle_weights(frequencies: np.ndarray, n_docs: int) -> np.ndarray:
 
 
 def document_frequencies(texts: DataFrame, text_col: str) -> np.ndarray:
-    """Number of texts per shingle cell, over all texts.
-
-    Every task counts its own texts; the tables are then added up in two levels,
-    so no task receives the tables of all others.
-    """
-    width = FREQUENCY_CELLS // _PARTS
-
+    """Number of texts per shingle cell, over all texts."""
     def count(batches):
         total = np.zeros(FREQUENCY_CELLS, dtype=np.int64)
         for batch in batches:
@@ -70,27 +63,9 @@ def document_frequencies(texts: DataFrame, text_col: str) -> np.ndarray:
                 shingles = np.unique(shingle_hashes(words))
                 np.add.at(total, (shingles % np.uint64(FREQUENCY_CELLS)).astype(np.int64), 1)
         if total.any():
-            lot = int(mix(total[:4096].astype(np.uint64).cumsum()[-1:])[0] % np.uint64(256))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lot] * _PARTS, pa.int32()), pa.array(range(_PARTS), pa.int32()),
-                 pa.array([total[k * width:(k + 1) * width].tobytes() for k in range(_PARTS)], pa.binary())],
-                ["lot", "part", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(width, dtype=np.int64)
-        for counts in table.column("counts"):
-            total += np.frombuffer(counts.as_buffer(), dtype=np.int64)
-        return pa.table({"lot": table.column("lot")[:1], "part": table.column("part")[:1],
-                         "counts": pa.array([total.tobytes()], pa.binary())})
-
-    schema = "lot int, part int, counts binary"
-    parts = (texts.select(text_col).mapInArrow(count, schema)
-             .groupBy("lot", "part").applyInArrow(add, schema)
-             .groupBy("part").applyInArrow(add, schema).collect())
-    total = np.zeros(FREQUENCY_CELLS, dtype=np.int64)
-    for row in parts:
-        total[row.part * width:(row.part + 1) * width] = np.frombuffer(row.counts, dtype=np.int64)
-    return total
+            yield table_rows(total)
+
+    return sum_tables(texts.select(text_col), count, FREQUENCY_CELLS)
 
 
 def weighted_set(words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
