@@ -29,6 +29,10 @@ FREQUENCY_CELLS = 1 << 20
 BANDS = 9
 BAND_ROWS = 3
 _CHUNK = 1 << 15
+#: Buckets of up to so many members have all pairs compared that the first comparison leaves open.
+_ALL_PAIRS = 6
+_LOT_MEMBERS = 4
+_DRAWS_PER_MEMBER = 6
 
 _DRAWS = np.random.default_rng(11)
 _SCALE = _DRAWS.gamma(2.0, 1.0, 1 << 16).astype(np.float32)
@@ -155,16 +159,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) ->
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, near boolean"))
 
 
+def _dealt(members: DataFrame, id_col: str) -> DataFrame:
+    """Members of large buckets, dealt into small lots by several hashes, the same for equal ids."""
+    lots = F.ceil(F.col("n") / _LOT_MEMBERS)
+    return members.select("*", F.explode(F.sequence(F.lit(1), F.lit(_DRAWS_PER_MEMBER))).alias("draw")).withColumn(
+        "lot", F.xxhash64("bucket", "draw", F.pmod(F.xxhash64(id_col, "draw"), lots)))
+
+
 def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
                          bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
     """Links ``(a, b)`` that join every document to others of its near-duplicate class.
 
     Documents with equal words are linked to the smallest id among them, and only
     that one is compared further.  In each band bucket all members are compared
-    with the smallest id; a member that is not similar to it is compared with
-    every other member.  Members similar to the smallest id are connected through
-    it, so no link between different classes is lost and a bucket of many copies
-    costs one comparison per member.
+    with the smallest id, which connects those similar to it.  A member that is not
+    is compared with all others of a bucket of up to ``_ALL_PAIRS`` members, and in
+    a larger one with ``_DRAWS_PER_MEMBER`` members drawn by hash.  So comparisons
+    grow in proportion to members, however large a group of copies is.  A similar
+    pair meets in about half of all bands, and each band draws anew.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -179,17 +191,20 @@ def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     members = texts.select(F.explode("bands").alias("bucket"), F.col("first").alias("id"))
     centres = members.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(centres.drop("n"), "bucket"), "near_dedup/members")
+    members = stored(members.join(centres, "bucket"), "near_dedup/members")
     pairs = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     wanted = members.select("id").distinct()
     found = stored(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "near_dedup/candidates")
     tested = stored(_verified(pairs, found, weights, threshold), "near_dedup/tested")
 
-    apart = (members.join(tested.where("not near").select(F.col("a").alias("centre"), F.col("b").alias("id")),
-                          ["centre", "id"]).select("bucket", F.col("id").alias("u")))
-    more = (members.join(apart, "bucket").where("id <> u and id <> centre")
-            .select(F.least("id", "u").alias("a"), F.greatest("id", "u").alias("b")).distinct()
-            .join(tested, ["a", "b"], "left_anti"))
+    apart = members.join(tested.where("not near").select(F.col("a").alias("centre"), F.col("b").alias("id")), ["centre", "id"])
+    apart = stored(apart.select("bucket", "n", F.col("id").alias("u")), "near_dedup/apart")
+    few = members.where(F.col("n") <= _ALL_PAIRS).join(apart.drop("n"), "bucket").select("id", "u")
+    many = members.where(F.col("n") > _ALL_PAIRS).join(apart.select("bucket").distinct(), "bucket", "left_semi")
+    leaders = _dealt(many, "id").groupBy("lot").agg(F.min("id").alias("id"))
+    drawn = _dealt(apart.where(F.col("n") > _ALL_PAIRS), "u").join(leaders, "lot").select("id", "u")
+    more = (few.union(drawn).where("id <> u").select(F.least("id", "u").alias("a"), F.greatest("id", "u").alias("b"))
+            .distinct().join(tested, ["a", "b"], "left_anti"))
     rest = _verified(more, found, weights, threshold)
     return stored(copies.union(tested.union(rest).where("near").select("a", "b")).distinct(), "near_dedup/links")
 
