@@ -35,7 +35,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> D
     """
     words = texts.select(*keys, F.explode_outer(F.regexp_extract_all(
         F.lower(F.coalesce(text_col, F.lit(""))), F.lit(_WORD), F.lit(0))).alias("word"))
-    weight = F.coalesce(F.greatest(F.lit(1), F.least(F.length("word"), F.lit(_MOST_WEIGHT)) - 2), F.lit(0)).cast("long")
+    weight = F.when(F.col("word").isNull(), 0).otherwise(
+        F.greatest(F.lit(1), F.least(F.length("word"), F.lit(_MOST_WEIGHT)) - 2)).cast("long")
     hashed = words.select(*keys, weight.alias("w"), *[F.xxhash64("word", F.lit(s)).alias(f"h{i}") for i, s in enumerate(_SEEDS)])
     votes = [F.sum(F.shiftrightunsigned(f"h{i}", k).bitwiseAND(F.lit(0x100000001)) * F.col("w")).alias(f"v{i}_{k}")
              for i in range(len(_SEEDS)) for k in range(32)]
