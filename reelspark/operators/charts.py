@@ -267,7 +267,11 @@ def histogram(df: DataFrame, col: str, bins: int = 20, min_distinct: int = HISTO
         raise ChartRefused(f"{col} has fewer than {min_distinct} distinct values")
     lo, hi = values.agg(F.min("x"), F.max("x")).first()
     width = (hi - lo) / bins
-    bin_of = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+    near = F.floor((F.col("x") - F.lit(lo)) / F.lit(width)).cast("int") + 1
+    # The division can round across an edge, so the edges themselves decide.
+    near = (F.when(F.col("x") >= F.lit(lo) + near * F.lit(width), near + 1)
+            .when(F.col("x") < F.lit(lo) + (near - 1) * F.lit(width), near - 1).otherwise(near))
+    bin_of = F.greatest(F.lit(1), F.least(near, F.lit(bins)))
     counts = values.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
     spark = df.sparkSession
     frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))

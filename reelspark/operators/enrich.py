@@ -24,7 +24,7 @@ from reelspark.functions.text import strip_space
 from reelspark.operators.clean import decode_enum
 from reelspark.operators.ordering import first_by_key, with_global_sequence
 from reelspark.schema import GENDER_LABELS
-from reelspark.session import ship_package
+from reelspark.session import ship_package, work_path
 
 ID_ORDER = ["listed_at", "list_file", "pos"]
 LANDED_COLUMNS = ["id", "status", "error", "payload"]
@@ -130,16 +130,36 @@ def fetch_details(ids: DataFrame, transport: Transport, policy: FetchPolicy = Fe
 def land_parts(df: DataFrame, path: str, rows_per_file: int = 5000) -> bool:
     """Append ``df`` under ``path`` as Snappy Parquet files of at most ``rows_per_file`` rows.
 
-    An empty input writes no file (Spark would otherwise write an empty part).
-    Returns whether anything was written.
+    ``df`` is evaluated once, into the shared work folder, so a lazy fetch
+    requests each id once.  An empty input writes no file under ``path`` (Spark
+    would otherwise write an empty part).  Returns whether anything was written.
     """
-    if df.isEmpty():
+    spark = df.sparkSession
+    fetched = work_path(spark, "landing")
+    df.write.parquet(fetched)
+    rows = spark.read.schema(df.schema).parquet(fetched)
+    if rows.isEmpty():
         return False
-    (df.write.option("maxRecordsPerFile", rows_per_file).option("compression", "snappy")
-       .mode("append").parquet(path))
+    (rows.write.option("maxRecordsPerFile", rows_per_file).option("compression", "snappy")
+         .mode("append").parquet(path))
     return True
 
 
+def resume_fetch(entries: DataFrame, landed_path: str, transport: Transport, policy: FetchPolicy = FetchPolicy(),
+                 retry_errors: bool = False, partitions: int | None = None) -> bool:
+    """Fetch the listed ids that ``landed_path`` lacks and append their results there.
+
+    Returns whether anything was fetched; a second run finds nothing left to do.
+    """
+    landed = entries.sparkSession.read.parquet(landed_path)
+    results = fetch_details(ids_to_fetch(entries, landed, retry_errors), transport, policy, partitions)
+    now = F.current_timestamp()
+    made = {"fetched_at": now, "written_at": now, "part_file": F.lit("resumed")}
+    columns = [F.col(f.name) if f.name in results.columns else made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+               for f in landed.schema]
+    return land_parts(results.select(*columns), landed_path)
+
+
 # --- landed records ---------------------------------------------------------
 
 def _json_field(v: Column, field: str) -> tuple[Column, Column]:

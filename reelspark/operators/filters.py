@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelspark.functions.text import strip_space
 from reelspark.sources.catalog import bounded_broadcast
 
 # Genre lookups are broadcast after proving the dictionary side is this small.
@@ -76,17 +77,18 @@ def resolve_genres(spark: SparkSession, terms: list[str], synonyms: dict[str, li
                    genres: DataFrame) -> DataFrame:
     """Map user terms to canonical genres.
 
-    Terms are trimmed and lower-cased (accents kept).  A term found in
+    Terms are trimmed of white space and lower-cased (accents kept); a repeated
+    term counts once.  A term found in
     ``synonyms`` maps to each of its canonical names; any other term maps to the
     genre whose lower-cased name equals it.  Returns term (as given), genre_id,
     genre_name, matched; a term with no genre gives one row with NULL genre and
     matched false.
     """
-    term_rows = spark.createDataFrame([(i, t) for i, t in enumerate(terms)], "pos int, term string")
+    term_rows = spark.createDataFrame([(i, t) for i, t in enumerate(dict.fromkeys(terms))], "pos int, term string")
     syn_rows = spark.createDataFrame(
         [(k.strip().lower(), name) for k, names in synonyms.items() for name in names] or [("", None)],
         "syn_key string, canonical string").where(F.col("canonical").isNotNull())
-    keyed = term_rows.withColumn("key", F.lower(F.trim("term")))
+    keyed = term_rows.withColumn("key", F.lower(strip_space(F.col("term"))))
     wanted = (keyed.join(syn_rows, keyed.key == syn_rows.syn_key, "left")
               .select("pos", "term", F.lower(F.coalesce("canonical", "key")).alias("want")))
     named = genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre_name"),

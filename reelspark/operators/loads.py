@@ -142,7 +142,7 @@ def plan_movie_load(rows: DataFrame, existing_ids: DataFrame) -> LoadPlan:
     status = _file_status(checked)
     typed = _accepted(checked, status)
     firsts = first_by_key(typed, ["id"], LINE, keep=VALUE_COLUMNS + LINE)
-    fresh = firsts.join(existing_ids.select(F.col("id").cast("int").alias("id")), "id", "left_anti")
+    fresh = firsts.join(existing_ids.select(F.col("id").cast("bigint").alias("id")), "id", "left_anti")
     inserted = fresh.select(*VALUE_COLUMNS, "src_file")
     return LoadPlan(inserted, status, load_report(status, inserted))
 
@@ -179,11 +179,11 @@ def plan_link_load(link_rows: DataFrame, target: str, second_name: str, existing
     parse_bad = (parsed.where(F.col("movie_id").isNull() | F.col(second_name).isNull())
                  .select("src_file").distinct())
     pairs = parsed.where(F.col("movie_id").isNotNull() & F.col(second_name).isNotNull()).distinct()
-    existing = existing_pairs.select(F.col("movie_id").cast("int").alias("movie_id"),
-                                     F.col(second_name).cast("int").alias(second_name)).distinct()
+    existing = existing_pairs.select(F.col("movie_id").cast("bigint").alias("movie_id"),
+                                     F.col(second_name).cast("bigint").alias(second_name)).distinct()
     fresh = pairs.join(existing, ["movie_id", second_name], "left_anti")
-    films = film_ids.select(F.col("id").cast("int").alias("movie_id")).distinct()
-    seconds = second_ids.select(F.col("id").cast("int").alias(second_name)).distinct()
+    films = film_ids.select(F.col("id").cast("bigint").alias("movie_id")).distinct()
+    seconds = second_ids.select(F.col("id").cast("bigint").alias(second_name)).distinct()
     # Reduce to distinct (file, id) before the parent lookups, so an id linked
     # from a large share of all rows is one row per file at the anti-join.
     film_refs = fresh.select("src_file", "movie_id").distinct()

@@ -303,8 +303,9 @@ def histogram_runtime(spark: SparkSession, root: str, column: str = "runtime", b
 HISTOGRAM_RUNTIME_SQL = """
 WITH f AS (SELECT DISTINCT id, CAST(runtime AS DOUBLE) AS v FROM films WHERE runtime IS NOT NULL),
 b AS (SELECT min(v) AS lo, (max(v) - min(v)) / 20 AS w FROM f),
-c AS (SELECT least(CAST(floor((v - lo) / w) AS INTEGER) + 1, 20) AS bin, count(*) AS n FROM f, b GROUP BY 1),
-k AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 21))
+k AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 21)),
+c AS (SELECT k.bin, count(*) AS n FROM f, b, k
+      WHERE v >= lo + (k.bin - 1) * w AND (v < lo + k.bin * w OR k.bin = 20) GROUP BY 1)
 SELECT k.bin, b.lo + (k.bin - 1) * b.w AS lower, b.lo + k.bin * b.w AS upper, coalesce(c.n, 0) AS films
 FROM k CROSS JOIN b LEFT JOIN c ON c.bin = k.bin
 """

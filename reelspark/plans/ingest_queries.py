@@ -8,6 +8,7 @@ for the tests.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +75,7 @@ def movie_rows_from_csv(spark: SparkSession, path: str | list[str]) -> DataFrame
     gives NULL there, unknown columns are ignored, and a file without ``id``
     is an error.
     """
-    raw = scan_csv(spark, path)
+    raw = scan_csv(spark, path, required=("id",))
     return align_columns(raw, VALUE_COLUMNS, required=("id",), keep=("src_file", "line_no"))
 
 
@@ -83,12 +84,18 @@ def load_movie_files(spark: SparkSession, rows: DataFrame, films_path: str,
     """Load incoming movie rows into the films table at ``films_path``, file by file, all or nothing.
 
     Every line is checked before anything is written; failing cells are
-    appended to ``quarantine_path`` when given.  Returns the inserted rows and
+    appended to ``quarantine_path`` when given, unless they are there already.  Returns the inserted rows and
     the per-file report; running it again inserts nothing.
     """
     plan = loads.plan_movie_load(rows, spark.read.parquet(films_path).select("id"))
     if quarantine_path:
-        loads.cell_failures(loads.stage_movie_rows(rows)).write.mode("append").parquet(quarantine_path)
+        failures = loads.cell_failures(loads.stage_movie_rows(rows))
+        try:
+            failures = failures.subtract(spark.read.parquet(quarantine_path))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        failures.write.mode("append").parquet(quarantine_path)
     return append_load(spark, plan, films_path)
 
 

@@ -6,9 +6,11 @@ the number of files, and written files are one per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelspark.functions.text import strip_space
+
 # Reading: header row, quoted line breaks allowed, doubled quotes as escapes.
 READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE",
                 "encoding": "UTF-8"}
@@ -17,31 +19,38 @@ WRITE_OPTIONS = {"header": "true", "quoteAll": "true", "escape": '"', "quote": '
                  "encoding": "UTF-8"}
 
 
-def scan_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read CSV files (plain or .gz) as all-text columns named by the trimmed header.
+# Columns a file may have; wider headers are refused.
+MAX_COLUMNS = 200
 
-    Short rows are padded with NULL and long rows cut to the header's width.
-    Each row carries ``src_file`` (its file) and ``line_no``: the header is
-    line 1 and data lines count from 2 within each file (a value spanning
-    several physical lines counts once; blank lines are skipped).
-    """
-    df = spark.read.options(**READ_OPTIONS).csv(path)
-    if not df.columns:
-        raise ValueError(f"no header in {path}")
-    df = df.toDF(*[c.strip() for c in df.columns])
-    ordered = df.select("*", F.col("_metadata.file_path").alias("src_file"),
-                        F.monotonically_increasing_id().alias("_pos"))
-    from pyspark.sql import Window
-    line = F.row_number().over(Window.partitionBy("src_file").orderBy("_pos")) + 1
-    return ordered.withColumn("line_no", line.cast("bigint")).drop("_pos")
 
+def scan_csv(spark: SparkSession, path: str | list[str], required: tuple[str, ...] = ()) -> DataFrame:
+    """Read CSV files (plain or .gz) as all-text columns, each file by its own trimmed header.
 
-def write_clean_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
-    """Write ``df`` as fully quoted CSV with a header and LF line ends."""
-    writer = df.write.options(**WRITE_OPTIONS)
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.mode("errorifexists").csv(path)
+    The result has every column that some file has; a file without a column has
+    NULL there.  Short rows are padded with NULL and long rows cut to the
+    header's width.  A file without a header, or whose header lacks a
+    ``required`` column, is an error.  Each row carries ``src_file`` (its file) and
+    ``line_no``: the header is line 1 and data lines count from 2 within each file
+    (a value spanning several physical lines counts once; blank lines are skipped).
+    """
+    schema = ", ".join(f"c{k} string" for k in range(MAX_COLUMNS))
+    read = spark.read.options(**{**READ_OPTIONS, "header": "false"}).schema(schema).csv(path)
+    lines = read.select(F.array(*read.columns).alias("cells"), F.col("_metadata.file_path").alias("src_file"),
+                        F.monotonically_increasing_id().alias("_pos"))
+    in_file = Window.partitionBy("src_file").orderBy("_pos")
+    lines = lines.select("cells", "src_file", F.row_number().over(in_file).cast("bigint").alias("line_no"),
+                         F.transform(F.first("cells").over(in_file), lambda name: strip_space(name)).alias("header"))
+    # One row per different header, not per file.
+    headers = lines.where("line_no = 1").groupBy("header").agg(F.count(F.lit(1)).alias("files")).collect()
+    if not headers or sum(h.files for h in headers) < len(set(read.inputFiles())):
+        raise ValueError(f"a file without header in {path}")
+    for h in headers:
+        missing = set(required) - set(h.header)
+        if missing or h.header[-1] is not None:
+            raise ValueError(f"{path}: a header lacks {sorted(missing)}" if missing else f"{path}: more than {MAX_COLUMNS - 1} columns")
+    names = dict.fromkeys(name for h in sorted(headers, key=lambda h: str(h.header)) for name in h.header if name)
+    columns = [F.get("cells", F.array_position("header", F.lit(name)).cast("int") - 1).alias(name) for name in names]
+    return lines.where("line_no > 1").select(*columns, "src_file", "line_no")
 
 
 def write_csv_by_file(df: DataFrame, path: str, file_col: str, columns: list[str]) -> None:

@@ -105,3 +105,9 @@ def test_empty_input_gives_no_error(spark):
     assert charts.regression_line(empty, "x", "x").collect()[0]["slope"] is None
     assert charts.box_stats(empty, "x", "cat").count() == 0
     assert charts.composition_shares(empty, "cat", "d").count() == 0
+
+
+def test_histogram_value_on_an_edge_starts_the_next_bin(spark):
+    df = spark.createDataFrame([(float(x),) for x in [0, 132, *range(1, 15), 176]], "x double")
+    bins = {r.bin: r.rows for r in charts.histogram(df, "x").collect()}
+    assert bins[15] == 0 and bins[16] == 1  # bins are 8.8 wide; 132 is the lower edge of the 16th

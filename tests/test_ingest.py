@@ -159,3 +159,20 @@ def test_csv_roundtrip_keeps_cleaned_cells(spark):
     expected = cleaned.select("src_file", "line_no", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in loads.VALUE_COLUMNS])
     assert back.count() == cleaned.count()
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_csv_files_are_read_by_their_own_headers(spark, scratch):
+    for name, text in (("a.csv", "id, title ,runtime\n1,One,90\n"), ("b.csv", "title,id,budget\nTwo,2,500,surplus\nThree,3\n")):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(text)
+    rows = {r.id: r for r in q.movie_rows_from_csv(spark, scratch).collect()}
+    assert [(rows[k].title, rows[k].runtime, rows[k].budget, rows[k].line_no) for k in "123"] == [
+        ("One", "90", None, 2), ("Two", None, "500", 2), ("Three", None, None, 3)]
+
+
+def test_loads_accept_stored_ids_above_32_bits(spark):
+    row = [("f", 2, "5", "Five")]
+    rows = spark.createDataFrame([(*r, *[None] * 8) for r in row], "src_file string, line_no long, " + ", ".join(
+        f"{c} string" for c in loads.VALUE_COLUMNS))
+    plan = loads.plan_movie_load(rows, spark.createDataFrame([(3_000_000_000,)], "id long"))
+    assert [r.id for r in plan.inserted.collect()] == [5]

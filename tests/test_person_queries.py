@@ -128,3 +128,17 @@ def test_id_list_files(spark, scratch):
         fh.write('{"ids": [1]}')
     with pytest.raises(Exception):
         read_id_lists(spark, bad).collect()
+
+
+def test_each_id_is_requested_once(spark, scratch):
+    log = os.path.join(scratch, "requests")
+
+    def transport(person_id):
+        with open(log, "a") as fh:
+            fh.write(f"{person_id}\n")
+        return 200, "{}"
+
+    results = enrich.fetch_details(spark.range(50).select("id"), transport, enrich.FetchPolicy(backoff=0, workers=2), partitions=3)
+    assert enrich.land_parts(results, os.path.join(scratch, "landed"))
+    with open(log) as fh:
+        assert sorted(int(line) for line in fh) == list(range(50))
