@@ -31,8 +31,8 @@ def test_scale_features_matches_sql(spark, folder):
 
 
 def test_constant_feature_scales_to_zero(spark):
-    # The two sample rows: a fractional, constant budget.
-    df = spark.createDataFrame([(1, 0.9957, 7.1, 98.0, 9112.5), (2, 0.4007, 5.1, 0.0, 9112.5),
+    # Two rows with the same fractional budget, and one with nulls.
+    df = spark.createDataFrame([(1, 3.5, 6.0, 120.0, 250.25), (2, 1.5, 4.0, 80.0, 250.25),
                                 (3, None, 5.0, 1.0, 1.0)],
                                "id long, popularity double, vote_average double, runtime double, budget double")
     rows = {r.id: r for r in scoring.scale_features(df, scoring.fit_scaler(df)).collect()}
