@@ -166,6 +166,56 @@ def _dealt(members: DataFrame, id_col: str) -> DataFrame:
         "lot", F.xxhash64("bucket", "draw", F.pmod(F.xxhash64(id_col, "draw"), lots)))
 
 
+def _prefixes(texts: DataFrame, weights, threshold: float) -> DataFrame:
+    """The rarest shingles of each text, just over ``1 - threshold`` of its weight, with its whole weight.
+
+    Shingles are taken in one order that holds for all texts, so two texts without
+    a common shingle here are less similar than the threshold.
+    """
+    def cut(batches):
+        for batch in batches:
+            kept, found, sizes = [], [], []
+            for k, words in texts_of_batch(batch.column(2)):
+                shingles, weight = weighted_set(words, weights.value)
+                order = np.lexsort((shingles, -weights.value[(shingles % np.uint64(len(weights.value))).astype(np.int64)]))
+                total = np.cumsum(weight[order], dtype=np.float64)
+                whole = total[-1] if len(total) else 0.0
+                head = shingles[order[:np.searchsorted(total, (1 - threshold) * whole + 1e-4, side="right") + 1]]
+                kept.append(np.full(len(head), k))
+                found.append(head)
+                sizes.append(np.full(len(head), whole))
+            rows = pa.array(np.concatenate(kept) if kept else np.zeros(0, np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows),
+                 pa.array(np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)),
+                 pa.array(np.concatenate(sizes) if sizes else np.zeros(0))], ["id", "class_id", "shingle", "size"])
+
+    return texts.select("id", "class_id", "text").mapInArrow(cut, "id long, class_id long, shingle long, size double")
+
+
+def _pairs_between_classes(members: DataFrame, links: DataFrame, texts: DataFrame, weights,
+                           threshold: float) -> DataFrame:
+    """Every pair ``(a, b)`` of bucket members that may be similar though ``links`` leave them in different classes.
+
+    Only buckets that hold several classes count.  Their texts are joined on the
+    rarest shingles.  In each list of texts with a shingle, the class with most of
+    them is not compared with itself, so a large group of copies adds no pairs.
+    """
+    placed = members.select("bucket", "id").join(classes(links), "id", "left").select(
+        "bucket", "id", F.coalesce("class_id", "id").alias("class_id"))
+    mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
+    mixed = placed.join(mixed, "bucket", "left_semi").select("id", "class_id").distinct()
+    lists = stored(_prefixes(texts.join(mixed, "id"), weights, threshold), "near_dedup/prefixes")
+    home = (lists.groupBy("shingle", "class_id").agg(F.count("*").alias("n"))
+            .groupBy("shingle").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("home"), F.count("*").alias("k"))
+            .where("k > 1"))
+    others = lists.join(home, "shingle").where("class_id <> home").select(
+        "shingle", F.col("id").alias("u"), F.col("class_id").alias("other"), F.col("size").alias("u_size"))
+    return (lists.join(others, "shingle").where("class_id <> other")
+            .where(F.least("size", "u_size") >= F.greatest("size", "u_size") * (threshold - 1e-4))
+            .select(F.least("id", "u").alias("a"), F.greatest("id", "u").alias("b")).distinct())
+
+
 def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
                          bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
     """Links ``(a, b)`` that join every document to others of its near-duplicate class.
@@ -174,9 +224,10 @@ def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str
     that one is compared further.  In each band bucket all members are compared
     with the smallest id, which connects those similar to it.  A member that is not
     is compared with all others of a bucket of up to ``_ALL_PAIRS`` members, and in
-    a larger one with ``_DRAWS_PER_MEMBER`` members drawn by hash.  So comparisons
-    grow in proportion to members, however large a group of copies is.  A similar
-    pair meets in about half of all bands, and each band draws anew.
+    a larger one first with ``_DRAWS_PER_MEMBER`` members drawn by hash, which joins
+    most of a group of copies.  Where a larger bucket still holds several classes,
+    all pairs between them that can reach the threshold are compared, so no link
+    between classes is lost, while members known to belong together cost nothing more.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -205,8 +256,11 @@ def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str
     drawn = _dealt(apart.where(F.col("n") > _ALL_PAIRS), "u").join(leaders, "lot").select("id", "u")
     more = (few.union(drawn).where("id <> u").select(F.least("id", "u").alias("a"), F.greatest("id", "u").alias("b"))
             .distinct().join(tested, ["a", "b"], "left_anti"))
-    rest = _verified(more, found, weights, threshold)
-    return stored(copies.union(tested.union(rest).where("near").select("a", "b")).distinct(), "near_dedup/links")
+    tested = stored(tested.union(_verified(more, found, weights, threshold)), "near_dedup/tested")
+    near = tested.where("near").select("a", "b")
+    last = _pairs_between_classes(many, near, found, weights, threshold).join(tested, ["a", "b"], "left_anti")
+    last = _verified(last, found, weights, threshold).where("near").select("a", "b")
+    return stored(copies.union(near).union(last).distinct(), "near_dedup/links")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

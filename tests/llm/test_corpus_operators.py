@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,43 @@ def test_near_duplicates(docs, empty, rows):
     assert near_dedup.near_duplicate_classes(empty).count() == 0
 
 
+def test_large_mixed_buckets_lose_no_link(spark):
+    """Texts that share a passage fall into common buckets; similar ones among them must meet there."""
+    draw, shared, rows = random.Random(3), words(900, 60), []
+    for k in range(120):
+        own = shared + words(1000 + k, 40)
+        rows.append((k, " ".join(own)))
+        for copy in range(k % 3):
+            own[draw.randrange(62, 98)] = f"edit{copy}"
+            rows.append((1000 * (copy + 1) + k, " ".join(own)))
+    draw.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_dedup.near_duplicate_classes(docs).toPandas().set_index("doc_id").class_id
+
+    texts = [text for _, text in near_dedup.texts_of_batch(pa.array([text for _, text in rows]))]
+    counts = np.zeros(near_dedup.FREQUENCY_CELLS)
+    for text in texts:
+        np.add.at(counts, (np.unique(near_dedup.shingle_hashes(text)) % np.uint64(len(counts))).astype(np.int64), 1)
+    table = near_dedup.shingle_weights(counts, len(rows))
+    sets = [near_dedup.weighted_set(text, table) for text in texts]
+    keys = [set(near_dedup.band_keys(near_dedup.samples(*s, near_dedup.BANDS * near_dedup.BAND_ROWS),
+                                     near_dedup.BANDS, near_dedup.BAND_ROWS).tolist()) for s in sets]
+    parent = {doc: doc for doc, _ in rows}
+
+    def top(doc):
+        while parent[doc] != doc:
+            doc = parent[doc]
+        return doc
+
+    assert max(Counter(key for found in keys for key in found).values()) > 20
+    for i in range(len(rows)):
+        for j in range(i):
+            if keys[i] & keys[j] and near_dedup.similarity(sets[i], sets[j]) >= 0.8:
+                low, high = sorted((top(rows[i][0]), top(rows[j][0])))
+                parent[high] = low
+    assert {doc: top(doc) for doc, _ in rows} == got.to_dict()
+
+
 def test_samples_agree_as_often_as_weighted_sets():
     shingles = near_dedup.mix(np.arange(1, 1501, dtype=np.uint64))
     weights = np.linspace(0.5, 2, 1500).astype(np.float32)
