@@ -148,9 +148,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) ->
     """Pairs ``(a, b)`` with ``near``: whether their similarity reaches the threshold."""
     def compare(batches):
         for batch in batches:
-            left = (weighted_set(words, weights.value) for _, words in texts_of_batch(batch.column(2)))
-            right = (weighted_set(words, weights.value) for _, words in texts_of_batch(batch.column(3)))
-            near = [similarity(x, y) >= threshold for x, y in zip(left, right, strict=True)]
+            # A text is often part of many pairs of a batch, so each is cut into shingles once.
+            sets = []
+            for ids, texts in ((batch.column(0), batch.column(2)), (batch.column(1), batch.column(3))):
+                _, rows, at = np.unique(ids.to_numpy(), return_index=True, return_inverse=True)
+                distinct = [weighted_set(words, weights.value) for _, words in texts_of_batch(texts.take(pa.array(rows)))]
+                sets.append([distinct[k] for k in at])
+            near = [similarity(x, y) >= threshold for x, y in zip(*sets, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(near, pa.bool_())],
                                              ["a", "b", "near"])
 
