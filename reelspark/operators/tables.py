@@ -54,12 +54,16 @@ def create_tables(spark: SparkSession, root: str, specs: list[TableSpec] | None
     return created
 
 
-def describe_tables(spark: SparkSession, specs: list[TableSpec] | None = None) -> DataFrame:
-    """table_name, position, column_name, data_type and nullable for each spec, in table and column order."""
+def describe_tables(spark: SparkSession, root: str, specs: list[TableSpec] | None = None) -> DataFrame:
+    """table_name, position, column_name, data_type and nullable of each table stored under ``root``.
+
+    Names, order and types are those of the stored table.  Parquet doesn't keep
+    which columns must have a value, so that comes from the specs.
+    """
     rows = []
     for spec in specs or [SPECS[n] for n in INSERT_ORDER]:
-        for pos, (col, dtype) in enumerate(spec.columns, start=1):
-            rows.append((spec.name, pos, col, dtype, col not in spec.not_null))
+        for pos, field in enumerate(spark.read.parquet(table_path(root, spec.name)).schema.fields, start=1):
+            rows.append((spec.name, pos, field.name, field.dataType.simpleString(), field.name not in spec.not_null))
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, "
                                        "data_type string, nullable boolean")
 

@@ -186,3 +186,9 @@ UNION ALL SELECT 'film_genre', (SELECT count(*) FROM film_genre),
        (SELECT count(*) FROM film_genre WHERE movie_id NOT IN (SELECT id FROM r)),
        (SELECT count(*) FROM film_genre WHERE movie_id IN (SELECT id FROM r))
 """
+
+
+def describe_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of every catalogue table under ``root``; tables that are absent are created empty first."""
+    tables.create_tables(spark, root)
+    return tables.describe_tables(spark, root)

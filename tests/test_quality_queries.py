@@ -97,7 +97,12 @@ def test_create_and_describe_tables(spark, scratch):
     root = os.path.join(scratch, "catalog")
     assert create_tables(spark, root) == ["films", "people", "genre_names", "film_cast", "film_genre"]
     assert create_tables(spark, root) == []
-    rows = describe_tables(spark).collect()
+    rows = describe_tables(spark, root).collect()
     films = [(r.position, r.column_name, r.nullable) for r in rows if r.table_name == "films"]
     assert films[:3] == [(1, "id", False), (2, "title", False), (3, "popularity", True)]
     assert len(rows) == 10 + 5 + 2 + 2 + 2
+    assert [(r.position, r.column_name, r.data_type, r.nullable) for r in rows if r.table_name == "people"] == [
+        (1, "id", "bigint", False), (2, "name", "string", False), (3, "age", "smallint", True),
+        (4, "gender", "string", True), (5, "popularity", "float", True)]
+    stored = q.describe_catalog(spark, data_dir("sf0.001")).collect()
+    assert stored == rows
