@@ -2,9 +2,11 @@
 
 A small network sees two words on either side of a masked word and predicts it.
 The sum of the log-probabilities of all words of a text, each masked in turn, is
-the text's score.  Words are hashed into ``VOCABULARY`` codes of two digits, and
-the network predicts the first digit and then the second, so a prediction is a
-full distribution at the cost of two small ones.
+the text's score.  Words are hashed into ``CODES`` codes of two digits, and the
+network predicts the first digit and then the second, so a prediction is a full
+distribution at the cost of two small ones.  A word's probability is that of its
+code times the word's share of all words with this code.  Shares come from a table
+of the counts of all words, which grows with the texts and stays distributed.
 
 Training passes over all documents.  In every round each task trains on its own
 documents, starting from the shared parameters, and the results are averaged by
@@ -18,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm.common import documents, prepare, sum_tables, table_rows, text_slices
+from reelspark.llm.common import documents, prepare, stored, sum_tables, table_rows, text_slices
 from reelspark.llm.tokens import word_hashes
 
 DIGITS = 64
-VOCABULARY = DIGITS * DIGITS
+CODES = DIGITS * DIGITS
 WIDTH = 16
 OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
@@ -30,12 +32,18 @@ ROUNDS = 2
 MASK_EVERY = 7
 _BATCH = 4096
 _SCORED_AT_ONCE = 512
+#: Words that make up at least one in so many of all words are looked up in each task, the others by a join.
+_FREQUENT = 1 << 17
+#: Count of a word that no text had when the words were counted; all such words of a code share it.
+_UNSEEN = 0.5
 _RATE = 0.05
 #: Parameters are averaged as fixed-point numbers, so the order of tasks doesn't matter.
 _POINT = 1 << 16
+#: So are the logarithms of word counts when they are summed.
+_LOG_POINT = 1 << 32
 
 #: Context embeddings, first-digit layer, embedding of the first digit, second-digit layer.
-_SHAPES = [(len(OFFSETS), VOCABULARY + 1, WIDTH), (WIDTH, DIGITS), (DIGITS, WIDTH), (WIDTH, DIGITS)]
+_SHAPES = [(len(OFFSETS), CODES + 1, WIDTH), (WIDTH, DIGITS), (DIGITS, WIDTH), (WIDTH, DIGITS)]
 _SIZES = [int(np.prod(s)) for s in _SHAPES]
 _ONES = np.ones(DIGITS, dtype=np.float32)
 
@@ -45,16 +53,17 @@ class Network:
 
     ``counts`` gives every prediction its starting point: the frequency of each
     first digit, and of each second digit after it.  The network learns how the
-    words around change them.
+    words around change them.  ``words`` is the table ``(word, n)`` behind the counts.
     """
 
-    def __init__(self, counts: np.ndarray, flat: np.ndarray | None = None) -> None:
+    def __init__(self, counts: np.ndarray, flat: np.ndarray | None = None, words: DataFrame | None = None) -> None:
+        self.counts, self.words = counts, words
         if flat is None:
             flat = np.random.default_rng(5).normal(0, 0.05, sum(_SIZES))
         self.flat = flat.astype(np.float32)
         parts = np.split(self.flat, np.cumsum(_SIZES)[:-1])
         self.context, self.w1, self.first, self.w2 = (p.reshape(s) for p, s in zip(parts, _SHAPES, strict=True))
-        table = (counts + 0.5).reshape(DIGITS, DIGITS)
+        table = (counts + _UNSEEN).reshape(DIGITS, DIGITS)
         self.base1 = np.log(table.sum(axis=1) / table.sum()).astype(np.float32)
         self.base2 = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
@@ -62,7 +71,7 @@ class Network:
         return np.tanh(sum(self.context[k].take(around[k], axis=0) for k in range(len(OFFSETS))))
 
     def log_probability(self, codes: np.ndarray, around: np.ndarray) -> np.ndarray:
-        """Log-probability of each word given the codes around it."""
+        """Log-probability of each word's code given the codes around it."""
         hidden, rows = self.hidden(around), np.arange(len(codes))
         one, two = codes // DIGITS, codes % DIGITS
         a = hidden @ self.w1 + self.base1
@@ -83,7 +92,7 @@ class Network:
         back = b @ self.w2.T
         inner = (a @ self.w1.T + back) * (1 - hidden * hidden)
         first = np.stack([np.bincount(one, back[:, d], DIGITS) for d in range(WIDTH)], axis=1)
-        context = [np.stack([np.bincount(c, inner[:, d], VOCABULARY + 1) for d in range(WIDTH)], axis=1) for c in around]
+        context = [np.stack([np.bincount(c, inner[:, d], CODES + 1) for d in range(WIDTH)], axis=1) for c in around]
         gradient = np.concatenate([g.ravel() for g in (*context, hidden.T @ a, first, middle.T @ b)]).astype(np.float32)
         squares += gradient * gradient
         gradient /= np.sqrt(squares)
@@ -93,28 +102,41 @@ class Network:
 
 def coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of all words of a column, the codes around each, and the word offset of each row."""
-    words, rows = word_hashes(texts)
-    codes = (words % np.uint64(VOCABULARY)).astype(np.int64)
+    return coded_words(*word_hashes(texts))
+
+
+def coded_words(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same from the hashes of the words."""
+    codes = (words % np.uint64(CODES)).astype(np.int64)
     # Texts are set apart by enough padding that no window reaches another text.
     reach = max(OFFSETS)
     at = np.arange(len(codes)) + np.repeat(np.arange(len(rows) - 1), np.diff(rows)) * reach + reach
-    line = np.full((at[-1] if len(at) else 0) + reach + 1, VOCABULARY, dtype=np.int64)
+    line = np.full((at[-1] if len(at) else 0) + reach + 1, CODES, dtype=np.int64)
     line[at] = codes
     return codes, np.stack([line[at + o] for o in OFFSETS]), rows
 
 
-def fit_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> Network:
-    """Train on all texts; only the averaged parameters, of fixed size, reach the driver."""
-    spark = docs.sparkSession
-
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(word, n)``: how often each word occurs in all texts, words given by their hashes."""
     def count(batches):
-        total = np.zeros(VOCABULARY, dtype=np.int64)
         for batch in batches:
             for _, part in text_slices(batch.column(0)):
-                total += np.bincount((word_hashes(part)[0] % np.uint64(VOCABULARY)).astype(np.int64), minlength=VOCABULARY)
-        yield table_rows(total)
+                words, n = np.unique(word_hashes(part)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
 
-    network = Network(counts := sum_tables(docs.select(text_col), count, VOCABULARY))
+    counted = docs.select(text_col).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return stored(counted, "likelihood/words")
+
+
+def fit_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> Network:
+    """Train on all texts; only parameters and code counts, of fixed size, reach the driver."""
+    spark = docs.sparkSession
+    prepare(spark)
+    words = word_counts(docs, text_col)
+    counts = np.zeros(CODES, dtype=np.int64)
+    for code, n in words.groupBy(F.col("word").bitwiseAND(CODES - 1)).agg(F.sum("n")).collect():
+        counts[code] = n
+    network = Network(counts)
     for number in range(rounds):
         shared = spark.sparkContext.broadcast((counts, network.flat))
 
@@ -136,7 +158,7 @@ def fit_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -
         if not total[-1]:
             break
         network = Network(counts, total[:-1] / (float(total[-1]) * _POINT))
-    return Network(counts, network.flat)
+    return Network(counts, network.flat, words)
 
 
 def pseudo_likelihood(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -145,27 +167,48 @@ def pseudo_likelihood(docs: DataFrame, network: Network, id_col: str = "doc_id",
     Null texts and texts without words have a sum of 0 and a null mean.  Null ids
     and repeated rows are kept.  An empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    frequent = network.words.where(F.col("n") * _FREQUENT >= int(network.counts.sum())).orderBy("word").toArrow()
+    known, times = (frequent.column(k).to_numpy() for k in ("word", "n"))
+    shared = docs.sparkSession.sparkContext.broadcast((network.counts, network.flat, known, np.log(times)))
 
     def score(batches):
-        local = shared.value
+        counts, flat, known, log_times = shared.value
+        local, log_counts = Network(counts, flat), np.log(counts + _UNSEEN)
         for batch in batches:
-            sums, counts = np.zeros(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
-            for first, part in text_slices(batch.column(1)):
-                codes, around, rows = coded(part)
-                values = [local.log_probability(codes[k:k + _SCORED_AT_ONCE], around[:, k:k + _SCORED_AT_ONCE])
-                          for k in range(0, len(codes), _SCORED_AT_ONCE)]
-                running = np.concatenate([[0.0], np.cumsum(np.concatenate(values), dtype=np.float64)]) if values else np.zeros(1)
+            sums, sizes, others = np.zeros(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64), []
+            other_sizes = np.zeros(batch.num_rows + 1, dtype=np.int32)
+            for first, part in text_slices(batch.column(2)):
+                words, rows = word_hashes(part)
+                codes, around, _ = coded_words(words, rows)
+                words = words.view(np.int64)
+                values = -log_counts[codes]
+                for k in range(0, len(codes), _SCORED_AT_ONCE):
+                    values[k:k + _SCORED_AT_ONCE] += local.log_probability(codes[k:k + _SCORED_AT_ONCE], around[:, k:k + _SCORED_AT_ONCE])
+                at = np.searchsorted(known, words)
+                found = np.append(known, 0)[at] == words
+                found &= at < len(known)
+                values[found] += log_times[at[found]]
+                others.append(words[~found])
+                running = np.append(0.0, np.cumsum(values))
                 sums[first:first + len(part)] = running[rows[1:]] - running[rows[:-1]]
-                counts[first:first + len(part)] = np.diff(rows)
-            mean = np.divide(sums, counts, out=np.zeros_like(sums), where=counts > 0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts), pa.array(sums), pa.array(mean, mask=counts == 0)],
-                [id_col, "n_words", "log_likelihood", "mean_log_probability"])
+                sizes[first:first + len(part)] = np.diff(rows)
+                other_sizes[first + 1:first + len(part) + 1] = np.diff(np.append(0, np.cumsum(~found))[rows])
+            others = pa.ListArray.from_arrays(pa.array(np.cumsum(other_sizes, dtype=np.int32)),
+                                              pa.array(np.concatenate([np.zeros(0, np.int64), *others])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes), pa.array(sums), others],
+                                             ["row", "id", "n_words", "part", "others"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        score, f"`{id_col}` {kind}, n_words long, log_likelihood double, mean_log_probability double")
+    # Stored, so that row numbers stay the same for both uses.
+    scored = stored(docs.select(F.monotonically_increasing_id(), id_col, text_col).mapInArrow(
+        score, f"row long, id {kind}, n_words long, part double, others array<long>"), "likelihood/scored")
+    log_times = F.round(F.log(F.coalesce(F.col("n").cast("double"), F.lit(_UNSEEN))) * _LOG_POINT).cast("long")
+    others = (scored.select("row", F.explode("others").alias("word")).join(network.words, "word", "left")
+              .groupBy("row").agg((F.sum(log_times) / _LOG_POINT).alias("rest")))
+    total = F.col("part") + F.coalesce("rest", F.lit(0.0))
+    return scored.drop("others").join(others, "row", "left").select(
+        F.col("id").alias(id_col), "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_probability"))
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:

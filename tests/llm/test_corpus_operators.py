@@ -206,6 +206,23 @@ def test_likelihood_prefers_word_order(spark, docs, empty, rows):
     assert likelihood.pseudo_likelihood(empty, likelihood.fit_network(empty)).count() == 0
 
 
+def test_likelihood_tells_words_of_one_code_apart(spark):
+    """A rare word is less likely than a frequent one with the same code, and all words of a code share its probability."""
+    pool = [w for k in range(40) for w in words(2000 + k, 400) if len(w) > 4]
+    codes = likelihood.coded(pa.array([" ".join(pool)]))[0]
+    code = Counter(codes.tolist()).most_common(1)[0][0]
+    often, seldom = [w for w, c in zip(pool, codes, strict=True) if c == code][:2]
+    texts = [(0, f"{often} " * 99 + seldom), (1, " ".join(pool[:300])), (2, often), (3, seldom), (2, often), (None, seldom)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
+    network = likelihood.fit_network(docs)
+    assert network.words.count() == len(set(pool[:300]) | {often, seldom})
+    got = likelihood.pseudo_likelihood(docs, network).toPandas()
+    assert len(got) == len(texts)
+    one = got.drop_duplicates("doc_id").set_index("doc_id").log_likelihood
+    times = Counter(" ".join(text for _, text in texts).split())
+    assert one[2] - one[3] == pytest.approx(np.log(times[often] / times[seldom]), abs=1e-4)
+
+
 def test_main_text(spark):
     def page(body: str) -> str:
         return f"<html><head><title>t</title></head><body><ul class='menu'><li>Home<li>News</ul>{body}<div id=footer>End</div></body></html>"
