@@ -8,9 +8,9 @@ distribution at the cost of two small ones.  A word's probability is that of its
 code times the word's share of all words with this code.  Shares come from a table
 of the counts of all words, which grows with the texts and stays distributed.
 
-Training passes over all documents.  In every round each task trains on its own
-documents, starting from the shared parameters, and the results are averaged by
-the number of words seen.
+Training masks every word of all documents once.  The words of a text are dealt over
+the rounds in turn.  In every round each task trains on its own documents, starting
+from the shared parameters, and the results are averaged by the number of words seen.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ CODES = DIGITS * DIGITS
 WIDTH = 16
 OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
-#: One word in so many is masked in a round; each round masks others.
-MASK_EVERY = 7
 _BATCH = 4096
 _SCORED_AT_ONCE = 512
 #: Words that make up at least one in so many of all words are looked up in each task, the others by a join.
@@ -116,6 +114,12 @@ def coded_words(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nda
     return codes, np.stack([line[at + o] for o in OFFSETS]), rows
 
 
+def masked_in(number: int, rounds: int, rows: np.ndarray) -> np.ndarray:
+    """Positions of the words that a round masks; ``rows`` holds the first word of each text."""
+    place = np.arange(rows[-1]) - np.repeat(rows[:-1], np.diff(rows))
+    return np.flatnonzero(place % rounds == number)
+
+
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``(word, n)``: how often each word occurs in all texts, words given by their hashes."""
     def count(batches):
@@ -144,8 +148,8 @@ def fit_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -
             local, squares, seen = Network(*shared.value), np.full(sum(_SIZES), 1.0, dtype=np.float32), 0
             for batch in batches:
                 for _, part in text_slices(batch.column(0)):
-                    codes, around, _ = coded(part)
-                    chosen = np.arange(number * 3 % MASK_EVERY, len(codes), MASK_EVERY)
+                    codes, around, rows = coded(part)
+                    chosen = masked_in(number, rounds, rows)
                     for k in range(0, len(chosen), _BATCH):
                         at = chosen[k:k + _BATCH]
                         local.train(codes[at], around[:, at], squares)

@@ -206,6 +206,21 @@ def test_likelihood_prefers_word_order(spark, docs, empty, rows):
     assert likelihood.pseudo_likelihood(empty, likelihood.fit_network(empty)).count() == 0
 
 
+def test_likelihood_masks_every_word_once(spark, monkeypatch):
+    masked, add_up = [], likelihood.sum_tables
+
+    def noted(*args):
+        masked.append(int((total := add_up(*args))[-1]))
+        return total
+
+    monkeypatch.setattr(likelihood, "sum_tables", noted)
+    texts = [(k, " ".join(words(k, 1 + 37 * k))) for k in range(12)]
+    likelihood.fit_network(spark.createDataFrame(texts, "doc_id long, text string").repartition(3))
+    assert sum(masked) == sum(len(text.split()) for _, text in texts)
+    rows = np.array([0, 5, 5, 6, 17])
+    assert sorted(np.concatenate([likelihood.masked_in(k, 3, rows) for k in range(3)])) == list(range(17))
+
+
 def test_likelihood_tells_words_of_one_code_apart(spark):
     """A rare word is less likely than a frequent one with the same code, and all words of a code share its probability."""
     pool = [w for k in range(40) for w in words(2000 + k, 400) if len(w) > 4]
