@@ -114,6 +114,18 @@ def test_repeated_passages(docs, empty):
     assert passages.passage_classes(empty).count() == 0
 
 
+def test_excerpts_in_smaller_ids_hide_no_passage(spark):
+    """Ids 0-3 of each group hold under 50 words of a passage that ids 4 and 5 share."""
+    made = []
+    for group in range(12):
+        passage = words(3000 + group, 60)
+        for k, part in enumerate([passage[:45], passage[15:], passage[:45], passage[15:], passage, passage]):
+            own = words(4000 + 10 * group + k, 80)
+            made.append((10 * group + k, " ".join(own[:40] + part + own[40:])))
+    got = passages.passage_classes(spark.createDataFrame(made, "doc_id long, text string")).toPandas().set_index("doc_id")
+    assert {k: got.class_id[k] for k, _ in made} == {k: k - (k % 10 == 5) for k, _ in made}
+
+
 def test_contamination_equals_brute_force(spark, docs, empty, rows):
     items = [(1, " ".join(words(2, 120)[20:35])), (2, " ".join(words(2, 120)[30:42]).upper()), (3, "été É"), (4, None), (5, ""),
              (1, " ".join(words(2, 120)[20:35])), (6, "Été é")]
