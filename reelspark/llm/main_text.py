@@ -9,6 +9,7 @@ belongs to its template.  The slots that hold the article are then read from eve
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -25,7 +26,7 @@ from reelspark.sources.catalog import bounded_broadcast
 
 #: Different page trees that one task aligns; a host with more is aligned in several tasks first.
 LOT_TREES = 500
-#: Pages of a host from which text that never changes counts as template.
+#: Different pages of a host from which text that never changes counts as template.
 _TEMPLATE_PAGES = 5
 _BROADCAST_ROWS = 20_000
 #: Elements nested deeper than this count as part of the one around them.
@@ -173,6 +174,9 @@ def article_slots(slots: list[str], chars: dict[str, int], template: set[str]) -
 
     The main element is the first of the names that usually mark it; a host
     without one has its article in the element whose own paragraphs hold most text.
+    Template text counts for neither choice, but inside the main element it belongs
+    to the article, as a heading that never changes does.  Only where the article
+    has no element of its own is template text left out.
     """
     def apart(path: str) -> bool:
         inside = False
@@ -183,16 +187,25 @@ def article_slots(slots: list[str], chars: dict[str, int], template: set[str]) -
             inside |= tag in ("article", "main")
         return False
 
-    open_slots = [p for p in slots if not apart(p) and p not in template]
+    open_slots = [p for p in slots if not apart(p)]
+    if template.issuperset(open_slots):
+        template = set()
+    own = {p: chars.get(p, 0) for p in open_slots if p not in template}
     for name in _MAIN:
         found = [p for p in open_slots if any(name in step.split(".") for step in p.split("/"))]
-        if found and sum(chars.get(p, 0) for p in found) * 3 >= sum(chars.get(p, 0) for p in open_slots):
+        if any(p in own for p in found) and sum(own.get(p, 0) for p in found) * 3 >= sum(own.values()):
             return found
     parents: dict[str, int] = defaultdict(int)
-    for path in open_slots:
-        parents[path.rsplit("/", 1)[0]] += chars.get(path, 0)
+    for path, n in own.items():
+        parents[path.rsplit("/", 1)[0]] += n
     best = max(parents, key=lambda p: (parents[p], p), default="")
-    return [p for p in open_slots if p.startswith(best)]
+    whole_page = best.rsplit("/", 1)[-1].split(".")[0] in ("", "html", "body")
+    return [p for p in open_slots if p.startswith(best) and (p in own or not whole_page)]
+
+
+def text_mark(text: str) -> int:
+    """A 64-bit hash of a whole text."""
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -205,6 +218,7 @@ def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html"
     def describe(batches):
         for batch in batches:
             found: dict[tuple[str, str, str], list[int]] = {}
+            different: dict[tuple[str, str, str], set[int]] = defaultdict(set)
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 blocks, tree = page_slots(page)
                 own: dict[str, list[str]] = defaultdict(list)
@@ -212,21 +226,27 @@ def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html"
                     own[path].append(text)
                 key = ("tree", host, json.dumps(tree[2], ensure_ascii=False, separators=(",", ":")))
                 found.setdefault(key, [0, 0, 0, 0])[0] += 1
+                page_mark = text_mark(page or "")
                 for path, texts in own.items():
-                    mark = int.from_bytes("\n".join(texts).encode()[:4096][-7:], "big") + sum(map(len, texts))
+                    mark = text_mark("\n".join(texts))
+                    if len(pages_with := different["slot", host, path]) < _TEMPLATE_PAGES:
+                        pages_with.add(page_mark)
                     old = found.setdefault(("slot", host, path), [0, 0, mark, mark])
                     old[0] += 1
                     old[1] += sum(map(len, texts))
                     old[2], old[3] = min(old[2], mark), max(old[3], mark)
             rows = [(*k, *v) for k, v in found.items()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], pa.string() if i < 3 else pa.int64()) for i in range(7)],
-                ["kind", "host", "key", "n", "chars", "low", "high"])
+                [pa.array([r[i] for r in rows], pa.string() if i < 3 else pa.int64()) for i in range(7)]
+                + [pa.array([sorted(different.get(k, ())) for k in found], pa.list_(pa.int64()))],
+                ["kind", "host", "key", "n", "chars", "low", "high", "pages"])
 
     seen = stored(pages.select(host_of(url_col), F.col(html_col)).mapInArrow(
-        describe, "kind string, host string, key string, n long, chars long, low long, high long")
+        describe, "kind string, host string, key string, n long, chars long, low long, high long, pages array<long>")
         .groupBy("kind", "host", "key").agg(F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.min("low").alias("low"),
-                                            F.max("high").alias("high")), "main_text/seen")
+                                            F.max("high").alias("high"),
+                                            F.size(F.array_distinct(F.flatten(F.collect_list("pages")))).alias("different")),
+                  "main_text/seen")
 
     def merge(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["n", "key"], ascending=[False, True])
@@ -243,13 +263,13 @@ def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html"
     merged = (trees.join(lots, "host").select("host", F.pmod(F.xxhash64("key"), F.col("lots")).alias("lot"), "n", "key")
               .groupBy("host", "lot").applyInPandas(merge, schema)
               .withColumn("lot", F.lit(0).cast("long")).groupBy("host").applyInPandas(merge, schema))
-    slots = seen.where("kind = 'slot'").groupBy("host").agg(F.collect_list(F.struct("key", "n", "chars", "low", "high")).alias("stats"))
+    slots = seen.where("kind = 'slot'").groupBy("host").agg(F.collect_list(F.struct("key", "n", "chars", "low", "high", "different")).alias("stats"))
 
     @F.udf("wrapper string, slots array<string>")
     def choose(key, stats):
         wrapper = json.loads(key)
         chars = {s.key: s.chars for s in stats or []}
-        template = {s.key for s in stats or [] if s.n >= _TEMPLATE_PAGES and s.low == s.high}
+        template = {s.key for s in stats or [] if s.different >= _TEMPLATE_PAGES and s.low == s.high}
         return as_pattern(wrapper), article_slots(slots_of(wrapper), chars, template)
 
     return (merged.join(slots, "host", "left").select("host", choose("key", "stats").alias("w"))

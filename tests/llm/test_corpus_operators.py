@@ -264,6 +264,20 @@ def test_main_text(spark):
     assert text[8] == text[9] == text[11] == "" and text[10] == "plain text"
 
 
+def test_main_text_keeps_copies_and_constant_headings(spark):
+    """Made-up hosts: one with copies of a page only, one whose articles share a heading, one with nearly equal texts."""
+    page = "<body><div class=menu>Home</div><article><h1>{}</h1><p>{}</p></article></body>"
+    made = [(k, "http://copies.example", page.format("Title", "The only story")) for k in range(7)]
+    made += [(10 + k, "http://daily.example", page.format("Daily news", f"Story {k}")) for k in range(7)]
+    made += [(20 + k, "http://parts.example", f"<body><p>Part {k} of the story</p><div>Always here</div></body>") for k in range(7)]
+    pages = spark.createDataFrame(made, "page_id long, url string, html string").repartition(3)
+    got = main_text.extract_main_text(pages, main_text.host_wrappers(pages)).toPandas()
+    text = dict(zip(got.page_id, got.text))
+    assert {k: text[k] for k in range(7)} == dict.fromkeys(range(7), "Title The only story")
+    assert [text[10 + k] for k in range(7)] == [f"Daily news Story {k}" for k in range(7)]
+    assert [text[20 + k] for k in range(7)] == [f"Part {k} of the story" for k in range(7)]
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     turns = "conv_id long, turn long, role string, text string, pair string"
