@@ -4,7 +4,8 @@ A page is a tree of elements and text slots.  A host's wrapper is a union-free
 regular expression over such trees: pages are aligned one after the other, equal
 neighbours become repeated groups, parts that only some pages have become optional
 groups, and text becomes slots.  Text that is the same on all pages of a host
-belongs to its template.  The slots that hold the article are then read from every page.
+belongs to its template.  Which optional groups a page has, and so which slots, is its
+layout.  The slots that hold the article are chosen for each layout and read from its pages.
 """
 
 from __future__ import annotations
@@ -203,13 +204,22 @@ def article_slots(slots: list[str], chars: dict[str, int], template: set[str]) -
     return [p for p in open_slots if p.startswith(best) and (p in own or not whole_page)]
 
 
+def layout_slots(paths: frozenset[str], slots: dict[str, tuple[int, bool]]) -> set[str]:
+    """The article slots of pages that have text at ``paths``, by what is known of their host's slots."""
+    chars = {p: slots[p][0] for p in sorted(paths) if p in slots}
+    return set(article_slots(list(chars), chars, {p for p in chars if slots[p][1]}))
+
+
 def text_mark(text: str) -> int:
     """A 64-bit hash of a whole text."""
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The wrapper of each host: ``(host, wrapper, slots)``, slots being the paths of article text.
+    """The wrapper of each host: ``(host, wrapper, slots)``.
+
+    ``slots`` is a JSON object with the path of each text slot, its mean length on
+    the pages that have it, and whether it is template text.
 
     All pages take part.  Equal page trees are counted once per host, and a host
     with many different ones is aligned in lots first, so a host that holds most
@@ -265,14 +275,13 @@ def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html"
               .withColumn("lot", F.lit(0).cast("long")).groupBy("host").applyInPandas(merge, schema))
     slots = seen.where("kind = 'slot'").groupBy("host").agg(F.collect_list(F.struct("key", "n", "chars", "low", "high", "different")).alias("stats"))
 
-    @F.udf("wrapper string, slots array<string>")
-    def choose(key, stats):
+    @F.udf("wrapper string, slots string")
+    def describe_slots(key, stats):
         wrapper = json.loads(key)
-        chars = {s.key: s.chars for s in stats or []}
-        template = {s.key for s in stats or [] if s.different >= _TEMPLATE_PAGES and s.low == s.high}
-        return as_pattern(wrapper), article_slots(slots_of(wrapper), chars, template)
+        known = {s.key: (-(-s.chars // s.n), s.different >= _TEMPLATE_PAGES and s.low == s.high) for s in stats or []}
+        return as_pattern(wrapper), json.dumps({p: known[p] for p in slots_of(wrapper) if p in known}, ensure_ascii=False)
 
-    return (merged.join(slots, "host", "left").select("host", choose("key", "stats").alias("w"))
+    return (merged.join(slots, "host", "left").select("host", describe_slots("key", "stats").alias("w"))
             .select("host", "w.wrapper", "w.slots"))
 
 
@@ -290,10 +299,15 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame, id_col: str = "page
     """
     def read(batches):
         for batch in batches:
-            texts = []
+            texts, hosts, layouts = [], {}, {}
             for page, slots in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                slots = set(slots or ())
-                texts.append(" ".join(text for path, text in page_slots(page)[0] if path in slots))
+                blocks = page_slots(page)[0]
+                layout = (slots, frozenset(path for path, _ in blocks))
+                if layout not in layouts:
+                    if slots not in hosts:
+                        hosts[slots] = json.loads(slots or "{}")
+                    layouts[layout] = layout_slots(layout[1], hosts[slots])
+                texts.append(" ".join(text for path, text in blocks if path in layouts[layout]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())], [id_col, url_col, "text", "n_chars"])
 

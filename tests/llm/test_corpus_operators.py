@@ -278,6 +278,16 @@ def test_main_text_keeps_copies_and_constant_headings(spark):
     assert [text[20 + k] for k in range(7)] == [f"Part {k} of the story" for k in range(7)]
 
 
+def test_main_text_reads_every_layout_of_a_host(spark):
+    """Made-up pages of two layouts, on one host and without a url."""
+    layouts = ["<body><article><p>{}</p></article></body>", "<body><div class=menu>Home</div><div class=content><p>{}</p></div></body>"]
+    made = [(100 * host + k, url, layouts[k % 10 == 0].format(f"Story {k} " * 20))
+            for host, url in enumerate(["http://mixed.example/a", None]) for k in range(30)]
+    pages = spark.createDataFrame(made, "page_id long, url string, html string").repartition(3)
+    got = main_text.extract_main_text(pages, main_text.host_wrappers(pages)).toPandas()
+    assert dict(zip(got.page_id, got.text)) == {k: (f"Story {k % 100} " * 20).strip() for k, *_ in made}
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     turns = "conv_id long, turn long, role string, text string, pair string"
