@@ -15,11 +15,11 @@ TURN_START, TURN_END = "<|{role}|>\n", "<|end|>\n"
 LEARNT_ROLE = "assistant"
 
 
-def one_per_turn(turns: DataFrame, id_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
-    """``(pair, turn, said)`` with one row per turn; of different rows for a turn the smallest counts."""
+def rows_of_turns(turns: DataFrame, id_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
+    """``(pair, turn, said)`` with one row per turn number; ``said`` lists its different rows by role and text."""
     said = F.struct(F.coalesce(role_col, F.lit("user")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
     return (turns.where(F.col(turn_col).isNotNull() & F.col(id_col).isNotNull())
-            .groupBy(F.col(id_col).alias("pair"), F.col(turn_col).alias("turn")).agg(F.min(said).alias("said")))
+            .groupBy(F.col(id_col).alias("pair"), F.col(turn_col).alias("turn")).agg(F.array_sort(F.collect_set(said)).alias("said")))
 
 
 def _header(role: Column) -> Column:
@@ -53,23 +53,27 @@ def preference_pairs(chosen: DataFrame, rejected: DataFrame, id_col: str = "conv
     numbers, roles and texts.  A side that has no more turns gets an empty
     completion; so does a missing conversation, whose pair then has no prompt.
     Null roles count as ``user`` and null texts as empty; rows without id or turn
-    number belong to no conversation.  Repeated rows count once.
+    number belong to no conversation.  Repeated rows count once; different rows
+    with the same turn number are successive turns, ordered by role and text.
 
     Turns are compared row by row, so only rendering brings the turns of one pair
     together, as one training example has to be.
     """
     names = (id_col, turn_col, role_col, text_col)
-    both = one_per_turn(chosen, *names).select("pair", "turn", F.col("said").alias("a")).join(
-        one_per_turn(rejected, *names).select("pair", "turn", F.col("said").alias("b")), ["pair", "turn"], "full")
-    parted = F.min(F.when(~F.col("a").eqNullSafe(F.col("b")), F.col("turn"))).alias("parted")
+    both = rows_of_turns(chosen, *names).select("pair", "turn", F.col("said").alias("a")).join(
+        rows_of_turns(rejected, *names).select("pair", "turn", F.col("said").alias("b")), ["pair", "turn"], "full")
+    rows = F.arrays_zip(*[F.coalesce(s, F.array().cast("array<struct<role:string,text:string>>")).alias(s) for s in ("a", "b")])
+    both = both.select("pair", "turn", F.posexplode(rows).alias("place", "row")).select(
+        "pair", F.struct("turn", "place").alias("at"), F.col("row")["a"].alias("a"), F.col("row")["b"].alias("b"))
+    parted = F.min(F.when(~F.col("a").eqNullSafe(F.col("b")), F.col("at"))).alias("parted")
 
     def side(name: str) -> Column:
-        turn = F.when(F.col(name).isNotNull(), F.struct("turn", F.col(name).alias("said")))
+        turn = F.when(F.col(name).isNotNull(), F.struct("at", F.col(name).alias("said")))
         return F.array_sort(F.collect_list(turn)).alias(name)
 
     pairs = both.groupBy("pair").agg(parted, side("a"), side("b"))
-    common = F.filter("a", lambda t: F.col("parted").isNull() | (t.turn < F.col("parted")))
-    rest = {s: F.filter(s, lambda t: t.turn >= F.col("parted")) for s in ("a", "b")}
+    common = F.filter("a", lambda t: F.col("parted").isNull() | (t["at"] < F.col("parted")))
+    rest = {s: F.filter(s, lambda t: t["at"] >= F.col("parted")) for s in ("a", "b")}
     rest = {s: F.when(F.col("parted").isNull(), F.slice(s, 1, 0)).otherwise(r) for s, r in rest.items()}
     pairs = pairs.select("pair", common.alias("common"), rest["a"].alias("a"), rest["b"].alias("b"))
     return pairs.select(

@@ -302,3 +302,13 @@ def test_preference_pairs(spark):
     assert [one.chosen[m.start:m.end] for m in one.chosen_mask] == ["good<|end|>\n"]
     assert [one.rejected[m.start:m.end] for m in one.rejected_mask] == ["bad<|end|>\n"]
     assert got[2].chosen == got[2].rejected == "" and got[3].prompt == got[3].rejected == ""
+
+
+def test_preference_pairs_keep_different_rows_of_a_turn(spark):
+    # Made-up chat turns.
+    turns = "conv_id long, turn long, role string, text string"
+    chosen = [(1, 0, "user", None), (1, 0, "user", "long question"), (1, 0, "user", "long question"), (1, 1, "assistant", "b"), (1, 1, "assistant", "a")]
+    rejected = [*chosen[:3], (1, 1, "assistant", "a"), (1, 1, "assistant", "c")]
+    (got,) = preferences.preference_pairs(spark.createDataFrame(chosen, turns), spark.createDataFrame(rejected, turns)).collect()
+    assert got.prompt == "<|user|>\n<|end|>\n<|user|>\nlong question<|end|>\n<|assistant|>\na<|end|>\n" and got.n_prompt_turns == 3
+    assert got.chosen == "<|assistant|>\nb<|end|>\n" and got.rejected == "<|assistant|>\nc<|end|>\n"
