@@ -71,6 +71,19 @@ def land_person_parts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def person_enrichment_merge(spark: SparkSession, root: str) -> DataFrame:
+    """People as their latest successful landing describes them, ready to upsert into people."""
+    merged = enrich.merge_people(read_table(spark, root, "person_landed"), read_table(spark, root, "people"))
+    return merged.drop("part_file")
+
+
+def person_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each person's fetched details and when it was current, written as a table."""
+    out = work_path(spark, "person_history")
+    enrich.person_versions(read_table(spark, root, "person_landed")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 _WS = r"[\s\x0B\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _ENTRIES = f"""
 WITH e AS (SELECT list_file, pos, listed_at, regexp_replace(raw_id, '^{_WS}+|{_WS}+$', '', 'g') AS v
@@ -139,3 +152,36 @@ FROM s LEFT JOIN per ON per.status = s.status GROUP BY s.status
 """
 
 LAND_PERSON_PARTS_SQL = "SELECT id, status, error, payload, fetched_at FROM person_landed"
+
+# Name, gender label and popularity of a successful landing, one per id and fetch time.
+_VALUES = f"""
+WITH ok AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, fetched_at ORDER BY written_at, payload NULLS LAST) AS k
+                           FROM person_landed WHERE status = 'ok') WHERE k = 1),
+v AS (SELECT id, fetched_at,
+  CASE WHEN {_FIELD.format(f='name')} = 'VARCHAR' THEN json_extract_string(payload, '$.name') END AS name,
+  CASE WHEN {_FIELD.format(f='gender')} IN ('UBIGINT', 'BIGINT')
+       THEN CASE try_cast(json_extract(payload, '$.gender') AS INTEGER) WHEN 0 THEN 'Not set' WHEN 1 THEN 'Female'
+                 WHEN 2 THEN 'Male' WHEN 3 THEN 'Non-binary' END END AS gender,
+  CASE WHEN {_FIELD.format(f='popularity')} IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+       THEN CAST(CAST(json_extract(payload, '$.popularity') AS DOUBLE) AS FLOAT) END AS popularity FROM ok)
+"""
+
+PERSON_ENRICHMENT_MERGE_SQL = _VALUES + """,
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS k FROM v) WHERE k = 1),
+p AS (SELECT DISTINCT id, name, popularity,
+             CASE WHEN gender IN ('Not set', 'Female', 'Male', 'Non-binary') THEN gender END AS gender FROM people)
+SELECT c.id, coalesce(c.name, p.name) AS name, coalesce(c.gender, p.gender) AS gender,
+       coalesce(c.popularity, p.popularity) AS popularity, p.id IS NULL AS is_new
+FROM c LEFT JOIN p ON p.id = c.id WHERE coalesce(c.name, p.name) IS NOT NULL
+"""
+
+PERSON_HISTORY_SQL = _VALUES + """,
+s AS (SELECT *, CASE WHEN row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w
+                       OR gender IS DISTINCT FROM lag(gender) OVER w OR popularity IS DISTINCT FROM lag(popularity) OVER w
+                     THEN 1 ELSE 0 END AS starts FROM v WINDOW w AS (PARTITION BY id ORDER BY fetched_at)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY fetched_at) AS version FROM s),
+g AS (SELECT id, version, min(fetched_at) AS valid_from, any_value(name) AS name, any_value(gender) AS gender,
+             any_value(popularity) AS popularity, count(*) AS landings FROM n GROUP BY id, version)
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to, name, gender, popularity, landings
+FROM g
+"""
