@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.operators import quality, tables
+from reelspark.operators.publish import publish_valid
 from reelspark.schema import CATALOG_TABLES, FILMS_SPEC
 from reelspark.session import work_path
 from reelspark.sources.catalog import read_table
@@ -82,6 +83,11 @@ def delete_cascade(spark: SparkSession, root: str, condition: str | Column | Non
     return tables.apply_delete(spark, root, cond, work_path(spark, "delete_cascade"))
 
 
+def publish_valid_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the part of the catalogue that satisfies every constraint; returns the rows set aside."""
+    return publish_valid(spark, root, out or work_path(spark, "publish_valid_catalog")).set_aside
+
+
 CHECK_NOT_NULL_SQL = """
 SELECT 'films' AS table_name, 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS null_rows FROM films
 UNION ALL SELECT 'films', 'title', count(*) FILTER (WHERE title IS NULL) FROM films
@@ -165,6 +171,27 @@ UNION ALL SELECT 'film_genre', 'reference:genre_id', count(*) FROM film_genre
           WHERE genre_id NOT IN (SELECT id FROM genre_names)
 """
 
+PUBLISH_VALID_CATALOG_SQL = f"""
+WITH f AS (SELECT id, CAST(list_concat(CASE WHEN title IS NULL THEN ['title'] ELSE [] END, {_FILM_FAILED}) AS VARCHAR[]) AS failed
+           FROM (SELECT DISTINCT * FROM films)),
+p AS (SELECT id, CAST(list_concat(CASE WHEN name IS NULL THEN ['name'] ELSE [] END, {_PEOPLE_FAILED}) AS VARCHAR[]) AS failed
+      FROM (SELECT DISTINCT * FROM people)),
+g AS (SELECT id, id > min(id) OVER (PARTITION BY name) AS again FROM (SELECT DISTINCT * FROM genre_names)),
+c AS (SELECT movie_id || ',' || actor_id AS row_key, list_concat(
+        CASE WHEN movie_id NOT IN (SELECT id FROM f WHERE len(failed) = 0) THEN ['movie_id'] ELSE [] END,
+        CASE WHEN actor_id NOT IN (SELECT id FROM p WHERE len(failed) = 0) THEN ['actor_id'] ELSE [] END) AS failed
+      FROM (SELECT DISTINCT * FROM film_cast)),
+l AS (SELECT movie_id || ',' || genre_id AS row_key, list_concat(
+        CASE WHEN movie_id NOT IN (SELECT id FROM f WHERE len(failed) = 0) THEN ['movie_id'] ELSE [] END,
+        CASE WHEN genre_id NOT IN (SELECT id FROM g WHERE NOT again) THEN ['genre_id'] ELSE [] END) AS failed
+      FROM (SELECT DISTINCT * FROM film_genre))
+SELECT 'films' AS table_name, CAST(id AS VARCHAR) AS row_key, failed FROM f WHERE len(failed) > 0
+UNION ALL SELECT 'people', CAST(id AS VARCHAR), failed FROM p WHERE len(failed) > 0
+UNION ALL SELECT 'genre_names', CAST(id AS VARCHAR), ['name'] FROM g WHERE again
+UNION ALL SELECT 'film_cast', row_key, failed FROM c WHERE len(failed) > 0
+UNION ALL SELECT 'film_genre', row_key, failed FROM l WHERE len(failed) > 0
+"""
+
 UPDATE_WHERE_SQL = """
 SELECT id, title,
        CAST(CASE WHEN coalesce(runtime = 0, false) THEN popularity * 2 ELSE popularity END AS FLOAT) AS popularity,
