@@ -61,6 +61,17 @@ def with_global_sequence(df: DataFrame, order_cols: list[str], name: str = "seq"
         "_mid", "_part", "_local", "_offset")
 
 
+def in_range_parts(df: DataFrame, order_cols: list[str], name: str = "part") -> DataFrame:
+    """Sort ``df`` into parts that follow each other in the order of ``order_cols``, numbered in ``name``.
+
+    Running values over all rows then need a window within each part, and one small
+    table of what each part hands on to those after it.  The parts are checkpointed,
+    so both come from one evaluation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*order_cols).withColumn(name, F.spark_partition_id()).checkpoint()
+
+
 def top_n(df: DataFrame, order: list[Column], n: int, rank_col: str | None = "rank") -> DataFrame:
     """The first ``n`` rows by ``order`` (a top-k: each task keeps only its best n).
 

@@ -43,6 +43,27 @@ def predict_success(spark: SparkSession, root: str, bundle_path: str | None = No
     return scoring.predict(_films(spark, root), model)
 
 
+class ModelTooWeak(ValueError):
+    """The success model ranks films worse than required."""
+
+
+def validate_success_model(spark: SparkSession, root: str, min_area: float | None = None) -> DataFrame:
+    """Every labelled film scored by a model that was fitted on other films only.
+
+    The area under the ROC curve and the number of films are written as a one-row
+    report beside the scores; an area below ``min_area`` is an error.
+    """
+    out = work_path(spark, "validate_success_model")
+    _films(spark, root).write.parquet(f"{out}/films")
+    scoring.cross_validate(spark.read.parquet(f"{out}/films")).write.parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
+    area = scoring.roc_area(scores)
+    scores.agg(F.count("*").alias("films"), F.lit(area).cast("double").alias("roc_area")).write.parquet(f"{out}/report")
+    if min_area is not None and (area is None or area < min_area):
+        raise ModelTooWeak(f"area under the ROC curve is {area}, below {min_area}")
+    return scores
+
+
 SCALE_FEATURES_SQL = """
 WITH f AS (SELECT DISTINCT id, CAST(popularity AS DOUBLE) AS p, CAST(vote_average AS DOUBLE) AS v,
                   CAST(runtime AS DOUBLE) AS r, CAST(budget AS DOUBLE) AS b FROM films),

@@ -79,3 +79,38 @@ def test_held_out_accuracy(spark):
     scored = scoring.predict(held, model, keep=("id", "success")).select(
         F.col("y_proba")[1].alias("p"), "success")
     assert auc(scored, "p", "success") >= 0.75
+
+
+def test_roc_area_equals_all_pairs(spark):
+    """Scores with many ties, against every pair of a true and a false row."""
+    rows = [((k * 7919 % 101) % 23 / 23, (k * 31 % 7) < 3) for k in range(600)]
+    true, false = [s for s, y in rows if y], [s for s, y in rows if not y]
+    want = sum((a > b) + (a == b) / 2 for a in true for b in false) / (len(true) * len(false))
+    scored = spark.createDataFrame(rows, "p_success double, success boolean")
+    assert scoring.roc_area(scored) == pytest.approx(want, abs=1e-12)
+    assert scoring.roc_area(scored.where("success")) is None
+    assert scoring.roc_area(scored.limit(0)) is None
+
+
+def test_validation_scores(spark):
+    scores = q.validate_success_model(spark, data_dir("sf0.1"), min_area=0.8).toPandas()
+    train = q.fit_success_model(spark, data_dir("sf0.1")).toPandas()
+    assert set(scores.id) == set(train.id) and scores.id.is_unique
+    assert (scores.fold == scores.id % 5).all() and scores.p_success.between(0, 1).all()
+
+
+def test_labels_of_a_fold_do_not_reach_its_scores(spark):
+    rows = [(k, float(k % 13), float(k % 7), float(k % 11), float(k % 5), k % 13 + k % 7 > 9) for k in range(300)]
+    schema = "id bigint, popularity double, vote_average double, runtime double, budget double, success boolean"
+
+    def fold_two(rows):
+        scored = scoring.cross_validate(spark.createDataFrame(rows, schema)).where("fold = 2").collect()
+        return {r.id: r.p_success for r in scored}
+
+    turned = [r[:5] + (not r[5],) if r[0] % 5 == 2 else r for r in rows]
+    assert fold_two(rows) == pytest.approx(fold_two(turned))
+
+
+def test_weak_model_is_refused(spark):
+    with pytest.raises(q.ModelTooWeak):
+        q.validate_success_model(spark, data_dir("sf0.001"), min_area=1.01)
