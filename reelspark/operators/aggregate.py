@@ -5,30 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The aggregate names callers may use, mapped to Spark's functions.
-AGGREGATES = {
-    "count": lambda c: F.count(c),
-    "sum": lambda c: F.sum(c),
-    "mean": lambda c: F.avg(c),
-    "min": lambda c: F.min(c),
-    "max": lambda c: F.max(c),
-}
-
-
-def group_aggregate(df: DataFrame, keys: list[str], aggs: list[tuple[str, str, str]]) -> DataFrame:
-    """Grouped (or, with no keys, global) aggregates.
-
-    ``aggs`` holds (function, column, output name); column ``*`` counts rows.
-    Spark computes partial aggregates before the shuffle, so skewed keys are
-    reduced map-side.
-    """
-    exprs = []
-    for func, col, out in aggs:
-        target = F.lit(1) if col == "*" else F.col(col)
-        exprs.append(AGGREGATES[func](target).alias(out))
-    return df.groupBy(*keys).agg(*exprs) if keys else df.agg(*exprs)
-
-
 def summarize_result(df: DataFrame, metric: str, listable_rows: int = 10) -> DataFrame:
     """One row of summary figures for ``metric``: count, min, max, mean and size flags."""
     value = F.col(metric).cast("double")

@@ -201,17 +201,20 @@ def top_keys(df: DataFrame, col: str, key: str, n: int) -> DataFrame:
     return top_n(counted, [F.col("_k").desc(), F.col(col).asc()], n, rank_col=None).select(col)
 
 
-def compare_categories(df: DataFrame, cat: str, hue: str, key: str, metric: str, n: int = 20,
+def compare_categories(df: DataFrame, cat: str, hue: str | None, key: str, metric: str, n: int = 20,
                        max_hue: int = 6) -> DataFrame:
     """Per category and hue: distinct keys and the metric's mean, for the top categories and hues.
 
+    Without a hue, categories are compared as a whole.
+
     ``df`` holds one row per (key, cat); the hue is a property of the key.
     Only the ``n`` categories and ``max_hue`` hues with the most distinct keys
     are kept; both key sets are at most n rows, so they are broadcast.
     """
-    kept = (df.join(F.broadcast(top_keys(df, cat, key, n)), cat, "left_semi")
-              .join(F.broadcast(top_keys(df, hue, key, max_hue)), hue, "left_semi"))
-    return kept.groupBy(cat, hue).agg(F.count_distinct(key).alias("keys"),
+    kept = df.join(F.broadcast(top_keys(df, cat, key, n)), cat, "left_semi")
+    if hue:
+        kept = kept.join(F.broadcast(top_keys(df, hue, key, max_hue)), hue, "left_semi")
+    return kept.groupBy(cat, *([hue] if hue else [])).agg(F.count_distinct(key).alias("keys"),
                                       F.avg(F.col(metric).cast("double")).alias("mean"))
 
 
@@ -281,8 +284,8 @@ def histogram(df: DataFrame, col: str, bins: int = 20, min_distinct: int = HISTO
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
-def box_stats(df: DataFrame, col: str, by: str, whisker: float = 1.5) -> DataFrame:
-    """Exact quartiles, whiskers and outlier counts of ``col`` per ``by``.
+def box_stats(df: DataFrame, col: str, by: str | None = None, whisker: float = 1.5) -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts of ``col`` per ``by``, or over all rows.
 
     Rows are first counted per (group, value), a partial aggregate whose size is
     bounded by the distinct values, so a group holding a third of all rows
@@ -291,7 +294,7 @@ def box_stats(df: DataFrame, col: str, by: str, whisker: float = 1.5) -> DataFra
     fences and whiskers are then read off the same compact table.
     """
     values = drop_missing(df, [col])
-    counted = values.groupBy(F.col(by).alias("_g"), F.col(col).cast("double").alias("_v")).agg(
+    counted = values.groupBy((F.col(by) if by else F.lit(0)).alias("_g"), F.col(col).cast("double").alias("_v")).agg(
         F.count(F.lit(1)).alias("_c"))
     quart = counted.groupBy("_g").agg(
         F.sum("_c").alias("n"),
@@ -306,7 +309,7 @@ def box_stats(df: DataFrame, col: str, by: str, whisker: float = 1.5) -> DataFra
         F.max(F.when(inside, F.col("_v"))).alias("upper_whisker"),
         F.sum(F.when(~inside, F.col("_c")).otherwise(0)).alias("outliers"))
     return quart.join(whiskers, "_g").select(
-        F.col("_g").alias(by), "n", "q1", "median", "q3", "lower_whisker", "upper_whisker",
+        *([F.col("_g").alias(by)] if by else []), "n", "q1", "median", "q3", "lower_whisker", "upper_whisker",
         F.col("outliers").cast("bigint").alias("outliers"))
 
 
@@ -338,9 +341,11 @@ def composition_shares(df: DataFrame, base: str, part: str, metric: str | None =
 
 
 def contingency_table(df: DataFrame, row: str, col: str, values: list, names: list[str] | None = None,
-                      key: str | None = None) -> DataFrame:
+                      key: str | None = None, metric: str | None = None) -> DataFrame:
     """Two-way table: per ``row`` value, one count column per listed ``col`` value (0 where none).
 
+    With ``metric`` the cells hold its mean instead, null where there is no value.
+
     Written as conditional counts in one grouped aggregate, so the column set
     is fixed up front and no pivot discovery job is needed.  With ``key`` the
     cells count distinct keys.
@@ -350,6 +355,9 @@ def contingency_table(df: DataFrame, row: str, col: str, values: list, names: li
     cells = []
     for v, name in zip(values, names):
         hit = F.col(col) == F.lit(v)
+        if metric:
+            cells.append(F.avg(F.when(hit, F.col(metric).cast("double"))).alias(name))
+            continue
         cells.append((F.count_distinct(F.when(hit, F.col(key))) if key else F.count_if(hit)).alias(name))
     return present.groupBy(row).agg(*cells)
 

@@ -37,14 +37,6 @@ def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
-def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop rows where any key is NULL or empty."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull() & (F.col(k).cast("string") != "")
-    return df.where(cond)
-
-
 def decode_enum(df: DataFrame, col: str, labels: dict[int, str], out: str | None = None) -> DataFrame:
     """Map integer codes to labels; codes without a label give NULL."""
     pairs = []

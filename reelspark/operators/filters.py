@@ -41,21 +41,12 @@ def contains_ci(col: str | Column, text: str) -> Column:
     return F.lower(c).contains(F.lower(F.lit(text)))
 
 
-def filter_contains(df: DataFrame, col: str, text: str) -> DataFrame:
-    return df.where(contains_ci(col, text))
-
-
 def name_tokens_pattern(name: str) -> str:
     """LIKE pattern matching the lower-cased tokens of ``name`` in order, any gaps."""
     tokens = [escape_like(t.lower()) for t in name.split()]
     return "%" + "%".join(tokens) + ("%" if tokens else "")
 
 
-def filter_name_tokens(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Keep rows whose lower-cased ``col`` holds the tokens of ``name`` in order."""
-    return df.where(F.lower(F.col(col)).like(name_tokens_pattern(name)))
-
-
 def filter_last_days(df: DataFrame, col: str, n: int, as_of=None) -> DataFrame:
     """Keep ``col >= as_of - n days``; later dates pass too, NULL fails."""
     start = as_date(as_of) - dt.timedelta(days=n)
@@ -67,12 +58,6 @@ def year_bounds(as_of=None) -> tuple[dt.date, dt.date]:
     return dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
 
 
-def filter_this_year(df: DataFrame, col: str, as_of=None) -> DataFrame:
-    """Keep dates in the calendar year of ``as_of``, as a half-open range."""
-    start, end = year_bounds(as_of)
-    return df.where((F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end)))
-
-
 def resolve_genres(spark: SparkSession, terms: list[str], synonyms: dict[str, list[str]],
                    genres: DataFrame) -> DataFrame:
     """Map user terms to canonical genres.

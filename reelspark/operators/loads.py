@@ -80,9 +80,17 @@ def _checked(staged: DataFrame) -> DataFrame:
     return typed.withColumn("_bad", F.array_compact(F.array(*cells)))
 
 
-def cell_failures(staged: DataFrame) -> DataFrame:
-    """One row per staged cell that cannot be typed or breaks its rule: src_file, line_no, column_name, value."""
-    checked = _checked(staged)
+def check_movie_rows(rows: DataFrame) -> DataFrame:
+    """Incoming movie lines cleaned, typed and checked, the input of the functions below.
+
+    Store the result when more than one of them reads it, so that lines are parsed once.
+    """
+    return _checked(_staged_all(rows))
+
+
+def checked_failures(checked: DataFrame) -> DataFrame:
+    """The failing cells of :func:`check_movie_rows`; lines without id are left out, since no load reads them."""
+    checked = checked.where(F.col("id").isNotNull())
     return checked.where(F.size("_bad") > 0).select(*LINE, F.inline("_bad"))
 
 
@@ -90,19 +98,14 @@ def _typed_columns() -> list[Column]:
     return [(F.col(f"_t_{c}") if c in CHECKED else F.col(c)).cast(FILM_TYPES[c]).alias(c) for c in VALUE_COLUMNS]
 
 
-def typed_movie_rows(staged: DataFrame) -> DataFrame:
-    """Staged text typed to the films column types (call on checked rows)."""
-    return _checked(staged).select(*LINE, *_typed_columns())
-
-
 def _staged_all(rows: DataFrame) -> DataFrame:
     """Staged values for every line, no-id lines included (for per-file line counts)."""
     return fill_defaults(empty_to_null(clean_movie_rows(rows), NULLABLE_TEXT), {"success": "false"})
 
 
-def movie_file_status(rows: DataFrame) -> DataFrame:
-    """Per source file: ok (no failing cell) and rows_in_csv (every line, no-id and repeats included)."""
-    return _file_status(_checked(_staged_all(rows)))
+def checked_file_status(checked: DataFrame) -> DataFrame:
+    """Per source file of :func:`check_movie_rows`: ok and rows_in_csv."""
+    return _file_status(checked)
 
 
 def _file_status(checked: DataFrame) -> DataFrame:
@@ -138,7 +141,11 @@ def plan_movie_load(rows: DataFrame, existing_ids: DataFrame) -> LoadPlan:
     inserts unless films has the id.  ``report`` gives per file: ok,
     rows_in_csv and inserted.
     """
-    checked = _checked(_staged_all(rows))
+    return plan_checked_load(check_movie_rows(rows), existing_ids)
+
+
+def plan_checked_load(checked: DataFrame, existing_ids: DataFrame) -> LoadPlan:
+    """As :func:`plan_movie_load`, from lines that :func:`check_movie_rows` has checked."""
     status = _file_status(checked)
     typed = _accepted(checked, status)
     firsts = first_by_key(typed, ["id"], LINE, keep=VALUE_COLUMNS + LINE)
@@ -170,12 +177,24 @@ def plan_link_load(link_rows: DataFrame, target: str, second_name: str, existing
     new pair inserts it.  ``existing_pairs`` has (movie_id, second_name);
     ``film_ids`` and ``second_ids`` have ``id``.
     """
-    lines = link_rows.where(F.col("target") == target).select(
-        "src_file", "line_no", F.col("first_id").alias("a_raw"), F.col("second_id").alias("b_raw"))
-    present = lines.where(F.col("a_raw").isNotNull() & (F.col("a_raw") != "")
-                          & F.col("b_raw").isNotNull() & (F.col("b_raw") != ""))
-    parsed = present.select("src_file", _link_id(F.col("a_raw")).alias("movie_id"),
-                            _link_id(F.col("b_raw")).alias(second_name))
+    lines = parse_link_rows(link_rows, target, second_name)
+    return plan_parsed_links(lines, second_name, existing_pairs, film_ids, second_ids)
+
+
+def parse_link_rows(link_rows: DataFrame, target: str, second_name: str) -> DataFrame:
+    """Lines of ``target`` with both ids as integers, null where they aren't; ``present`` is false for empty ones.
+
+    Store the result before a load, so that lines are parsed once.
+    """
+    present = F.coalesce((F.col("first_id") != "") & (F.col("second_id") != ""), F.lit(False))
+    return link_rows.where(F.col("target") == target).select(
+        "src_file", present.alias("present"), _link_id(F.col("first_id")).alias("movie_id"), _link_id(F.col("second_id")).alias(second_name))
+
+
+def plan_parsed_links(lines: DataFrame, second_name: str, existing_pairs: DataFrame, film_ids: DataFrame,
+                      second_ids: DataFrame) -> LoadPlan:
+    """As :func:`plan_link_load`, from lines that :func:`parse_link_rows` has parsed."""
+    parsed = lines.where("present").drop("present")
     parse_bad = (parsed.where(F.col("movie_id").isNull() | F.col(second_name).isNull())
                  .select("src_file").distinct())
     pairs = parsed.where(F.col("movie_id").isNotNull() & F.col(second_name).isNotNull()).distinct()

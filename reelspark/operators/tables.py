@@ -70,15 +70,6 @@ def describe_tables(spark: SparkSession, root: str, specs: list[TableSpec] | Non
 
 # --- insert -----------------------------------------------------------------
 
-def insert_if_absent(target: DataFrame, incoming: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
-    """Incoming rows whose key the target lacks, the first per key by ``order_cols``.
-
-    Existing rows win and, within the batch, the first row wins; running it
-    again after the append returns nothing.
-    """
-    firsts = first_by_key(incoming, keys, order_cols)
-    return firsts.join(target.select(*keys).distinct(), keys, "left_anti")
-
 
 @dataclass
 class LoadResult:
@@ -87,6 +78,11 @@ class LoadResult:
     report: DataFrame
 
 
+def parsed_once(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Store parsed input lines, which a load reads for its checks, its rows and its report."""
+    return _materialise(spark, lines)
+
+
 def append_load(spark: SparkSession, plan: LoadPlan, target_path: str) -> LoadResult:
     """Apply a load plan: append its inserted rows to the table at ``target_path``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelspark.operators import charts, joins
 from reelspark.operators.filters import as_date
+from reelspark.operators.joins import cast_links, existing_cast
 from reelspark.schema import FILM_COLUMNS
 from reelspark.sources import catalog
 from reelspark.sources.catalog import read_table
@@ -328,3 +329,52 @@ SELECT metric, value FROM (SELECT 'popularity' AS metric, a AS value FROM m
                            UNION ALL SELECT 'runtime', c FROM m)
 ORDER BY value DESC NULLS LAST, metric
 """
+
+
+def film_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """All figures of a dashboard: mean votes by genre and decade, the busiest people, and a box plot of runtimes."""
+    votes = _genre_rows(spark, root, "release_date", "vote_average",
+                        where=F.col("release_date").isNotNull() & F.col("vote_average").isNotNull())
+    votes = votes.select("genre_name", _decade("release_date").alias("decade"), "vote_average")
+    decades = sorted(r.decade for r in votes.select("decade").distinct().collect())
+    names = [str(d) for d in decades]
+    heat = (charts.contingency_table(votes, "genre_name", "decade", decades, names, metric="vote_average")
+            .unpivot("genre_name", names, "series", "value") if names else
+            votes.select("genre_name", F.lit("").alias("series"), F.lit(0.0).alias("value")).limit(0))
+
+    films = catalog.films(spark, root, "revenue", where=F.col("revenue").isNotNull())
+    credits = cast_links(films, existing_cast(catalog.read_table(spark, root, "film_cast"), catalog.people(spark, root, "id")), ("revenue",))
+    people = charts.compare_categories(credits, "actor_id", None, "movie_id", "revenue")
+
+    box = charts.box_stats(catalog.films(spark, root, "runtime"), "runtime")
+    measures = charts.row_to_bars(box, box.columns)
+
+    def rows(chart: str, df: DataFrame, category, series, measure) -> DataFrame:
+        return df.select(F.lit(chart).alias("chart"), category.alias("category"), series.alias("series"),
+                         measure.alias("measure"), "value").where("value is not null")
+
+    whole, mean = F.lit("all"), F.lit("mean")
+    return (rows("genre_votes", heat, F.col("genre_name"), F.col("series"), mean)
+            .unionByName(rows("people_revenue", people.withColumnRenamed("mean", "value"), F.col("actor_id").cast("string"), whole, mean))
+            .unionByName(rows("runtime", measures, whole, whole, F.col("metric"))))
+
+
+FILM_DASHBOARD_SQL = """
+WITH f AS (SELECT DISTINCT * FROM films), fg AS (SELECT DISTINCT movie_id, genre_id FROM film_genre),
+fc AS (SELECT DISTINCT movie_id, actor_id FROM film_cast WHERE actor_id IN (SELECT id FROM people)),
+c AS (SELECT fc.actor_id, count(*) AS n, avg(CAST(f.revenue AS DOUBLE)) AS value FROM fc JOIN f ON f.id = fc.movie_id
+      WHERE f.revenue IS NOT NULL GROUP BY 1 ORDER BY n DESC, 1 LIMIT 20),
+v AS (SELECT CAST(runtime AS DOUBLE) AS v FROM f WHERE runtime IS NOT NULL),
+q AS (SELECT count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 FROM v),
+e AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q),
+b AS (SELECT CAST(any_value(n) AS DOUBLE) AS n, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
+             min(v) FILTER (WHERE v >= lo AND v <= hi) AS lower_whisker, max(v) FILTER (WHERE v >= lo AND v <= hi) AS upper_whisker,
+             CAST(count(*) FILTER (WHERE v < lo OR v > hi) AS DOUBLE) AS outliers FROM v, e)
+SELECT 'genre_votes' AS chart, g.name AS category, CAST(year(f.release_date) // 10 * 10 AS VARCHAR) AS series, 'mean' AS measure,
+       avg(CAST(f.vote_average AS DOUBLE)) AS value
+FROM fg JOIN f ON f.id = fg.movie_id JOIN genre_names g ON g.id = fg.genre_id
+WHERE f.release_date IS NOT NULL AND f.vote_average IS NOT NULL GROUP BY 2, 3
+UNION ALL SELECT 'people_revenue', CAST(actor_id AS VARCHAR), 'all', 'mean', value FROM c
+UNION ALL SELECT 'runtime', 'all', 'all', measure, value FROM (UNPIVOT b ON n, q1, median, q3, lower_whisker, upper_whisker, outliers
+                                                              INTO NAME measure VALUE value)
+"""

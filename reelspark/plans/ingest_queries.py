@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from reelspark.operators import loads
 from reelspark.operators.loads import VALUE_COLUMNS
-from reelspark.operators.tables import LoadResult, append_load
+from reelspark.operators.enrich import merge_people
+from reelspark.operators.keyed_table import read_keyed, upsert
+from reelspark.operators.tables import LoadResult, append_load, parsed_once
 from reelspark.session import work_path
-from reelspark.sources.catalog import read_table
+from reelspark.sources.catalog import read_table, table_path
 from reelspark.operators.clean import align_columns
 from reelspark.sources.csv_files import read_text_csv, scan_csv, write_csv_by_file
 
@@ -34,13 +36,14 @@ def stage_movie_rows(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_movie_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every staged cell that cannot be typed or breaks its column rule, written to a quarantine table.
 
-    A file with any row here is rejected by the load.  The table is written
-    under the shared work folder and read back.
+    A file with any row here is rejected by the load.  The cells are written under
+    the shared work folder, beside a table of all files that marks the rejected ones.
     """
-    bad = loads.cell_failures(loads.stage_movie_rows(read_table(spark, root, "movie_csv")))
+    checked = parsed_once(spark, loads.check_movie_rows(read_table(spark, root, "movie_csv")))
     out = work_path(spark, "quarantine_bad_movie_rows")
-    bad.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    loads.checked_failures(checked).write.parquet(f"{out}/cells")
+    loads.checked_file_status(checked).write.parquet(f"{out}/files")
+    return spark.read.parquet(f"{out}/cells")
 
 
 def cast_movie_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -87,9 +90,10 @@ def load_movie_files(spark: SparkSession, rows: DataFrame, films_path: str,
     appended to ``quarantine_path`` when given, unless they are there already.  Returns the inserted rows and
     the per-file report; running it again inserts nothing.
     """
-    plan = loads.plan_movie_load(rows, spark.read.parquet(films_path).select("id"))
+    checked = parsed_once(spark, loads.check_movie_rows(rows))
+    plan = loads.plan_checked_load(checked, spark.read.parquet(films_path).select("id"))
     if quarantine_path:
-        failures = loads.cell_failures(loads.stage_movie_rows(rows))
+        failures = loads.checked_failures(checked)
         try:
             failures = failures.subtract(spark.read.parquet(quarantine_path))
         except AnalysisException as error:
@@ -99,6 +103,19 @@ def load_movie_files(spark: SparkSession, rows: DataFrame, films_path: str,
     return append_load(spark, plan, films_path)
 
 
+def load_movie_folder(spark: SparkSession, path: str, films_path: str, quarantine_path: str | None = None) -> LoadResult:
+    """Load a folder of movie CSV files as :func:`load_movie_files` does, each file by its own header.
+
+    The report also gives ``csv_cols``: the films columns that each file has.
+    """
+    raw = parsed_once(spark, scan_csv(spark, path, required=("id",), header_col="csv_header"))
+    rows = align_columns(raw, VALUE_COLUMNS, required=("id",), keep=("src_file", "line_no"))
+    result = load_movie_files(spark, rows, films_path, quarantine_path)
+    used = F.array_intersect(F.array(*[F.lit(c) for c in VALUE_COLUMNS]), F.first("csv_header"))
+    headers = raw.groupBy("src_file").agg(used.alias("csv_cols"))
+    return LoadResult(result.inserted, result.report.join(headers, "src_file"))
+
+
 def _link_plan(spark: SparkSession, root: str, target: str, second: str, table: str, parent: str) -> loads.LoadPlan:
     return loads.plan_link_load(read_table(spark, root, "link_rows"), target, second,
                                 read_table(spark, root, table), read_table(spark, root, "films").select("id"),
@@ -134,11 +151,49 @@ def load_link_files(spark: SparkSession, link_rows: DataFrame, target: str, tabl
     Returns the inserted pairs and the per-file report; running it again
     inserts nothing.
     """
+    return _load_links(spark, link_rows, target, table_path, spark.read.parquet(films_path), spark.read.parquet(parent_path))
+
+
+def _load_links(spark: SparkSession, link_rows: DataFrame, target: str, links_path: str, films: DataFrame,
+                parents: DataFrame) -> LoadResult:
     second = "actor_id" if target == "movie_actors" else "genre_id"
-    plan = loads.plan_link_load(link_rows, target, second, spark.read.parquet(table_path),
-                                spark.read.parquet(films_path).select("id"),
-                                spark.read.parquet(parent_path).select("id"))
-    return append_load(spark, plan, table_path)
+    lines = parsed_once(spark, loads.parse_link_rows(link_rows, target, second))
+    plan = loads.plan_parsed_links(lines, second, spark.read.parquet(links_path), films.select("id"), parents.select("id"))
+    return append_load(spark, plan, links_path)
+
+
+def refresh_catalog(spark: SparkSession, movie_rows: DataFrame, landed: DataFrame, link_rows: DataFrame, catalog: str) -> DataFrame:
+    """Bring a whole catalogue up to date: films, then people, then the links between them.
+
+    ``catalog`` holds the tables films, genre_names, film_cast and film_genre, and
+    people as a table that takes updates (``people``, see
+    :mod:`reelspark.operators.keyed_table`).  Links may refer to films and people
+    that the same run added.  A rejected file changes nothing and doesn't stop the
+    run; the cells at fault go to ``quarantine``.  Returns one row per table:
+    distinct rows before and after, rows inserted and updated, and files rejected.
+    A second run changes nothing.
+    """
+    def size(df: DataFrame) -> int:
+        return df.distinct().count()
+
+    report = []
+
+    def load(name: str, run) -> None:
+        before = size(read_table(spark, catalog, name))
+        done: LoadResult = run(table_path(catalog, name))
+        inserted, rejected = done.inserted.count(), done.report.where("not ok").count()
+        report.append((name, before, inserted, 0, rejected, size(read_table(spark, catalog, name))))
+
+    load("films", lambda path: load_movie_files(spark, movie_rows, path, f"{catalog}/quarantine"))
+    people = f"{catalog}/people"
+    before = size(read_keyed(spark, people))
+    change = upsert(merge_people(landed, read_keyed(spark, people)).select("id", "name", "gender", "popularity"), people)
+    report.append(("people", before, change.inserted, change.updated, 0, size(read_keyed(spark, people))))
+    films = read_table(spark, catalog, "films")
+    load("film_cast", lambda path: _load_links(spark, link_rows, "movie_actors", path, films, read_keyed(spark, people)))
+    load("film_genre", lambda path: _load_links(spark, link_rows, "movie_genres", path, films, read_table(spark, catalog, "genre_names")))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, inserted bigint, updated bigint, "
+                                         "rejected_files bigint, rows_after bigint")
 
 
 def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -231,7 +286,8 @@ MOVIE_LOAD_REPORT_SQL = (
 _ASCII_TRIM = "regexp_replace({v}, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')"
 
 
-def _link_sql(target: str, second: str, table: str, parent: str, report: bool = False) -> str:
+def link_load_sql(target: str, second: str, table: str, parent: str, report: bool = False) -> str:
+    """The pairs that the link files of ``target`` insert, or the report per file."""
     a = _ASCII_TRIM.format(v="first_id")
     b = _ASCII_TRIM.format(v="second_id")
     return f"""
@@ -261,7 +317,7 @@ SELECT l.src_file, l.src_file NOT IN (SELECT src_file FROM rejected) AS ok, coun
        coalesce(max(i.n), 0) AS inserted
 FROM l LEFT JOIN (SELECT src_file, count(*) AS n FROM ins GROUP BY 1) i ON i.src_file = l.src_file
 GROUP BY l.src_file"""
-LOAD_CAST_LINKS_SQL = _link_sql("movie_actors", "actor_id", "film_cast", "people")
-LOAD_GENRE_LINKS_SQL = _link_sql("movie_genres", "genre_id", "film_genre", "genre_names")
-CAST_LINK_LOAD_REPORT_SQL = _link_sql("movie_actors", "actor_id", "film_cast", "people", report=True)
-GENRE_LINK_LOAD_REPORT_SQL = _link_sql("movie_genres", "genre_id", "film_genre", "genre_names", report=True)
+LOAD_CAST_LINKS_SQL = link_load_sql("movie_actors", "actor_id", "film_cast", "people")
+LOAD_GENRE_LINKS_SQL = link_load_sql("movie_genres", "genre_id", "film_genre", "genre_names")
+CAST_LINK_LOAD_REPORT_SQL = link_load_sql("movie_actors", "actor_id", "film_cast", "people", report=True)
+GENRE_LINK_LOAD_REPORT_SQL = link_load_sql("movie_genres", "genre_id", "film_genre", "genre_names", report=True)

@@ -62,13 +62,16 @@ def update_where(spark: SparkSession, root: str, condition: str | Column = DEFAU
     """Films with an update applied, written to a new table and read back.
 
     Every right-hand side sees the old row.  The written table carries
-    ``updated``; the job refuses an update that would break a table rule.
+    ``updated``; the job refuses an update that would break a table rule.  The
+    number of updated rows is written as a one-row report beside the table.
     """
     films = read_table(spark, root, "films")
     cond = F.expr(condition) if isinstance(condition, str) else condition
     exprs = {c: F.expr(v) if isinstance(v, str) else v
              for c, v in (DEFAULT_ASSIGNMENTS if assignments is None else assignments).items()}
-    written, _ = tables.apply_update(spark, films, cond, exprs, FILMS_SPEC, work_path(spark, "update_where"))
+    out = work_path(spark, "update_where")
+    written, updated = tables.apply_update(spark, films, cond, exprs, FILMS_SPEC, f"{out}/films")
+    spark.range(1).select(F.lit(updated).cast("bigint").alias("updated_rows")).write.parquet(f"{out}/report")
     return written
 
 

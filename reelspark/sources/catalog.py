@@ -60,12 +60,6 @@ def genre_names(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "genre_names").select("id", "name")
 
 
-def link_pairs(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A link table as distinct pairs."""
-    df = read_table(spark, root, name)
-    return df.select(*df.columns[:2]).distinct()
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
 

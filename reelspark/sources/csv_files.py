@@ -23,7 +23,7 @@ WRITE_OPTIONS = {"header": "true", "quoteAll": "true", "escape": '"', "quote": '
 MAX_COLUMNS = 200
 
 
-def scan_csv(spark: SparkSession, path: str | list[str], required: tuple[str, ...] = ()) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str | list[str], required: tuple[str, ...] = (), header_col: str | None = None) -> DataFrame:
     """Read CSV files (plain or .gz) as all-text columns, each file by its own trimmed header.
 
     The result has every column that some file has; a file without a column has
@@ -32,6 +32,7 @@ def scan_csv(spark: SparkSession, path: str | list[str], required: tuple[str, ..
     ``required`` column, is an error.  Each row carries ``src_file`` (its file) and
     ``line_no``: the header is line 1 and data lines count from 2 within each file
     (a value spanning several physical lines counts once; blank lines are skipped).
+    ``header_col`` adds the file's column names as an array.
     """
     schema = ", ".join(f"c{k} string" for k in range(MAX_COLUMNS))
     read = spark.read.options(**{**READ_OPTIONS, "header": "false"}).schema(schema).csv(path)
@@ -50,7 +51,8 @@ def scan_csv(spark: SparkSession, path: str | list[str], required: tuple[str, ..
             raise ValueError(f"{path}: a header lacks {sorted(missing)}" if missing else f"{path}: more than {MAX_COLUMNS - 1} columns")
     names = dict.fromkeys(name for h in sorted(headers, key=lambda h: str(h.header)) for name in h.header if name)
     columns = [F.get("cells", F.array_position("header", F.lit(name)).cast("int") - 1).alias(name) for name in names]
-    return lines.where("line_no > 1").select(*columns, "src_file", "line_no")
+    header = [F.array_compact("header").alias(header_col)] if header_col else []
+    return lines.where("line_no > 1").select(*columns, "src_file", "line_no", *header)
 
 
 def write_csv_by_file(df: DataFrame, path: str, file_col: str, columns: list[str]) -> None:

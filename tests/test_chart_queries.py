@@ -26,6 +26,7 @@ CASES = [
     (q.regression_line, q.REGRESSION_LINE_SQL),
     (q.histogram_runtime, q.HISTOGRAM_RUNTIME_SQL),
     (q.row_to_bars, q.ROW_TO_BARS_SQL),
+    (q.film_dashboard, q.FILM_DASHBOARD_SQL),
 ]
 
 
@@ -111,3 +112,14 @@ def test_histogram_value_on_an_edge_starts_the_next_bin(spark):
     df = spark.createDataFrame([(float(x),) for x in [0, 132, *range(1, 15), 176]], "x double")
     bins = {r.bin: r.rows for r in charts.histogram(df, "x").collect()}
     assert bins[15] == 0 and bins[16] == 1  # bins are 8.8 wide; 132 is the lower edge of the 16th
+
+
+def test_charts_without_second_category_and_means(spark):
+    df = spark.createDataFrame([("a", 1, "x", 2.0), ("a", 2, "y", 4.0), ("b", 3, "x", None), ("b", 4, "x", 9.0)],
+                               "c string, k int, h string, v double")
+    assert {tuple(r) for r in charts.compare_categories(df, "c", None, "k", "v").collect()} == {("a", 2, 3.0), ("b", 2, 9.0)}
+    assert {tuple(r) for r in charts.contingency_table(df, "c", "h", ["x", "y"], metric="v").collect()} == {
+        ("a", 2.0, 4.0), ("b", 9.0, None)}
+    (box,) = charts.box_stats(df, "v").collect()
+    assert tuple(box) == (3, 3.0, 4.0, 6.5, 2.0, 9.0, 0)
+    assert charts.box_stats(df.limit(0), "v").collect() == []

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.text import clean_text
 from reelspark.operators import loads
+from reelspark.operators.keyed_table import create_keyed
 from reelspark.operators.tables import create_tables
 from reelspark.plans import ingest_queries as q
 from reelspark.sources.catalog import table_path
@@ -176,3 +177,32 @@ def test_loads_accept_stored_ids_above_32_bits(spark):
         f"{c} string" for c in loads.VALUE_COLUMNS))
     plan = loads.plan_movie_load(rows, spark.createDataFrame([(3_000_000_000,)], "id long"))
     assert [r.id for r in plan.inserted.collect()] == [5]
+
+
+def test_folder_load_reports_the_columns_of_each_file(spark, scratch):
+    incoming, root = os.path.join(scratch, "incoming"), os.path.join(scratch, "catalog")
+    os.makedirs(incoming)
+    for name, text in (("a.csv", " title,remark,id\nOne,x,1\nTwo,,2,surplus\n"), ("b.csv", "id,runtime\n3,-1\n4\n"), ("c.csv", "id,title\n2,Late\n")):
+        with open(os.path.join(incoming, name), "w") as fh:
+            fh.write(text)
+    create_tables(spark, root)
+    done = q.load_movie_folder(spark, incoming, table_path(root, "films"), os.path.join(scratch, "quarantine"))
+    report = {r.src_file[-5:]: (r.ok, r.rows_in_csv, r.inserted, r.csv_cols) for r in done.report.collect()}
+    assert report == {"a.csv": (True, 2, 2, ["id", "title"]), "b.csv": (False, 2, 0, ["id", "runtime"]), "c.csv": (True, 1, 0, ["id", "title"])}
+    assert {(r.id, r.title) for r in spark.read.parquet(table_path(root, "films")).collect()} == {(1, "One"), (2, "Two")}
+
+
+def test_refresh_loads_parents_before_links(spark, scratch):
+    """New links refer to a film and a person that the same run adds; made-up rows."""
+    create_tables(spark, scratch)
+    people = "id bigint, name string, age smallint, gender string, popularity float"
+    create_keyed(spark.createDataFrame([(1, "Old", 9, "Male", 1.0)], people), f"{scratch}/people")
+    films = spark.createDataFrame([("f.csv", 2, "5", "Five")], "src_file string, line_no long, id string, title string").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in loads.VALUE_COLUMNS if c not in ("id", "title")])
+    landed = spark.createDataFrame([(k, "ok", f'{{"name": "P{k}"}}', "p") for k in (1, 2)], "id bigint, status string, payload string, part_file string")
+    landed = landed.withColumns({c: F.lit("2026-01-01").cast("timestamp") for c in ("fetched_at", "written_at")})
+    links = spark.createDataFrame([("l.csv", 2, "movie_actors", "5", "2"), ("m.csv", 2, "movie_actors", "5", "77")],
+                                  "src_file string, line_no long, target string, first_id string, second_id string")
+    runs = [{r.table_name: tuple(r)[1:] for r in q.refresh_catalog(spark, films, landed, links, scratch).collect()} for _ in range(2)]
+    assert runs[0] == {"films": (0, 1, 0, 0, 1), "people": (1, 1, 1, 0, 2), "film_cast": (0, 1, 0, 1, 1), "film_genre": (0, 0, 0, 0, 0)}
+    assert runs[1] == {"films": (1, 0, 0, 0, 1), "people": (2, 0, 0, 0, 2), "film_cast": (1, 0, 0, 1, 1), "film_genre": (0, 0, 0, 0, 0)}
