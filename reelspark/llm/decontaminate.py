@@ -18,6 +18,10 @@ from reelspark.sources.catalog import bounded_broadcast
 WINDOW_WORDS = 10
 #: Terms and look-ups are sent to every task only up to this many rows.
 BROADCAST_ROWS = 200_000
+#: Ids of candidate documents are sent to every task up to this many, at most 32 MB.
+BROADCAST_IDS = 2_000_000
+#: Term of the posting that closes every document; its position is the number of words.
+_END = ""
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -33,10 +37,15 @@ def words(text: Column) -> Column:
 
 def positional_index(docs: DataFrame, terms: DataFrame | None = None, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """Stored postings ``(id, pos, term)``; with ``terms``, only those of its ``term`` column."""
-    postings = docs.select(F.col(id_col).alias("id"), F.posexplode(words(F.col(text_col))).alias("pos", "term"))
+    """Stored postings ``(id, pos, term)``; with ``terms``, only those of its ``term`` column.
+
+    One more posting per document, of the empty term, gives its number of words.
+    """
+    closed = F.concat(words(F.col(text_col)), F.array(F.lit(_END)))
+    postings = docs.select(F.col(id_col).alias("id"), F.posexplode(closed).alias("pos", "term"))
     if terms is not None:
-        postings = postings.join(bounded_broadcast(terms.select("term").distinct(), BROADCAST_ROWS), "term", "left_semi")
+        wanted = terms.select("term").union(docs.sparkSession.createDataFrame([(_END,)], "term string")).distinct()
+        postings = postings.join(bounded_broadcast(wanted, BROADCAST_ROWS), "term", "left_semi")
     return stored(postings.select("id", "pos", "term"), "decontaminate/index")
 
 
@@ -85,12 +94,15 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, index: DataFrame, id_col
                    text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """Word counts ``(id, n_words)`` of all documents, and exact matches ``(id, phrase, start, w)``.
 
-    A match is one window of ``w`` words whose first word lies at ``start``.
+    A match is one window of ``w`` words whose first word lies at ``start``.  Only
+    texts with a place to compare are read again.
     """
     places = (alignments(phrases, index).join(bounded_broadcast(phrases, BROADCAST_ROWS), "phrase")
               .groupBy("id").agg(F.collect_list(F.struct("phrase", "at", "want", "n", "w")).alias("places")))
-    read = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(places, "id", "left")
-            .select("id", "places", words(F.col("text")).alias("have")))
+    places = stored(places, "decontaminate/places")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
+        bounded_broadcast(places.select("id"), BROADCAST_IDS), "id", "left_semi")
+    read = texts.join(places, "id").select("id", "places", words(F.col("text")).alias("have"))
 
     def at_place(p: Column) -> Column:
         first = F.greatest(F.lit(0), -p.at)
@@ -99,11 +111,10 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, index: DataFrame, id_col
         same = F.filter(starts, lambda s: F.slice("have", p.at + s + 1, p.w) == F.slice(p.want, s + 1, p.w))
         return F.struct(p.phrase.alias("phrase"), p.w.alias("w"), F.transform(same, lambda s: s + p.at).alias("starts"))
 
-    read = stored(read.select("id", F.size("have").cast("long").alias("n_words"),
-                              F.transform("places", at_place).alias("found")), "decontaminate/matches")
+    read = stored(read.select("id", F.transform("places", at_place).alias("found")), "decontaminate/matches")
     matches = (read.select("id", F.explode("found").alias("f"))
                .select("id", "f.phrase", "f.w", F.explode("f.starts").alias("start")).distinct())
-    return read.select("id", "n_words"), matches
+    return index.where(F.col("term") == _END).select("id", F.col("pos").cast("long").alias("n_words")), matches
 
 
 def proximity_matches(phrases: DataFrame, index: DataFrame, terms: int = 4, span: int = 30) -> DataFrame:
@@ -126,9 +137,13 @@ def proximity_matches(phrases: DataFrame, index: DataFrame, terms: int = 4, span
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+                  item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS,
+                  proximity: bool = False) -> DataFrame:
     """Per document: words, words inside an item's window, and the items found.
 
+    With ``proximity``, ``items_nearby`` also lists the items whose rarest words a
+    document holds close together, in any order.
+
     Null and empty texts have no words and are clean, as are all documents when
     there are no items.  Null document ids are kept and never matched; repeated
     rows of a document get one result each.  Items with a null id mark words, but
@@ -146,15 +161,21 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
                .groupBy("id").agg(F.sum(F.greatest(F.lit(0), end - F.greatest("start", "reached"))).alias("n_hit")))
     found = (matches.select("id", "phrase").distinct().join(bounded_broadcast(owners, BROADCAST_ROWS), "phrase")
              .groupBy("id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    items_of = F.coalesce("items", F.array().cast("array<string>"))
+    none = F.array().cast("array<string>")
+    nearby = []
+    if proximity:
+        close = (proximity_matches(phrases, index).join(bounded_broadcast(owners, BROADCAST_ROWS), "phrase")
+                 .groupBy("id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("close")))
+        counted, nearby = counted.join(close, "id", "left"), [F.coalesce("close", none).alias("items_nearby")]
+    items_of = F.coalesce("items", none)
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return (counted.join(covered, "id", "left").join(found, "id", "left")
             .select(F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"),
                     F.size(items_of).cast("long").alias("n_items"),
                     F.sha2(F.array_join(items_of, ",").cast("binary"), 256).alias("items_sha256"),
-                    (n_hit > 0).alias("contaminated"), items_of.alias("items")))
+                    (n_hit > 0).alias("contaminated"), items_of.alias("items"), *nearby))
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold ten consecutive words of an evaluation item, and how many of their words."""
-    return contamination(documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet"))
+    return contamination(documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet"), proximity=True)
