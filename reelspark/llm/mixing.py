@@ -182,9 +182,10 @@ def apply_mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     taken = balanced_mix(docs, id_col, **options).where(F.col(id_col).isNotNull())
     taken = stored(taken.groupBy(id_col).agg(F.max("copies").cast("int").alias("copies_taken")), "mixing/copies")
     times = F.coalesce(taken["copies_taken"], F.lit(1))
+    # The row travels in one column, so its names can't clash with the copy's number.
     return (docs.join(taken, id_col, "left").where(times > 0)
-            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), times)).alias("copy_number"))
-            .select(*[F.col(c) for c in docs.columns]))
+            .select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.explode(F.sequence(F.lit(1), times)))
+            .select("row.*"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
