@@ -15,11 +15,11 @@ TURN_START, TURN_END = "<|{role}|>\n", "<|end|>\n"
 LEARNT_ROLE = "assistant"
 
 
-def rows_of_turns(turns: DataFrame, id_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
-    """``(pair, turn, said)`` with one row per turn number; ``said`` lists its different rows by role and text."""
+def _turns(rows: DataFrame, side: int, id_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
+    """``(pair, side, turn)`` with one row per turn; rows without id or turn number are left out."""
     said = F.struct(F.coalesce(role_col, F.lit("user")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return (turns.where(F.col(turn_col).isNotNull() & F.col(id_col).isNotNull())
-            .groupBy(F.col(id_col).alias("pair"), F.col(turn_col).alias("turn")).agg(F.array_sort(F.collect_set(said)).alias("said")))
+    return rows.where(F.col(turn_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("pair"), F.lit(side).alias("side"), F.struct(F.col(turn_col).alias("at"), said.alias("said")).alias("turn"))
 
 
 def _header(role: Column) -> Column:
@@ -49,33 +49,27 @@ def preference_pairs(chosen: DataFrame, rejected: DataFrame, id_col: str = "conv
     """One row per pair: ``prompt``, both completions and their masks.
 
     ``chosen`` and ``rejected`` hold one row per turn; conversations with the same
-    id form a pair.  The prompt is the longest common beginning, equal in turn
-    numbers, roles and texts.  A side that has no more turns gets an empty
-    completion; so does a missing conversation, whose pair then has no prompt.
-    Null roles count as ``user`` and null texts as empty; rows without id or turn
-    number belong to no conversation.  Repeated rows count once; different rows
-    with the same turn number are successive turns, ordered by role and text.
-
-    Turns are compared row by row, so only rendering brings the turns of one pair
-    together, as one training example has to be.
+    id form a pair.  The prompt is the longest common beginning: turns at the same
+    place with equal roles and texts, whatever their numbers.  A side that has no
+    more turns gets an empty completion; so does a missing conversation, whose pair
+    then has no prompt.  Null roles count as ``user`` and null texts as empty; rows
+    without id or turn number belong to no conversation.  Repeated rows count once;
+    different rows with the same turn number are successive turns, ordered by role
+    and text.  Empty tables give an empty result.
+
+    Repeated rows are combined before the shuffle.  The turns of one pair then meet
+    in one row, as one training example has to.
     """
     names = (id_col, turn_col, role_col, text_col)
-    both = rows_of_turns(chosen, *names).select("pair", "turn", F.col("said").alias("a")).join(
-        rows_of_turns(rejected, *names).select("pair", "turn", F.col("said").alias("b")), ["pair", "turn"], "full")
-    rows = F.arrays_zip(*[F.coalesce(s, F.array().cast("array<struct<role:string,text:string>>")).alias(s) for s in ("a", "b")])
-    both = both.select("pair", "turn", F.posexplode(rows).alias("place", "row")).select(
-        "pair", F.struct("turn", "place").alias("at"), F.col("row")["a"].alias("a"), F.col("row")["b"].alias("b"))
-    parted = F.min(F.when(~F.col("a").eqNullSafe(F.col("b")), F.col("at"))).alias("parted")
-
-    def side(name: str) -> Column:
-        turn = F.when(F.col(name).isNotNull(), F.struct("at", F.col(name).alias("said")))
-        return F.array_sort(F.collect_list(turn)).alias(name)
-
-    pairs = both.groupBy("pair").agg(parted, side("a"), side("b"))
-    common = F.filter("a", lambda t: F.col("parted").isNull() | (t["at"] < F.col("parted")))
-    rest = {s: F.filter(s, lambda t: t["at"] >= F.col("parted")) for s in ("a", "b")}
-    rest = {s: F.when(F.col("parted").isNull(), F.slice(s, 1, 0)).otherwise(r) for s, r in rest.items()}
-    pairs = pairs.select("pair", common.alias("common"), rest["a"].alias("a"), rest["b"].alias("b"))
+    both = _turns(chosen, 0, *names).unionByName(_turns(rejected, 1, *names))
+    sides = [F.array_sort(F.collect_set(F.when(F.col("side") == n, F.col("turn")))).alias(name) for n, name in enumerate("ab")]
+    pairs = both.groupBy("pair").agg(*sides)
+    shorter = F.least(F.size("a"), F.size("b"))
+    places = F.when(shorter > 0, F.sequence(F.lit(0), shorter - 1)).otherwise(F.array().cast("array<int>"))
+    parted = F.array_min(F.filter(places, lambda k: F.get("a", k)["said"] != F.get("b", k)["said"]))
+    pairs = pairs.withColumn("n", F.coalesce(parted, shorter))
+    pairs = pairs.select("pair", F.slice("a", F.lit(1), F.col("n")).alias("common"),
+                         *[F.slice(s, F.col("n") + 1, F.size(s)).alias(s) for s in ("a", "b")])
     return pairs.select(
         F.col("pair").alias(id_col), F.size("common").alias("n_prompt_turns"), _rendered(F.col("common")).alias("prompt"),
         _rendered(F.col("a")).alias("chosen"), _mask(F.col("a")).alias("chosen_mask"),
