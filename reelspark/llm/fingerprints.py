@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelspark.llm.common import documents, prepare, stored
-from reelspark.operators.ordering import with_global_sequence
 
 #: Fingerprints have 64 bits for each of these hash seeds.
 _SEEDS = (1, 2)
@@ -25,6 +24,8 @@ BLOCKS = 6
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Longest word length that still adds weight; words of up to two letters have weight 1.
 _MOST_WEIGHT = 12
+#: Documents in a range of ids whose texts are read together.
+_RANGE_ROWS = 10_000
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
@@ -111,26 +112,43 @@ def with_next(docs: DataFrame) -> DataFrame:
     Documents follow each other by descending id, the first one after the last.
     An edited text has its last third replaced by the beginning of the next
     document.  Rows equal in id and text are one document, ``times`` counts them.
+
+    Ids are cut into ranges of about ``_RANGE_ROWS`` documents.  Texts move once, to
+    their range, where each sees the next one; the last of a range gets the first
+    document of the range that follows, which is looked up by its key.
     """
     docs = docs.select("id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.select("id", F.xxhash64("text").alias("h"), "text")
-    order = docs.select(F.col("id").isNull().alias("last"), (-F.col("id")).alias("down"), "h", "id",
-                        F.length("text").cast("long").alias("n_chars"))
-    order = order.groupBy(order.columns).agg(F.count("*").alias("times"))
-    order = with_global_sequence(order, ["last", "down", "h"], "seq").select("id", "h", "n_chars", "times", "seq")
-    total, rows = order.agg(F.count("*"), F.sum("times")).first()
-    if total != (rows or 0):
-        docs = docs.dropDuplicates(["id", "h"])
-    following = order.select(F.col("id").alias("next_id"), F.col("h").alias("next_h"),
-                             F.when(F.col("seq") == 1, total).otherwise(F.col("seq") - 1).alias("seq"))
-    links = stored(order.join(following, "seq").withColumn("cut", F.floor(F.col("n_chars") / 3).cast("int")).drop("seq"),
-                   "fingerprints/order")
-    ends = (docs.alias("d").join(links.alias("l"), F.col("d.id").eqNullSafe(F.col("l.next_id"))
-                                                             & (F.col("d.h") == F.col("l.next_h")))
-            .select("l.*", F.expr("substring(d.text, 1, l.cut)").alias("ending")))
-    return (docs.alias("d").join(ends.alias("e"), _same("d", "e", "id", "h"))
-            .select("d.id", "d.h", "times", "n_chars", "next_id", "next_h", "text",
-                    F.concat(F.expr("substring(text, 1, cast(n_chars as int) - cut)"), F.col("ending")).alias("edited")))
+    docs = docs.select("id", F.xxhash64("text").alias("h"), "text").withColumn("times", F.lit(1).cast("long"))
+    keys = stored(docs.select("id", "h"), "fingerprints/keys")
+    total = keys.count()
+    repeated = stored(keys.groupBy("id", "h").agg(F.count("*").alias("copies")).where("copies > 1"), "fingerprints/repeated")
+    if not repeated.isEmpty():
+        docs = (docs.dropDuplicates(["id", "h"]).alias("d").join(repeated.alias("r"), _same("d", "r", "id", "h"), "left")
+                .select("d.id", "d.h", "d.text", F.coalesce("copies", "times").alias("times")))
+    ranges = max(1, total // _RANGE_ROWS)
+    shares = [k / ranges for k in range(1, ranges)]
+    edges = (keys.agg(F.percentile_approx("id", shares, 100 * ranges)).first()[0] if shares else None) or []
+    edges = F.array(*[F.lit(int(e)) for e in sorted(set(edges))]).cast("array<bigint>")
+    # Ranges count upwards as ids fall; null ids come last.
+    part = F.when(F.col("id").isNull(), ranges).otherwise(F.size(F.filter(edges, lambda e: e >= F.col("id"))))
+    place = F.struct(F.col("id").isNull().alias("last"), (-F.col("id")).alias("down"), "h")
+
+    firsts = keys.groupBy(part.alias("part")).agg(F.min(F.struct(place.alias("place"), "id", "h")).alias("first"))
+    everything, by_part = Window.orderBy("part"), F.col("first")  # one row per range
+    heads = firsts.select("part", F.coalesce(F.lead(by_part).over(everything), F.first(by_part).over(
+        everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("first"))
+    heads = heads.select("part", "first.id", "first.h")
+    heads = (docs.alias("d").join(F.broadcast(heads).alias("h"), _same("d", "h", "id", "h"))
+             .select("h.part", F.struct("d.id", "d.h", "d.text").alias("head")))
+
+    order = Window.partitionBy("part").orderBy("place")
+    rows = docs.withColumns({"part": part, "place": place, "own": F.struct("id", "h", "text")})
+    rows = rows.withColumn("following", F.lead("own").over(order)).join(heads, "part", "left")
+    rows = rows.withColumn("following", F.coalesce("following", "head")).withColumn("n_chars", F.length("text").cast("long"))
+    cut = F.floor(F.col("n_chars") / 3).cast("int")
+    return rows.select("id", "h", "times", "n_chars", F.col("following.id").alias("next_id"), F.col("following.h").alias("next_h"), "text",
+                       F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - cut),
+                                F.substring("following.text", F.lit(1), cut)).alias("edited"))
 
 
 def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
