@@ -225,6 +225,8 @@ def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html"
     with many different ones is aligned in lots first, so a host that holds most
     pages is spread over many tasks.
     """
+    prepare(pages.sparkSession)
+
     def describe(batches):
         for batch in batches:
             found: dict[tuple[str, str, str], list[int]] = {}

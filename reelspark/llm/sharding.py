@@ -102,6 +102,23 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
             .select(F.col("id").alias(id_col), "size", "text_crc32", "shard", (F.col("first") + F.col("at")).alias("slot"), "words"))
 
 
+def sharded_rows(docs: DataFrame, shards: int = SHARDS, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with their columns, and with ``size``, ``text_crc32``, ``words``, ``shard`` and ``slot``.
+
+    Rows are found again by a hash of all their columns, so repeated rows get a slot
+    each and null ids do no harm.  Columns of ``docs`` with one of these names are replaced.
+    """
+    hashed = docs.withColumn("row_hash", F.xxhash64(*[F.struct(F.col(c).isNull(), c) for c in docs.columns]))
+    placed = shard_documents(hashed, shards, "row_hash", text_col)
+    keys = ["row_hash", "size", "text_crc32"]
+    text = F.col(text_col)
+    rows = hashed.select(
+        "row_hash", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+        F.coalesce(F.crc32(text.cast("binary")), F.lit(0)).cast("long").alias("text_crc32"), F.struct(*docs.columns).alias("row"))
+    kept = [F.col(f"row.{c}") for c in docs.columns if c not in placed.columns]
+    return rows.dropDuplicates(keys).join(placed, keys).select(*kept, "size", "text_crc32", "words", "shard", "slot")
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Place every document in one of eight shards of near equal bytes, words and rows."""
     return shard_documents(documents(spark, root)).select(

@@ -312,3 +312,71 @@ def test_preference_pairs_keep_different_rows_of_a_turn(spark):
     (got,) = preferences.preference_pairs(spark.createDataFrame(chosen, turns), spark.createDataFrame(rejected, turns)).collect()
     assert got.prompt == "<|user|>\n<|end|>\n<|user|>\nlong question<|end|>\n<|assistant|>\na<|end|>\n" and got.n_prompt_turns == 3
     assert got.chosen == "<|assistant|>\nb<|end|>\n" and got.rejected == "<|assistant|>\nc<|end|>\n"
+
+
+def test_preference_pairs_compare_turns_by_place(spark):
+    """Made-up chat turns: the same beginning, numbered differently."""
+    turns = "conv_id long, turn long, role string, text string"
+    chosen = [(1, 0, "user", "hi"), (1, 4, "assistant", "yes"), (1, 5, "user", "bye")]
+    rejected = [(1, 1, "user", "hi"), (1, 2, "assistant", "yes"), (1, 3, "user", "why")]
+    (got,) = preferences.preference_pairs(spark.createDataFrame(chosen, turns), spark.createDataFrame(rejected, turns)).collect()
+    assert (got.n_prompt_turns, got.chosen, got.rejected) == (2, "<|user|>\nbye<|end|>\n", "<|user|>\nwhy<|end|>\n")
+
+
+def test_preference_pairs_equal_plain_python(spark):
+    draw = random.Random(8)
+    turns = "conv_id long, turn long, role string, text string"
+    sides = [[(c, t, draw.choice(["user", "assistant"]), draw.choice(["a", "b" * 30_000])) for c in range(40)
+              for t in range(draw.randrange(5))] for _ in range(2)]
+    got = {r.conv_id: r for r in preferences.preference_pairs(*[spark.createDataFrame(s, turns) for s in sides]).collect()}
+    assert set(got) == {r[0] for s in sides for r in s}
+    for conv, row in got.items():
+        a, b = [[f"<|{r[2]}|>\n{r[3]}<|end|>\n" for r in s if r[0] == conv] for s in sides]
+        n = 0
+        while n < min(len(a), len(b)) and a[n] == b[n]:
+            n += 1
+        assert (row.prompt, row.chosen, row.rejected) == ("".join(a[:n]), "".join(a[n:]), "".join(b[n:]))
+    none = spark.createDataFrame([], turns)
+    assert preferences.preference_pairs(none, none).collect() == []
+
+
+def test_contamination_lists_items_nearby(spark):
+    terms = words(77, 12)
+    docs = spark.createDataFrame([(1, " ".join(reversed(terms))), (2, "other words"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("q", " ".join(terms))], "item_id string, text string")
+    found = {r.doc_id: (r.contaminated, r.items_nearby) for r in decontaminate.contamination(docs, items, proximity=True).collect()}
+    assert found == {1: (False, ["q"]), 2: (False, []), 3: (False, [])}
+
+
+def test_next_document_across_ranges(spark, monkeypatch):
+    """Small ranges of ids, gaps between ids, repeated rows and null ids."""
+    monkeypatch.setattr(fingerprints, "_RANGE_ROWS", 7)
+    rows = [(k * k, " ".join(words(k, 3 + k % 9))) for k in range(100)]
+    docs = spark.createDataFrame([*rows, *rows[:5], (None, "no id at all")], "doc_id long, text string").repartition(4)
+    order = sorted(rows, reverse=True) + [(None, "no id at all")]
+    want = Counter()
+    for n, row in enumerate(order):
+        text, following = row[1], order[(n + 1) % len(order)][1]
+        cut = len(text) // 3
+        want[row[0], hashlib.sha256((text[:len(text) - cut] + following[:cut]).encode()).hexdigest()] += 2 if row in rows[:5] else 1
+    got = Counter((r.doc_id, r.edited_sha256) for r in fingerprints.fingerprint_documents(docs).collect())
+    assert got == want
+
+
+def test_neighbours_equal_all_pairs(spark):
+    draw = random.Random(4)
+    base = [draw.getrandbits(128) for _ in range(6)]
+    prints = [b ^ sum(1 << k for k in draw.sample(range(128), draw.randrange(6))) for b in base for _ in range(25)]
+
+    def halves(value):
+        return tuple(int.from_bytes(part.to_bytes(8, "big"), "big", signed=True) for part in (value >> 64, value & (1 << 64) - 1))
+
+    table = spark.createDataFrame([(*halves(p), 1) for p in prints], "f0 long, f1 long, times long")
+    found = {(r.f0, r.f1): r.n_near for r in fingerprints.count_neighbours(table, table).collect()}
+    assert found == {halves(p): sum((p ^ q).bit_count() <= 3 for q in prints) for p in prints}
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(k, "a b c", "s", k) for k in range(20)], "doc_id long, text string, source string, copy_number int")
+    mixed = mixing.apply_mix(docs)
+    assert mixed.columns == docs.columns and mixed.where("copy_number <> doc_id").isEmpty() and mixed.count() > 20
