@@ -5,6 +5,9 @@ near duplicates stays, documents that hold passages of evaluation items go, the
 sources are mixed to their target weights, and what is left is placed in shards.
 Every stage works on all rows that the one before it kept.  Between stages the
 documents are written to shared storage, so a lost executor costs no earlier stage.
+Null texts count as empty, and an empty table passes through every stage.  Rows with
+a null id are never dropped as duplicates or for their passages.  The result has the
+columns of the documents, with their shard and slot.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from reelspark.llm.common import documents, prepare, stored
 from reelspark.llm.decontaminate import contamination
 from reelspark.llm.mixing import apply_mix
 from reelspark.llm.near_dedup import one_per_class
-from reelspark.llm.sharding import shard_documents
+from reelspark.llm.sharding import sharded_rows
 from reelspark.llm.toxicity import fit_lexicon, toxicity_score, training_rows
 
 
@@ -46,8 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Shard and slot of every row of the mix."""
-    return shard_documents(docs)
+    """Every row of the mix with its shard and its slot there."""
+    return sharded_rows(docs)
 
 
 STAGES = [
