@@ -24,8 +24,10 @@ BLOCKS = 6
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Longest word length that still adds weight; words of up to two letters have weight 1.
 _MOST_WEIGHT = 12
-#: Documents in a range of ids whose texts are read together.
-_RANGE_ROWS = 10_000
+#: Documents in a range of ids whose texts are read together, about, and how many ranges there are at most.
+_RANGE_ROWS = 2_000
+_MOST_RANGES = 1 << 16
+_STEP = 256
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
@@ -106,6 +108,19 @@ def _same(a: str, b: str, *names: str) -> Column:
     return out
 
 
+def _edges_below(value: Column, edges: list[int]) -> Column:
+    """How many of the ascending ``edges`` are lower than ``value``, looked up in two steps."""
+    def constant(numbers: list[int]) -> Column:
+        text = ",".join(map(str, numbers))
+        return F.split(F.lit(text), ",").cast("array<bigint>") if numbers else F.array().cast("array<bigint>")
+
+    def below(found: Column) -> Column:
+        return F.size(F.filter(found, lambda e: e < value))
+
+    block = F.greatest(below(constant(edges[::_STEP])) - 1, F.lit(0)) * _STEP
+    return block + below(F.slice(constant(edges), block + 1, F.lit(_STEP)))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """From ``(id, text)``: every document with its key, text, edited text and the key of the next one.
 
@@ -113,7 +128,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     An edited text has its last third replaced by the beginning of the next
     document.  Rows equal in id and text are one document, ``times`` counts them.
 
-    Ids are cut into ranges of about ``_RANGE_ROWS`` documents.  Texts move once, to
+    Ids are cut into ranges of about equally many documents.  Texts move once, to
     their range, where each sees the next one; the last of a range gets the first
     document of the range that follows, which is looked up by its key.
     """
@@ -125,12 +140,11 @@ def with_next(docs: DataFrame) -> DataFrame:
     if not repeated.isEmpty():
         docs = (docs.dropDuplicates(["id", "h"]).alias("d").join(repeated.alias("r"), _same("d", "r", "id", "h"), "left")
                 .select("d.id", "d.h", "d.text", F.coalesce("copies", "times").alias("times")))
-    ranges = max(1, total // _RANGE_ROWS)
+    ranges = max(1, min(total // _RANGE_ROWS, _MOST_RANGES))
     shares = [k / ranges for k in range(1, ranges)]
-    edges = (keys.agg(F.percentile_approx("id", shares, 100 * ranges)).first()[0] if shares else None) or []
-    edges = F.array(*[F.lit(int(e)) for e in sorted(set(edges))]).cast("array<bigint>")
+    edges = (keys.agg(F.percentile_approx("id", shares, 20 * ranges)).first()[0] if shares else None) or []
     # Ranges count upwards as ids fall; null ids come last.
-    part = F.when(F.col("id").isNull(), ranges).otherwise(F.size(F.filter(edges, lambda e: e >= F.col("id"))))
+    part = F.when(F.col("id").isNull(), ranges).otherwise(ranges - 1 - _edges_below(F.col("id"), sorted(set(edges))))
     place = F.struct(F.col("id").isNull().alias("last"), (-F.col("id")).alias("down"), "h")
 
     firsts = keys.groupBy(part.alias("part")).agg(F.min(F.struct(place.alias("place"), "id", "h")).alias("first"))
@@ -142,9 +156,11 @@ def with_next(docs: DataFrame) -> DataFrame:
              .select("h.part", F.struct("d.id", "d.h", "d.text").alias("head")))
 
     order = Window.partitionBy("part").orderBy("place")
-    rows = docs.withColumns({"part": part, "place": place, "own": F.struct("id", "h", "text")})
-    rows = rows.withColumn("following", F.lead("own").over(order)).join(heads, "part", "left")
-    rows = rows.withColumn("following", F.coalesce("following", "head")).withColumn("n_chars", F.length("text").cast("long"))
+    rows = docs.withColumns({"part": part, "place": place})
+    rows = rows.withColumns({f"next_{c}": F.lead(c).over(order) for c in ("id", "h", "text")}).join(heads, "part", "left")
+    within = F.when(F.col("next_h").isNotNull(), F.struct(*[F.col(f"next_{c}").alias(c) for c in ("id", "h", "text")]))
+    rows = rows.withColumn("following", F.coalesce(within, "head")).drop("next_id", "next_h", "next_text")
+    rows = rows.withColumn("n_chars", F.length("text").cast("long"))
     cut = F.floor(F.col("n_chars") / 3).cast("int")
     return rows.select("id", "h", "times", "n_chars", F.col("following.id").alias("next_id"), F.col("following.h").alias("next_h"), "text",
                        F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - cut),

@@ -351,6 +351,7 @@ def test_contamination_lists_items_nearby(spark):
 def test_next_document_across_ranges(spark, monkeypatch):
     """Small ranges of ids, gaps between ids, repeated rows and null ids."""
     monkeypatch.setattr(fingerprints, "_RANGE_ROWS", 7)
+    monkeypatch.setattr(fingerprints, "_STEP", 4)
     rows = [(k * k, " ".join(words(k, 3 + k % 9))) for k in range(100)]
     docs = spark.createDataFrame([*rows, *rows[:5], (None, "no id at all")], "doc_id long, text string").repartition(4)
     order = sorted(rows, reverse=True) + [(None, "no id at all")]
