@@ -7,9 +7,9 @@ links to a missing film, person or genre drop out.
 
 Scale notes: the genre dictionary is tiny and fixed, so it is broadcast after a
 size check.  People are joined on ``actor_id``, where a few people hold a large
-share of all credits; adaptive execution splits such skewed partitions, and the
-aggregating helpers below reduce credits per person *before* joining people,
-so a hot person becomes one row.
+share of all credits: listings deal the credits of such people over many join
+keys, and the aggregating helpers below reduce credits per person *before*
+joining people, so a hot person becomes one row.
 """
 
 from __future__ import annotations
@@ -56,10 +56,33 @@ def with_person(df: DataFrame, people: DataFrame, person_cols: tuple[str, ...] =
     return df.join(side, on)
 
 
+#: A key that holds more than this share of all rows is joined in parts.
+FREQUENT_SHARE = 0.001
+_PARTS = 64
+
+
+def spread_join(df: DataFrame, side: DataFrame, on: str) -> DataFrame:
+    """Inner-join ``side``, which has one row per ``on``, without gathering a frequent key's rows in one task.
+
+    Keys above :data:`FREQUENT_SHARE` of all rows, at most a thousand, are broadcast.
+    Their rows are dealt over parts, and ``side`` has their row once for each part.
+    """
+    keys = df.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    least = FREQUENT_SHARE * (keys.agg(F.sum("_n")).first()[0] or 0)
+    frequent = F.broadcast(keys.where(F.col("_n") > least).select(on, F.lit(_PARTS).alias("_parts")))
+    own = F.pmod(F.xxhash64(*df.columns), F.col("_parts"))
+    dealt = df.join(frequent, on, "left").withColumn("_part", F.coalesce(own, F.lit(0).cast("bigint"))).drop("_parts")
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("_parts", F.lit(1)).cast("bigint") - 1))
+    repeated = side.join(frequent, on, "left").withColumn("_part", copies).drop("_parts")
+    return dealt.join(repeated, [on, "_part"]).drop("_part")
+
+
 def film_cast_listing(films: DataFrame, film_cast: DataFrame, people: DataFrame) -> DataFrame:
     """One row per existing film-person pair with film and person details."""
-    links = cast_links(films, film_cast, ("title", F.col("popularity").alias("movie_popularity")))
-    listed = with_person(links, people, ("name", F.col("popularity").alias("actor_popularity")))
+    pairs = film_cast.select("movie_id", "actor_id").distinct()
+    persons = people.select(F.col("id").alias("actor_id"), "name", F.col("popularity").alias("actor_popularity"))
+    film_side = films.select(F.col("id").alias("movie_id"), "title", F.col("popularity").alias("movie_popularity"))
+    listed = spread_join(pairs, persons, "actor_id").join(film_side, "movie_id")
     return listed.select("movie_id", "title", "actor_id", "name", "movie_popularity", "actor_popularity")
 
 

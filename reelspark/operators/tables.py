@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +48,9 @@ def create_tables(spark: SparkSession, root: str, specs: list[TableSpec] | None
         try:
             spark.read.parquet(path)
             continue
-        except Exception:
-            pass
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
         spark.createDataFrame([], spec.ddl()).write.mode("errorifexists").parquet(path)
         created.append(spec.name)
     return created

@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from reelspark.operators.joins import spread_join
 from reelspark.plans import catalog_queries as q
 from tests.conftest import data_dir
 from tests.sql_check import assert_same
@@ -79,3 +80,12 @@ def test_to_json_rows_round_trip(spark):
                 assert abs(float(got) - float(value)) <= 1e-6 * max(1.0, abs(float(value)))
             else:
                 assert got == value
+
+
+def test_frequent_keys_are_joined_in_parts(spark):
+    """One key holds half of the rows; every row finds its partner once, keys without one drop out."""
+    rows = [(7, k) for k in range(3000)] + [(k % 1500 + 10, k) for k in range(3000)]
+    side = spark.createDataFrame([(k, f"n{k}") for k in range(1400)], "key long, name string")
+    joined = spread_join(spark.createDataFrame(rows, "key long, v long"), side, "key")
+    assert sorted((r.key, r.v, r.name) for r in joined.collect()) == sorted((k, v, f"n{k}") for k, v in rows if k < 1400)
+    assert joined.columns == ["key", "v", "name"]
