@@ -70,3 +70,32 @@ def trailing_totals(rows: DataFrame, key: str, day: str, value: str, days: int =
     trailing = Window.partitionBy(key, "slice").orderBy("at").rangeBetween(-(days - 1), 0)
     return (cut.select(key, day, "own", "slice", F.sum("n").over(trailing).alias("rows"), F.sum("total").over(trailing).alias("total"))
             .where("own = slice").drop("own", "slice"))
+
+
+def unbroken_periods(rows: DataFrame, key: str, at: str, member: str, pause_seconds: int) -> DataFrame:
+    """Periods of each key in which every row follows the one before by less than a pause.
+
+    Returns the key, ``started_at``, ``ended_at``, ``rows`` and ``members``, the number
+    of different values of ``member``.
+
+    Rows are sorted by key and time across partitions, so a key with most rows is cut
+    into parts.  Each part learns the time of the row before it and the start of the
+    period that reaches into it, one small row for each part and key.
+    """
+    placed = in_range_parts(rows.select(F.col(key).alias("key"), F.col(at).alias("at"), F.col(member).alias("member")),
+                            ["key", "at", "member"])
+    within = Window.partitionBy("part", "key").orderBy("at", "member")
+    earlier = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+
+    def handed_on(df: DataFrame, value: str, name: str) -> DataFrame:
+        ends = df.groupBy("part", "key").agg(F.max(value).alias("last"))
+        return df.join(ends.select("part", "key", F.max("last").over(earlier).alias(name)), ["part", "key"])
+
+    before = F.coalesce(F.lag("at").over(within), F.col("before_part"))
+    gap = F.unix_micros("at") - F.unix_micros(before)
+    marked = handed_on(placed, "at", "before_part").withColumn(
+        "start", F.when(F.coalesce(gap >= pause_seconds * 1_000_000, F.lit(True)), F.col("at")))
+    begun = F.last("start", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    dated = handed_on(marked, "start", "open_start").withColumn("started_at", F.coalesce(begun, F.col("open_start")))
+    return dated.groupBy(F.col("key").alias(key), "started_at").agg(
+        F.max("at").alias("ended_at"), F.count("*").alias("rows"), F.count_distinct("member").alias("members"))

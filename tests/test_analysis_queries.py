@@ -124,3 +124,21 @@ def test_summaries_of_new_days_are_added(spark):
     (row,) = reach.reach(both, [(day, dt.date(2001, 12, 31))]).collect()
     assert row.people == pytest.approx(120, abs=1)
     assert reach.reach(both, []).collect() == []
+
+
+def test_periods_of_a_hot_key_across_parts(spark, small_parts):
+    draw = random.Random(6)
+    rows = [(draw.choice("aaaab"), draw.randrange(40_000), draw.randrange(30)) for _ in range(900)]
+    df = spark.createDataFrame(rows, "k string, s long, m int").select("k", F.timestamp_seconds("s").alias("t"), "m")
+    got = sorted((r.k, int(r.started_at.timestamp()), int(r.ended_at.timestamp()), r.rows, r.members)
+                 for r in timelines.unbroken_periods(df, "k", "t", "m", 120).collect())
+    want = []
+    for key in "ab":
+        period = []
+        for _, at, member in sorted(r for r in rows if r[0] == key):
+            if period and at - period[-1][0] >= 120:
+                want.append((key, period[0][0], period[-1][0], len(period), len({m for _, m in period})))
+                period = []
+            period.append((at, member))
+        want.append((key, period[0][0], period[-1][0], len(period), len({m for _, m in period})))
+    assert got == sorted(want) and len(want) > 50
