@@ -53,6 +53,9 @@ _APART_NAMES = frozenset(
     "breadcrumbs sidebar footer masthead banner cookie cookies consent notice alert popup modal newsletter subscribe "
     "subscription share sharing social related recommended comment comments reply replies discussion login signup search "
     "toolbar pagination pager".split())
+#: Elements whose names describe the page around the article, as ``has-sidebar`` does, so few or none set them apart.
+_AROUND = {"html": frozenset(), "body": frozenset(), "main": frozenset(),
+           "article": frozenset("comment comments reply replies ad advert advertisement sponsored".split())}
 _MAIN = ("article", "main", "content", "post", "entry", "story", "text")
 
 
@@ -183,7 +186,7 @@ def article_slots(slots: list[str], chars: dict[str, int], template: set[str]) -
         inside = False
         for step in path.split("/")[1:]:
             tag, *names = step.split(".")
-            if tag in _APART or (_APART_NAMES & set(names)) or (tag == "header" and not inside):
+            if tag in _APART or (_AROUND.get(tag, _APART_NAMES) & set(names)) or (tag == "header" and not inside):
                 return True
             inside |= tag in ("article", "main")
         return False

@@ -381,3 +381,13 @@ def test_mix_keeps_columns_of_any_name(spark):
     docs = spark.createDataFrame([(k, "a b c", "s", k) for k in range(20)], "doc_id long, text string, source string, copy_number int")
     mixed = mixing.apply_mix(docs)
     assert mixed.columns == docs.columns and mixed.where("copy_number <> doc_id").isEmpty() and mixed.count() > 20
+
+
+def test_main_text_ignores_names_of_the_whole_page(spark):
+    """Made-up pages whose body and article carry names that elsewhere mark menus and the like; a comment stays out."""
+    made = [(k, f"http://named.example/{k}", '<body class="home has-sidebar"><nav>Menu</nav><article class="post share-enabled">'
+             f"<p>{text}</p></article><article class='comment'><p>Nice {k}!</p></article></body>")
+            for k, text in ((k, " ".join(words(k, 60))) for k in range(8))]
+    pages = spark.createDataFrame(made, "page_id long, url string, html string")
+    got = main_text.extract_main_text(pages, main_text.host_wrappers(pages)).toPandas()
+    assert dict(zip(got.page_id, got.text)) == {k: " ".join(words(k, 60)) for k in range(8)}
