@@ -5,7 +5,9 @@ regular expression over such trees: pages are aligned one after the other, equal
 neighbours become repeated groups, parts that only some pages have become optional
 groups, and text becomes slots.  Text that is the same on all pages of a host
 belongs to its template.  Which optional groups a page has, and so which slots, is its
-layout.  The slots that hold the article are chosen for each layout and read from its pages.
+layout.  For each layout the article is found by going down the wrapper to the element
+around most of the text that varies, but never into a repeated group, which is only one
+of the article's parts.  Its slots are read from the pages.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that do not end a block of text.
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup "
@@ -46,17 +49,25 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
            "th": {"td", "th"}, "option": {"option"}}
 _CLOSE_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p "
                      "pre section table ul".split())
-#: Elements, and words in class, id or role, that never hold an article.
+#: Elements, and names in class, id or role, that never hold an article.
 _APART = frozenset("nav footer aside form head title button select menu dialog".split())
 _APART_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion nav navigation navbar menu breadcrumb "
     "breadcrumbs sidebar footer masthead banner cookie cookies consent notice alert popup modal newsletter subscribe "
     "subscription share sharing social related recommended comment comments reply replies discussion login signup search "
-    "toolbar pagination pager".split())
-#: Elements whose names describe the page around the article, as ``has-sidebar`` does, so few or none set them apart.
+    "toolbar pagination pager complementary contentinfo".split())
+#: Last words of a name that only say which part or form of the thing before them is meant, as in ``comment-list``.
+_FORM_WORDS = frozenset(
+    "area articles author bar block body bottom box button buttons container content copyright count form group header icons "
+    "inner item items label left links list media meta outer panel policy posts right row section slot stories text title top "
+    "unit widget widgets wrap wrapper".split())
+#: First words of names that describe a state of the element, as in ``has-sidebar``.
+_STATE_WORDS = frozenset("has hide is no not show with without".split())
+#: Elements whose names describe the page around the article, so few or none set them apart.
 _AROUND = {"html": frozenset(), "body": frozenset(), "main": frozenset(),
            "article": frozenset("comment comments reply replies ad advert advertisement sponsored".split())}
-_MAIN = ("article", "main", "content", "post", "entry", "story", "text")
+#: Elements made to hold other elements; all others are blocks of text.
+_BOXES = frozenset("html body div section article main center table tbody tr td header figure details".split())
 
 
 def page_slots(page: str | None) -> tuple[list[tuple[str, str]], list]:
@@ -114,8 +125,8 @@ def page_slots(page: str | None) -> tuple[list[tuple[str, str]], list]:
             close(len(stack) - 1)
         name = tag
         if token[4]:
-            names = re.findall(r"[a-z]+", " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])).lower())
-            name = ".".join([tag, *sorted(set(names))])
+            names = _HUMP.sub("-", " ".join(a or b or c for a, b, c in _NAMES.findall(token[4]))).lower().split()
+            name = ".".join([tag, *sorted({"-".join(re.findall(r"[a-z]+", n)) for n in names} - {""})])
         node = [name, "", []]
         stack[-1][2][2].append(node)
         stack.append((tag, f"{stack[-1][1]}/{name}", node))
@@ -173,44 +184,74 @@ def slots_of(nodes: list, path: str = "") -> list[str]:
                    for p in ([path] if name == "#" else slots_of(children, f"{path}/{name}"))})
 
 
-def article_slots(slots: list[str], chars: dict[str, int], template: set[str]) -> list[str]:
-    """The slots that hold the article: those inside the main element, without parts set apart.
+def repeated_boxes(nodes: list, path: str = "") -> list[str]:
+    """Paths of all elements of a wrapper that hold other elements and can occur several times in a row."""
+    return sorted({p for name, mark, children in nodes if name.split(".")[0] in _BOXES
+                   for p in [*([f"{path}/{name}"] if mark in ("+", "*") else []), *repeated_boxes(children, f"{path}/{name}")]})
 
-    The main element is the first of the names that usually mark it; a host
-    without one has its article in the element whose own paragraphs hold most text.
-    Template text counts for neither choice, but inside the main element it belongs
-    to the article, as a heading that never changes does.  Only where the article
-    has no element of its own is template text left out.
+
+def _named_thing(name: str) -> str:
+    """What a name such as ``post-comment-list`` is about: here ``comment``; nothing for states such as ``has-sidebar``."""
+    words = name.split("-")
+    if words[0] in _STATE_WORDS:
+        return ""
+    while len(words) > 1 and words[-1] in _FORM_WORDS:
+        words.pop()
+    return words[-1]
+
+
+def _apart(path: str) -> bool:
+    """Whether a slot lies in a menu, footer, advert, comment or the like."""
+    inside = False
+    for step in path.split("/")[1:]:
+        tag, *names = step.split(".")
+        if tag in _APART or not _AROUND.get(tag, _APART_NAMES).isdisjoint(map(_named_thing, names)) or (tag == "header" and not inside):
+            return True
+        inside |= tag in ("article", "main")
+    return False
+
+
+def article_slots(chars: dict[str, int], template: set[str], repeated: set[str]) -> list[str]:
+    """The slots that hold the article, of those in ``chars``, which gives the length of their text.
+
+    An ``article`` or ``main`` element with a third of the text or more is the
+    article.  Else the search goes down from the whole page, as long as one element
+    holds two thirds of the text and no text stands beside it.  An element in
+    ``repeated`` is one of several equal parts, even on pages that have only one, so
+    the article is what surrounds it.
+
+    Template text counts for neither choice, but inside the article it belongs to
+    it, as a heading that never changes does.  Only where the article has no element
+    of its own is template text left out.
     """
-    def apart(path: str) -> bool:
-        inside = False
-        for step in path.split("/")[1:]:
-            tag, *names = step.split(".")
-            if tag in _APART or (_AROUND.get(tag, _APART_NAMES) & set(names)) or (tag == "header" and not inside):
-                return True
-            inside |= tag in ("article", "main")
-        return False
-
-    open_slots = [p for p in slots if not apart(p)]
+    open_slots = [p for p in chars if not _apart(p)]
     if template.issuperset(open_slots):
         template = set()
-    own = {p: chars.get(p, 0) for p in open_slots if p not in template}
-    for name in _MAIN:
-        found = [p for p in open_slots if any(name in step.split(".") for step in p.split("/"))]
+    own = {p: chars[p] for p in open_slots if p not in template}
+    for tag in ("article", "main"):
+        found = [p for p in open_slots if any(step.split(".")[0] == tag for step in p.split("/"))]
         if any(p in own for p in found) and sum(own.get(p, 0) for p in found) * 3 >= sum(own.values()):
             return found
-    parents: dict[str, int] = defaultdict(int)
-    for path, n in own.items():
-        parents[path.rsplit("/", 1)[0]] += n
-    best = max(parents, key=lambda p: (parents[p], p), default="")
-    whole_page = best.rsplit("/", 1)[-1].split(".")[0] in ("", "html", "body")
-    return [p for p in open_slots if p.startswith(best) and (p in own or not whole_page)]
-
-
-def layout_slots(paths: frozenset[str], slots: dict[str, tuple[int, bool]]) -> set[str]:
-    """The article slots of pages that have text at ``paths``, by what is known of their host's slots."""
+    article = ""
+    while True:
+        parts: dict[str, int] = defaultdict(int)
+        for path, n in own.items():
+            if f"{path}/".startswith(f"{article}/"):
+                parts["/".join(path.split("/")[:article.count("/") + 2])] += n
+        best = max(parts, key=lambda p: (parts[p], p), default=article)
+        boxes_only = all(p != article and p.rsplit("/", 1)[-1].split(".")[0] in _BOXES for p in parts)
+        if not parts or not boxes_only or best in repeated or parts[best] * 3 < sum(parts.values()) * 2:
+            break
+        article = best
+    whole_page = article.rsplit("/", 1)[-1].split(".")[0] in ("", "html", "body")
+    return [p for p in open_slots if f"{p}/".startswith(f"{article}/") and (p in own or not whole_page)]
+
+
+def layout_slots(paths: frozenset[str], host: dict) -> set[str]:
+    """The article slots of pages that have text at ``paths``, by what is known of their host's wrapper."""
+    slots = host.get("slots", {})
     chars = {p: slots[p][0] for p in sorted(paths) if p in slots}
-    return set(article_slots(list(chars), chars, {p for p in chars if slots[p][1]}))
+    return set(article_slots(chars, {p for p in chars if slots[p][1]}, set(host["repeated"]) if chars else set()))
 
 
 def text_mark(text: str) -> int:
@@ -221,8 +262,9 @@ def text_mark(text: str) -> int:
 def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The wrapper of each host: ``(host, wrapper, slots)``.
 
-    ``slots`` is a JSON object with the path of each text slot, its mean length on
-    the pages that have it, and whether it is template text.
+    ``slots`` is a JSON object.  Its ``slots`` give for the path of each text slot the
+    mean length on the pages that have it, and whether it is template text; ``repeated``
+    lists the elements that can occur several times in a row.
 
     All pages take part.  Equal page trees are counted once per host, and a host
     with many different ones is aligned in lots first, so a host that holds most
@@ -284,7 +326,8 @@ def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html"
     def describe_slots(key, stats):
         wrapper = json.loads(key)
         known = {s.key: (-(-s.chars // s.n), s.different >= _TEMPLATE_PAGES and s.low == s.high) for s in stats or []}
-        return as_pattern(wrapper), json.dumps({p: known[p] for p in slots_of(wrapper) if p in known}, ensure_ascii=False)
+        return as_pattern(wrapper), json.dumps({"slots": {p: known[p] for p in slots_of(wrapper) if p in known},
+                                                "repeated": repeated_boxes(wrapper)}, ensure_ascii=False)
 
     return (merged.join(slots, "host", "left").select("host", describe_slots("key", "stats").alias("w"))
             .select("host", "w.wrapper", "w.slots"))

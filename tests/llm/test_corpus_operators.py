@@ -391,3 +391,30 @@ def test_main_text_ignores_names_of_the_whole_page(spark):
     pages = spark.createDataFrame(made, "page_id long, url string, html string")
     got = main_text.extract_main_text(pages, main_text.host_wrappers(pages)).toPandas()
     assert dict(zip(got.page_id, got.text)) == {k: " ".join(words(k, 60)) for k in range(8)}
+
+
+def test_main_text_takes_its_bounds_from_the_aligned_pages(spark):
+    """Made-up pages without telling names; only pages with two parts show that a part is not the whole article."""
+    page = "<body><div class=x>Fixed</div><div class=y><div class=a>Title {0}</div>{1}</div></body>"
+    part = "<div class=b><p>{}</p></div>"
+    made = [(k, "http://parts.example", page.format(k, "".join(part.format(f"Part {k} {n} " * 20) for n in range(1 + (k == 0)))))
+            for k in range(8)]
+    pages = spark.createDataFrame(made, "page_id long, url string, html string")
+    wrappers = main_text.host_wrappers(pages)
+    got = main_text.extract_main_text(pages, wrappers).toPandas()
+    assert dict(zip(got.page_id, got.text)) == {
+        k: " ".join([f"Title {k}", *[(f"Part {k} {n} " * 20).strip() for n in range(1 + (k == 0))]]) for k in range(8)}
+    assert "(<div.b><p>#</p></div>)+" in wrappers.first().wrapper
+    # Without the page that has two parts, nothing tells the part from the article.
+    one, two = (main_text.page_slots(made[k][2])[1][2] for k in (1, 0))
+    assert main_text.repeated_boxes(one) == []
+    assert main_text.repeated_boxes(main_text.align(one, two)) == ["/body/div.y/div.b"]
+
+
+def test_main_text_reads_names_by_what_they_are_about():
+    apart = ["comment-list", "readerComments", "site-footer", "related-posts", "ad-slot-3", "nav"]
+    kept = ["related-work", "has-sidebar", "share-enabled", "entry-content", "header-text"]
+    for names, expected in ((apart, True), (kept, False)):
+        for name in names:
+            (path, _), = main_text.page_slots(f"<div class='{name}'>x</div>")[0]
+            assert main_text._apart(path) is expected, name
