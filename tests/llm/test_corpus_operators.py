@@ -418,3 +418,33 @@ def test_main_text_reads_names_by_what_they_are_about():
         for name in names:
             (path, _), = main_text.page_slots(f"<div class='{name}'>x</div>")[0]
             assert main_text._apart(path) is expected, name
+
+
+def test_common_stretches_equal_brute_force():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        common = np.flatnonzero(rng.random(60) < rng.uniform(0.5, 1))
+        got = passages.common_stretches(common, 0, 59, 20, 0.8)
+        spans = [(b - a, a, b) for k, a in enumerate(common) for b in common[k:] if b - a >= 19
+                 and np.sum((common >= a) & (common <= b)) >= 0.8 * (b - a + 1) - 1e-6
+                 and not np.any(np.diff(common[(common >= a) & (common <= b)]) > 10)]
+        assert bool(got) == bool(spans)
+        if spans:
+            assert max(b - a for a, b in got) == max(spans)[0]
+            assert all((b - a, a, b) in spans for a, b in got) and all(x[1] < y[0] for x, y in zip(got, got[1:]))
+
+
+def test_edited_passages_are_found(spark):
+    """Made-up pairs of texts whose common passage has changed words but keeps four fifths of its shingles."""
+    made, edits = [], ((60, 1), (60, 2), (80, 3), (100, 4))
+    for pair in range(120):
+        n, changes = edits[pair % len(edits)]
+        passage = words(20_000 + pair, n)
+        edited = list(passage)
+        for k in range(changes):
+            edited[(k + 1) * n // (changes + 1)] = f"changed{pair}x{k}"
+        made += [(2 * pair, " ".join(words(30_000 + pair, 40) + passage)), (2 * pair + 1, " ".join(edited + words(40_000 + pair, 70)))]
+    got = passages.passage_classes(spark.createDataFrame(made, "doc_id long, text string")).where("doc_id % 2 = 1").toPandas()
+    right = got.class_id == got.doc_id - 1
+    assert ((got.class_id == got.doc_id) | right).all()
+    assert right.groupby(got.doc_id // 2 % len(edits)).mean().min() >= 0.9
