@@ -24,6 +24,18 @@ def shortened(name: str, characters: int) -> Column:
     return found
 
 
+def names_within(typed: DataFrame, names: DataFrame, distance: int) -> DataFrame:
+    """Pairs ``(typed_name, called)`` of two columns of different names that are at most ``distance`` apart.
+
+    Both sides are shuffled: a name has far more remainders than its size in the
+    stored table lets Spark expect, so they must not be broadcast.
+    """
+    asked, known = (side.select(name, F.explode(shortened(name, distance)).alias("rest")).select(name, F.xxhash64("rest").alias("rest"))
+                    for side, name in ((typed, "typed_name"), (names, "called")))
+    return (asked.join(known.hint("merge"), "rest").where(F.levenshtein("typed_name", "called", distance) >= 0)
+            .select("typed_name", "called").distinct())
+
+
 def nearest_names(typed: DataFrame, people: DataFrame, max_distance: int = 2) -> DataFrame:
     """The people whose names are nearest to each typed name: ``(typed_name, actor_id, name, distance)``.
 
@@ -45,10 +57,7 @@ def nearest_names(typed: DataFrame, people: DataFrame, max_distance: int = 2) ->
     for distance in range(max_distance + 1):
         if found is not None and still_open.isEmpty():
             break
-        asked, known = (side.select(name, F.explode(shortened(name, distance)).alias("rest")).select(name, F.xxhash64("rest").alias("rest"))
-                        for side, name in ((still_open, "typed_name"), (names, "called")))
-        near = (asked.join(known, "rest").where(F.levenshtein("typed_name", "called", distance) >= 0)
-                .select("typed_name", "called", F.lit(distance).alias("distance")).distinct().checkpoint())
+        near = names_within(still_open, names, distance).withColumn("distance", F.lit(distance)).checkpoint()
         still_open = still_open.join(near, "typed_name", "left_anti").checkpoint()
         found = near if found is None else found.union(near)
-    return found.join(people, "called").select("typed_name", "actor_id", "name", "distance")
+    return found.join(people.hint("merge"), "called").select("typed_name", "actor_id", "name", "distance")

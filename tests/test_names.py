@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from reelspark.operators.names import nearest_names
+from reelspark.operators.names import names_within, nearest_names
 
 
 def distance(a: str, b: str) -> int:
@@ -37,3 +37,11 @@ def test_nearest_names_of_empty_tables(spark):
     none, people = spark.createDataFrame([], "typed_name string"), spark.createDataFrame([], "id long, name string")
     assert nearest_names(none, people).isEmpty()
     assert nearest_names(spark.createDataFrame([("anna",)], "typed_name string"), people).isEmpty()
+
+
+def test_remainders_of_names_are_not_broadcast(spark):
+    """A small table of names has many remainders, so its size says nothing about theirs."""
+    names = spark.createDataFrame([("anna",), ("hannah",)], "called string")
+    near = names_within(names.withColumnRenamed("called", "typed_name"), names, 2)
+    assert {tuple(r) for r in near.collect()} == {(a, b) for a in ("anna", "hannah") for b in ("anna", "hannah")}
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
