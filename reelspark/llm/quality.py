@@ -17,15 +17,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelspark.llm.common import documents, prepare, text_slices
+from reelspark.llm.common import documents, prepare, stored, text_slices
 from reelspark.llm.tokens import text_buffer, word_spans, words_from_spans
 from reelspark.llm.toxicity import held_out
 
-#: Labelled texts that the weights are learnt from, at most.
-TRAINING_ROWS = 20_000
+#: Labelled texts that preferences are drawn among, about.
+GROUP_ROWS = 20_000
 #: Preferences drawn for each labelled text of the larger class.
 PAIRS = 4
 #: Score at the threshold.
@@ -70,14 +70,24 @@ def features(texts: pa.Array) -> np.ndarray:
     return np.clip(out, 0, 4)
 
 
+def slope_and_curve(gaps: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """First and second derivatives of the logistic loss at ``weights``: a row, and a matrix below it."""
+    miss = 1 / (1 + np.exp(np.clip(gaps @ weights, -30, 30)))
+    return np.vstack([gaps.T @ miss, (gaps * (miss * (1 - miss))[:, None]).T @ gaps])
+
+
 def rank_weights(better: np.ndarray, worse: np.ndarray, ridge: float = 0.05) -> np.ndarray:
     """Weights that minimise the logistic loss on the feature differences of preference pairs (Newton)."""
     gaps = better - worse
-    weights = np.zeros(gaps.shape[1])
+    return least_loss(lambda weights: slope_and_curve(gaps, weights), gaps.shape[1], ridge)
+
+
+def least_loss(derivatives: Callable[[np.ndarray], np.ndarray], size: int, ridge: float = 0.05) -> np.ndarray:
+    """Newton's method on the sum of :func:`slope_and_curve` over all preference pairs."""
+    weights = np.zeros(size)
     for _ in range(60):
-        miss = 1 / (1 + np.exp(np.clip(gaps @ weights, -30, 30)))
-        curve = (gaps * (miss * (1 - miss))[:, None]).T @ gaps + ridge * np.eye(len(weights))
-        step = np.linalg.solve(curve, gaps.T @ miss - ridge * weights)
+        slope, *curve = derivatives(weights)
+        step = np.linalg.solve(np.array(curve) + ridge * np.eye(size), slope - ridge * weights)
         weights += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-8:
             break
@@ -97,31 +107,72 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
-def fit_ranking(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Ranking:
-    """Learn from rows ``(id, text, good)``, of which about ``max_rows`` are used, chosen by a hash of the id.
+def preference_gaps(good: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Feature differences of :data:`PAIRS` preferences for each text of the larger class."""
+    draw = np.random.default_rng(0)
+    sides = [np.flatnonzero(good), np.flatnonzero(~good)]
+    if not all(map(len, sides)):
+        return np.zeros((0, values.shape[1]))
+    better, worse = [np.concatenate([draw.permutation(np.resize(side, max(map(len, sides)))) for _ in range(PAIRS)]) for side in sides]
+    return values[better] - values[worse]
+
+
+def exact_quantile(values: DataFrame, column: str, share: float, rows: int) -> float:
+    """The quantile of a column, between neighbours in proportion; only values close to it are sorted."""
+    at = share * (rows - 1)
+    around = 0.002 + 2 / rows
+    low, high = values.approxQuantile(column, [max(0.0, share - around), min(1.0, share + around)], 0.001)
+    before = values.where(F.col(column) < low).count()
+    near = values.where(F.col(column).between(low, high)).groupBy(column).count().orderBy(column)
+    upto = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, 0)
+    ends = near.withColumn("end", F.sum("count").over(upto) + before)
+    found = [ends.where(F.col("end") > k).agg(F.min(column)).first()[0] for k in (int(at), min(int(at) + 1, rows - 1))]
+    return found[0] + (found[1] - found[0]) * (at - int(at))
+
+
+def fit_ranking(labelled: DataFrame, group_rows: int = GROUP_ROWS) -> Ranking:
+    """Learn from all rows ``(id, text, good)``.
+
+    Preferences are drawn within groups of about ``group_rows`` rows, dealt by a hash
+    of the id.  Each step of the fit adds up what the groups contribute.
 
     Without both good and poor rows there are no preferences, and every text scores
     just above the threshold, or just below it when all rows are poor.
     """
-    n = labelled.count()
-    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(max(n, 1))) < max_rows) if n > max_rows else labelled
 
     def describe(batches):
         for batch in batches:
             values = pa.array(features(batch.column("text")).tolist(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("good"), values], ["id", "good", "features"])
 
-    rows = (sample.select(F.col("id").cast("string"), F.col("good").cast("int"), "text")
-            .mapInArrow(describe, "id string, good int, features array<double>").collect())  # bounded by max_rows
-    rows.sort(key=lambda r: (r.id, r.features))
-    values, good = np.array([r.features for r in rows]).reshape(-1, len(FEATURES)), np.array([r.good for r in rows], dtype=bool)
-    if good.all() or not good.any():
-        return Ranking(np.zeros(len(FEATURES)), -0.01 if good.all() else 0.01)
-    draw = np.random.default_rng(0)
-    sides = [np.flatnonzero(good), np.flatnonzero(~good)]
-    pairs = [np.concatenate([draw.permutation(np.resize(side, max(map(len, sides)))) for _ in range(PAIRS)]) for side in sides]
-    weights = rank_weights(values[pairs[0]], values[pairs[1]])
-    return Ranking(weights, float(np.quantile(values @ weights, 1 - good.mean())))
+    rows = stored(labelled.select(F.col("id").cast("string"), F.col("good").cast("int"), "text")
+                  .mapInArrow(describe, "id string, good int, features array<double>"), "quality/features")
+    n, n_good = rows.agg(F.count("*"), F.coalesce(F.sum("good"), F.lit(0))).first()
+    if n_good in (0, n):
+        return Ranking(np.zeros(len(FEATURES)), -0.01 if n_good == n else 0.01)
+    groups = -(-n // group_rows)
+
+    def pair(table: pa.Table) -> pa.Table:
+        ordered = sorted(zip(*(table.column(c).to_pylist() for c in ("id", "features", "good"))))
+        gaps = preference_gaps(np.array([r[2] for r in ordered], bool), np.array([r[1] for r in ordered]))
+        return pa.table({"part": pa.array([table.column("part")[0].as_py()], pa.int64()), "gaps": pa.array([gaps.tobytes()], pa.binary())})
+
+    pairs = stored(rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups))).groupBy("part")
+                   .applyInArrow(pair, "part long, gaps binary"), "quality/pairs")
+
+    def derivatives(weights: np.ndarray) -> np.ndarray:
+        def add(batches):
+            for batch in batches:
+                for part, gaps in zip(batch.column("part").to_pylist(), batch.column("gaps").to_pylist()):
+                    sums = slope_and_curve(np.frombuffer(gaps).reshape(-1, len(FEATURES)), weights)
+                    yield pa.RecordBatch.from_pydict({"part": [part], "sums": [sums.ravel().tolist()]})
+
+        found = sorted(pairs.mapInArrow(add, "part long, sums array<double>").collect())  # one short row per group
+        return np.sum([r.sums for r in found], axis=0).reshape(-1, len(FEATURES))
+
+    weights = least_loss(derivatives, len(FEATURES))
+    raw = F.aggregate(F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w), F.lit(0.0), lambda a, x: a + x)
+    return Ranking(weights, exact_quantile(rows.select(raw.alias("raw")), "raw", 1 - n_good / n, n))
 
 
 def quality_score(spark: SparkSession, ranking: Ranking) -> Callable[[Column], Column]:

@@ -64,3 +64,22 @@ def test_labels_used(spark):
     used = {r.id: r.good for r in quality.training_rows(docs, labels).collect()}
     held = {r.doc_id for r in docs.where(quality.held_out(F.col("doc_id"))).collect()}
     assert used == {k: k % 2 for k in range(40) if k % 7 and k not in held}
+
+
+def test_every_labelled_text_counts(spark):
+    """Made-up texts in several groups: fitted in parts they give the weights and the quantile of all preferences."""
+    texts = [(k, "Plain words of a quiet line." + " more" * (k % 5) if k % 3 else "$$ 99 " * (k % 7 + 1) + "ok", int(k % 3 > 0)) for k in range(300)]
+    seen = spark.sparkContext.accumulator(0)
+    labelled = spark.createDataFrame(texts, "id long, text string, good int")
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    ranking = quality.fit_ranking(labelled.mapInArrow(count, labelled.schema), group_rows=50)
+    assert seen.value == len(texts)
+    raw = quality.features(pa.array([t for _, t, _ in texts])) @ ranking.weights
+    assert ranking.threshold == pytest.approx(np.quantile(raw, 1 / 3))
+    good = np.array([g for *_, g in texts], bool)
+    assert raw[good].min() > raw[~good].max()
