@@ -36,19 +36,25 @@ def scan_csv(spark: SparkSession, path: str | list[str], required: tuple[str, ..
     """
     schema = ", ".join(f"c{k} string" for k in range(MAX_COLUMNS))
     read = spark.read.options(**{**READ_OPTIONS, "header": "false"}).schema(schema).csv(path)
-    lines = read.select(F.array(*read.columns).alias("cells"), F.col("_metadata.file_path").alias("src_file"),
-                        F.monotonically_increasing_id().alias("_pos"))
     in_file = Window.partitionBy("src_file").orderBy("_pos")
-    lines = lines.select("cells", "src_file", F.row_number().over(in_file).cast("bigint").alias("line_no"),
-                         F.transform(F.first("cells").over(in_file), lambda name: strip_space(name)).alias("header"))
-    # One row per different header, not per file.
-    headers = lines.where("line_no = 1").groupBy("header").agg(F.count(F.lit(1)).alias("files")).collect()
+
+    def numbered(columns: list) -> DataFrame:
+        lines = read.select(*columns, F.col("_metadata.file_path").alias("src_file"), F.monotonically_increasing_id().alias("_pos"))
+        return lines.withColumn("line_no", F.row_number().over(in_file).cast("bigint"))
+
+    # One row per different header, not per file.  Only first lines become arrays as wide as the schema.
+    header = F.transform(F.array(*read.columns), lambda name: strip_space(name)).alias("header")
+    headers = numbered(read.columns).where("line_no = 1").groupBy(header).agg(F.count(F.lit(1)).alias("files")).collect()
     if not headers or sum(h.files for h in headers) < len(set(read.inputFiles())):
         raise ValueError(f"a file without header in {path}")
     for h in headers:
         missing = set(required) - set(h.header)
         if missing or h.header[-1] is not None:
             raise ValueError(f"{path}: a header lacks {sorted(missing)}" if missing else f"{path}: more than {MAX_COLUMNS - 1} columns")
+    # Lines are sorted by file, so they carry only as many cells as the widest header has.
+    width = max((k for h in headers for k, name in enumerate(h.header, 1) if name is not None), default=1)
+    lines = numbered([F.array(*read.columns[:width]).alias("cells")]).withColumn(
+        "header", F.transform(F.first("cells").over(in_file), lambda name: strip_space(name)))
     names = dict.fromkeys(name for h in sorted(headers, key=lambda h: str(h.header)) for name in h.header if name)
     columns = [F.get("cells", F.array_position("header", F.lit(name)).cast("int") - 1).alias(name) for name in names]
     header = [F.array_compact("header").alias(header_col)] if header_col else []

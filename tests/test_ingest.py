@@ -134,6 +134,16 @@ def test_csv_without_header_or_id_fails(spark, scratch):
         align_columns(scan_csv(spark, no_id), loads.VALUE_COLUMNS)
 
 
+def test_lines_carry_only_the_cells_of_their_headers(spark, scratch):
+    for name, text in (("a.csv", "id, b\n1,x\n2\n"), ("b.csv", "c,,id\n5,6,3,9,9\n")):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(text)
+    lines = scan_csv(spark, scratch)
+    assert {(r.id, r.b, r.c, r.line_no) for r in lines.collect()} == {("1", "x", None, 2), ("2", None, None, 3), ("3", None, "5", 2)}
+    scan = lines._jdf.queryExecution().sparkPlan().collectLeaves().apply(0)
+    assert scan.output().size() < 10
+
+
 def test_link_load_rules(spark, scratch):
     root = os.path.join(scratch, "catalog")
     create_tables(spark, root)
