@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from reelspark.llm.common import documents, prepare, stored, text_slices
 from reelspark.llm.tokens import text_buffer, word_spans, words_from_spans
@@ -130,8 +131,26 @@ def exact_quantile(values: DataFrame, column: str, share: float, rows: int) -> f
     return found[0] + (found[1] - found[0]) * (at - int(at))
 
 
+def described(rows: DataFrame) -> DataFrame:
+    """The rows with a column ``features``, computed from ``text``, in its place."""
+    kept = [c for c in rows.columns if c != "text"]
+
+    def describe(batches):
+        for batch in batches:
+            values = pa.array(features(batch.column("text")).tolist(), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), values], [*kept, "features"])
+
+    schema = rows.select(kept).schema.add("features", ArrayType(DoubleType()))
+    return rows.mapInArrow(describe, schema)
+
+
 def fit_ranking(labelled: DataFrame, group_rows: int = GROUP_ROWS) -> Ranking:
-    """Learn from all rows ``(id, text, good)``.
+    """Learn from all rows ``(id, text, good)``."""
+    return fit_described(described(labelled.select("id", "good", "text")), group_rows)
+
+
+def fit_described(labelled: DataFrame, group_rows: int = GROUP_ROWS) -> Ranking:
+    """Learn from all rows ``(id, features, good)``.
 
     Preferences are drawn within groups of about ``group_rows`` rows, dealt by a hash
     of the id.  Each step of the fit adds up what the groups contribute.
@@ -139,14 +158,7 @@ def fit_ranking(labelled: DataFrame, group_rows: int = GROUP_ROWS) -> Ranking:
     Without both good and poor rows there are no preferences, and every text scores
     just above the threshold, or just below it when all rows are poor.
     """
-
-    def describe(batches):
-        for batch in batches:
-            values = pa.array(features(batch.column("text")).tolist(), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("good"), values], ["id", "good", "features"])
-
-    rows = stored(labelled.select(F.col("id").cast("string"), F.col("good").cast("int"), "text")
-                  .mapInArrow(describe, "id string, good int, features array<double>"), "quality/features")
+    rows = stored(labelled.select(F.col("id").cast("string"), F.col("good").cast("int"), "features"), "quality/features")
     n, n_good = rows.agg(F.count("*"), F.coalesce(F.sum("good"), F.lit(0))).first()
     if n_good in (0, n):
         return Ranking(np.zeros(len(FEATURES)), -0.01 if n_good == n else 0.01)
@@ -186,21 +198,27 @@ def quality_score(spark: SparkSession, ranking: Ranking) -> Callable[[Column], C
     return score
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts ``(id, text, good)`` outside the held-out fifth; null labels and ids are left out.
+def training_rows(docs: DataFrame, labels: DataFrame, column: str = "text") -> DataFrame:
+    """Labelled texts ``(id, text, good)``, or another column of them, outside the held-out fifth; null labels and ids are left out.
 
     Of repeated labels the highest counts.
     """
     known = (labels.where("quality in (0, 1) and doc_id is not null").where(~held_out(F.col("doc_id")))
              .groupBy(F.col("doc_id").alias("id")).agg(F.max("quality").alias("good")))
-    return docs.select(F.col("doc_id").alias("id"), "text").join(known, "id")
+    return docs.select(F.col("doc_id").alias("id"), column).join(known, "id")
+
+
+def training_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows ``(id, features, good)`` of the :func:`training_rows`; only the features of a text travel to its label."""
+    texts = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text")
+    return training_rows(described(texts), labels, "features")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learnt from the labels outside the held-out fifth."""
     docs = documents(spark, root)
     prepare(spark)
-    ranking = fit_ranking(training_rows(docs, spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")))
+    ranking = fit_described(training_features(docs, spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")))
     scored = docs.select("doc_id", quality_score(spark, ranking)(F.col("text")).alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          F.when(F.col("score") >= CUT, 1).otherwise(0).alias("predicted"))

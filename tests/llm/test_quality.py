@@ -83,3 +83,14 @@ def test_every_labelled_text_counts(spark):
     assert ranking.threshold == pytest.approx(np.quantile(raw, 1 / 3))
     good = np.array([g for *_, g in texts], bool)
     assert raw[good].min() > raw[~good].max()
+
+
+def test_texts_do_not_travel_to_their_labels(spark):
+    docs = spark.createDataFrame([(k, str(k)) for k in range(40)], "doc_id long, text string")
+    rows = quality.training_features(docs, spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, quality int"))
+    held = {r.doc_id for r in docs.where(quality.held_out(F.col("doc_id"))).collect()}
+    assert {r.id: r.good for r in rows.collect()} == {k: k % 2 for k in range(40) if k not in held}
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    assert "features" in plan.output().toString() and "text" not in plan.output().toString()
