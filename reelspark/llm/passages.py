@@ -1,38 +1,40 @@
 """Find passages that repeat across documents, by compact windows.
 
-A text is a sequence of five-word shingles, and a hash function orders them.  The
+A text is a sequence of short runs of words, and a hash function orders them.  The
 Cartesian tree of those hashes splits the text into compact windows: all
-subsequences that lie in a window and hold its lowest shingle share that shingle
-as their min-hash.  Two texts with a common passage therefore have windows with
-the same lowest shingle for every hash function.  Such windows are joined, the
-stretches where they overlap are merged over the hash functions, and each
-candidate passage is verified word by word.  One agreeing hash function is enough, so
-passages with changed words are found as long as most of their shingles are the same.
-
-All texts with a window are compared with one of them.  Where that one lacks the
-passage of others, their windows are cut into runs of the shortest passage's length,
-and texts with equal runs are compared too, so no passage that is the same word for
-word is lost.
+subsequences that lie in a window and hold its lowest run share that run as their
+min-hash.  However the changes of a repeated passage lie, one stretch of it is the
+same word for word in both texts (:func:`equal_run`).  Windows are made for stretches
+of that length, so both texts have a window with the same lowest run.
+
+Texts that meet in a window are told apart by the words around its lowest run, as far as
+a shortest passage can reach.  Texts with the same surroundings are compared with one of
+them, and each of these with the smallest id that has the window.  Where that text
+lacks the passage, the others are compared with each other too, unless they are many and
+already linked.  So texts that share a passage are always in one class.  Every
+candidate pair is verified word by word.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelspark.llm.common import classes, documents, prepare, stored, text_slices
 from reelspark.llm.near_dedup import texts_of_batch
-from reelspark.llm.tokens import SHINGLE_WORDS, mix, shingle_hashes, word_hashes
+from reelspark.llm.tokens import SHINGLE_WORDS, mix, shingle_hashes, span_hashes, word_hashes
 
 #: Shortest passage, in words.
 PASSAGE_WORDS = 50
-HASHES = 3
 SIMILARITY = 0.8
-#: Words next to the lowest shingle that must agree on one side, so common phrases don't join windows.
-_SIDE = 10
-_SALTS = mix(np.arange(1, 33, dtype=np.uint64))
+#: Longest run of words that windows are joined on; longer ones are rarer but need more windows.
+_RUN_WORDS = 10
+#: Windows with up to so many different surroundings have all pairs compared that the first comparison leaves open.
+_ALL_PAIRS = 8
 
 
 def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,51 +72,57 @@ def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndar
     return centres[long], first[long], last[long]
 
 
-def text_windows(words: np.ndarray, rows: np.ndarray, hashes: int, least: int) -> list[np.ndarray]:
-    """Windows of many texts at once: key, text, centre, first and last, positions counted within the text.
+def equal_run(words: int, similarity: float) -> int:
+    """Words in a row that two texts have in common at least, if they share a passage of ``words`` words or more.
+
+    A changed, added or missing word spoils four shingles or more.  Longer passages
+    hold one of less than twice the shortest length that is similar enough, too.
+    """
+    least, runs = words - SHINGLE_WORDS + 1, []
+    for n in range(least, 2 * least):
+        common = math.ceil(similarity * n - 1e-6)
+        runs.append(-(-common // ((n - common) // (SHINGLE_WORDS - 1) + 1)))
+    return min(runs) + SHINGLE_WORDS - 1
+
+
+def text_windows(words: np.ndarray, rows: np.ndarray, least: int, similarity: float) -> list[np.ndarray]:
+    """Windows of many texts at once: lowest run, hash of its surroundings, text, and position within the text.
 
     ``words`` holds the words of all texts and ``rows`` the first word of each.
-    The key stands for the lowest shingle and the words on one side of it.
+    Texts of fewer than ``least`` words have no windows.
     """
-    texts = np.flatnonzero(np.diff(rows) >= least + SHINGLE_WORDS - 1)
-    found: list[list[np.ndarray]] = [[] for _ in range(5)]
-    if not len(texts):
-        return [np.zeros(0, np.int64)] * 5
-    shingles, sides = shingle_hashes(words), shingle_hashes(words, _SIDE)
-    # Shingles that reach into the next text become borders, the lowest values of all.
-    border = np.zeros(len(shingles) + 1, dtype=bool)
-    for back in range(1, SHINGLE_WORDS):
-        border[np.clip(rows[1:] - back, 0, len(shingles))] = True
+    if not (np.diff(rows) >= least).any():
+        return [np.zeros(0, np.int64)] * 4
+    equal = equal_run(least, similarity)
+    size = min(_RUN_WORDS, equal)
+    runs = shingle_hashes(words, size)
+    # Runs that reach into the next text become borders, the lowest values of all.
+    border = np.zeros(len(runs) + 1, dtype=bool)
+    for back in range(1, size):
+        border[np.clip(rows[1:] - back, 0, len(runs))] = True
     border = border[:-1]
-    text_of = np.searchsorted(rows, np.arange(len(shingles)), side="right") - 1
-    for number in range(hashes):
-        values = mix(shingles ^ _SALTS[number])
-        values[border] = 0
-        centre, first, last = compact_windows(values, least)
-        inside = ~border[centre]
-        centre, first, last = centre[inside], first[inside], last[inside]
-        text = text_of[centre]
-        for side, at in ((1, centre), (2, centre + SHINGLE_WORDS - _SIDE)):
-            fits = (at >= rows[text]) & (at + _SIDE <= rows[text + 1])
-            c = centre[fits]
-            key = mix(shingles[c] * np.uint64(side) + sides[at[fits]]) ^ _SALTS[number]
-            for out, column in zip(found, (key, text[fits], *(x[fits] - rows[text[fits]] for x in (centre, first, last))), strict=True):
-                out.append(column)
-    return [np.concatenate(f) for f in found]
-
-
-def _windows(docs: DataFrame, hashes: int, least: int) -> DataFrame:
+    values = mix(runs)
+    values[border] = 0
+    centre, _, _ = compact_windows(values, equal - size + 1)
+    text = np.searchsorted(rows, centre, side="right") - 1
+    kept = ~border[centre] & (np.diff(rows)[text] >= least)
+    centre, text = centre[kept], text[kept]
+    around = span_hashes(words, np.maximum(rows[text], centre - 2 * least), np.minimum(rows[text + 1], centre + size + 2 * least))
+    return [runs[centre], around, text, centre - rows[text]]
+
+
+def _windows(docs: DataFrame, least: int, similarity: float) -> DataFrame:
     def cut(batches):
         for batch in batches:
             for start, part in text_slices(batch.column(1)):
-                key, text, *places = text_windows(*word_hashes(part), hashes, least)
+                key, around, text, at = text_windows(*word_hashes(part), least, similarity)
                 ids = batch.column(0).take(pa.array(text.astype(np.int64) + start))
                 rows = pa.RecordBatch.from_arrays(
-                    [pa.array(key.astype(np.uint64).view(np.int64)), ids, *[pa.array(p.astype(np.int32)) for p in places]],
-                    ["key", "id", "centre", "first", "last"])
+                    [pa.array(key.astype(np.uint64).view(np.int64)), pa.array(around.astype(np.uint64).view(np.int64)), ids,
+                     pa.array(at.astype(np.int32))], ["key", "around", "id", "at"])
                 yield rows.filter(ids.is_valid())
 
-    return docs.mapInArrow(cut, "key long, id long, centre int, first int, last int")
+    return docs.mapInArrow(cut, "key long, around long, id long, at int")
 
 
 def common_stretches(common: np.ndarray, first: int, last: int, least: int, similarity: float) -> list[tuple[int, int]]:
@@ -145,67 +153,24 @@ def common_stretches(common: np.ndarray, first: int, last: int, least: int, simi
     return sorted(found)
 
 
-def merged_places(places: list[dict]) -> list[tuple[int, int]]:
-    """Overlapping windows of one pair of texts as one, in order."""
-    out: list[tuple[int, int]] = []
-    for place in places:
-        if out and place["first"] <= out[-1][1] + 1:
-            out[-1] = (out[-1][0], max(out[-1][1], place["last"]))
-        else:
-            out.append((place["first"], place["last"]))
-    return out
-
-
-def _equal_runs(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """Pairs ``(id, other, places)`` of texts with an equal run of ``words`` words whose lowest shingle is a window's centre.
-
-    ``members`` holds the windows to look at.  Texts with a run are paired with the smallest id that has it.
-    """
-    least = words - SHINGLE_WORDS + 1
-
-    def cut(batches):
-        for batch in batches:
-            runs, ids, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for k, text in texts_of_batch(batch.column(2)):
-                wanted = np.zeros(len(text) + 1, dtype=np.int64)
-                for w in batch.column(1)[k].as_py():
-                    wanted[max(w["first"], w["centre"] - least + 1)] += 1
-                    wanted[min(w["centre"], w["last"] - least + 1) + 1] -= 1
-                at = np.flatnonzero(np.cumsum(wanted))
-                found, which = np.unique(shingle_hashes(text, words)[at], return_index=True)
-                runs.append(found)
-                ids.append(np.full(len(found), k))
-                places.append(at[which])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(runs).view(np.int64)), batch.column(0).take(pa.array(np.concatenate(ids))),
-                 pa.array(np.concatenate(places).astype(np.int32))], ["run", "id", "first"])
-
-    windows = members.groupBy("id").agg(F.collect_set(F.struct("centre", "first", "last")).alias("windows"))
-    runs = stored(windows.join(docs.dropDuplicates(["id"]), "id").select("id", "windows", "text")
-                  .mapInArrow(cut, "run long, id long, first int"), "passages/runs")
-    shared = runs.groupBy("run").agg(F.min("id").alias("other"), F.max("id").alias("top")).where("other < top")
-    place = F.struct("first", (F.col("first") + least - 1).alias("last"))
-    return (runs.join(shared.select("run", "other"), "run").where("id <> other").groupBy("id", "other")
-            .agg(F.array_sort(F.collect_set(place)).alias("places")))
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.join(ids.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, least: int, similarity: float) -> DataFrame:
-    """The passages that pairs ``(id, other, places)`` have in common at these places."""
-    pairs = stored(pairs, "passages/pairs")
-    wanted = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
-    texts = stored(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "passages/texts")
+    """The passages that pairs ``(id, other)`` have in common."""
+    texts = stored(_texts(docs, pairs.select(F.explode(F.array("id", "other")).alias("id"))), "passages/texts")
 
     def verify(batches):
         for batch in batches:
             rows = []
-            left, right = texts_of_batch(batch.column(3)), texts_of_batch(batch.column(4))
+            left, right = texts_of_batch(batch.column(2)), texts_of_batch(batch.column(3))
             for (k, a), (_, b) in zip(left, right, strict=True):
                 a, b = shingle_hashes(a), shingle_hashes(b)
                 common = np.flatnonzero(np.isin(a, b))
-                for first, last in merged_places(batch.column(2)[k].as_py()):
-                    for start, end in common_stretches(common, first, last, least, similarity):
-                        back = np.flatnonzero(np.isin(b, a[start:end + 1]))
-                        rows.append((k, start, end - start + SHINGLE_WORDS, int(back[0]), int(back[-1] - back[0]) + SHINGLE_WORDS))
+                for start, end in common_stretches(common, 0, len(a) - 1, least, similarity):
+                    back = np.flatnonzero(np.isin(b, a[start:end + 1]))
+                    rows.append((k, start, end - start + SHINGLE_WORDS, int(back[0]), int(back[-1] - back[0]) + SHINGLE_WORDS))
             take = pa.array([r[0] for r in rows], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(take), *[pa.array([r[c] for r in rows], pa.int64()) for c in (1, 2)],
@@ -214,41 +179,108 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: int, similarity: float)
 
     joined = (pairs.join(texts.select("id", F.col("text").alias("text_a")), "id")
               .join(texts.select(F.col("id").alias("other"), F.col("text").alias("text_b")), "other"))
-    return stored(joined.select("id", "other", "places", "text_a", "text_b").mapInArrow(
+    return stored(joined.select("id", "other", "text_a", "text_b").mapInArrow(
         verify, "id long, start long, n_words long, other_id long, other_start long, other_n_words long"), "passages/found")
 
 
+def _rare_surroundings(places: DataFrame, docs: DataFrame, least: int, similarity: float) -> DataFrame:
+    """Shingles ``(key, id, shingle)`` around the places ``(key, id, at)``, without the most frequent ones of each key.
+
+    A passage has so many shingles in common that two texts which share one also share
+    one that is left here.  A phrase that many texts have, but no passage around it, is left out.
+    """
+    shared = math.ceil(similarity * (least - SHINGLE_WORDS + 1) - 1e-6)
+
+    def cut(batches):
+        for batch in batches:
+            for k, words in texts_of_batch(batch.column(2)):
+                shingles = shingle_hashes(words)
+                for place in batch.column(1)[k].as_py():
+                    near = np.unique(shingles[max(0, place["at"] - 2 * least):place["at"] + _RUN_WORDS + 2 * least])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(near), place["key"])), batch.column(0).take(pa.array(np.full(len(near), k))),
+                         pa.array(near.view(np.int64))], ["key", "id", "shingle"])
+
+    placed = places.groupBy("id").agg(F.collect_set(F.struct("key", "at")).alias("places"))
+    near = stored(placed.join(_texts(docs, places), "id").select("id", "places", "text")
+                  .mapInArrow(cut, "key long, id long, shingle long").distinct(), "passages/around")
+    counted = near.groupBy("key", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    order = Window.partitionBy("key", "id").orderBy(F.desc("n"), "shingle")
+    return (near.join(counted, ["key", "shingle"]).withColumn("place", F.row_number().over(order))
+            .where(F.col("place") >= shared).select("key", "id", "shingle"))
+
+
+def _classed(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with the class of their id among the documents that ``found`` links."""
+    linked = classes(found.select(F.col("other_id").alias("a"), F.col("id").alias("b")))
+    return rows.join(linked, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+
+
+def _left_open(met: DataFrame, found: DataFrame) -> DataFrame:
+    """Windows ``(key, id, at, class_id, open, n)`` to look at again; ``open`` if their smallest id lacks a passage there.
+
+    Windows with many different surroundings count only while their texts are in different
+    classes, so a large group of edited copies costs no more once it is linked.
+    """
+    passages = found.groupBy("id", F.col("other_id").alias("low")).agg(F.collect_list(F.struct("start", "n_words")).alias("passages"))
+    inside = F.exists("passages", lambda p: F.col("at").between(p.start, p.start + p.n_words - SHINGLE_WORDS))
+    # One text for each surroundings, as the others are compared with it.
+    places = met.where("id = first").groupBy("key", "around", "id", "low").agg(F.min("at").alias("at")).join(passages, ["id", "low"], "left")
+    places = stored(_classed(places, found).select(
+        "key", "id", "at", "class_id", (~F.coalesce(inside, F.lit(False)) & (F.col("id") > F.col("low"))).alias("open")), "passages/places")
+    counts = (places.groupBy("key").agg(F.count("*").alias("n"), F.max("open").alias("any"), F.min("class_id").alias("a"), F.max("class_id").alias("b"))
+              .where("any").where((F.col("n") <= _ALL_PAIRS) | (F.col("a") < F.col("b"))))
+    return stored(places.join(counts.select("key", "n"), "key"), "passages/open")
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.where("id <> u").select(F.greatest("id", "u").alias("id"), F.least("id", "u").alias("other")).distinct()
+
+
+def _first_pairs(places: DataFrame, lists: DataFrame) -> DataFrame:
+    """All open pairs of windows with few surroundings; else each text with one of those that share a rare shingle."""
+    few = places.where(F.col("n") <= _ALL_PAIRS)
+    few = few.where("open").join(few.select("key", F.col("id").alias("u")), "key").select("id", "u")
+    # The same few texts lead most lists of a group, so a text has few of them to compare with.
+    leaders = lists.groupBy("key", "shingle").agg(F.min(F.struct(F.xxhash64("id"), "id"))["id"].alias("u"))
+    return _ordered(few.union(lists.join(leaders, ["key", "shingle"]).select("id", "u")))
+
+
+def _pairs_between_classes(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of texts that share a rare shingle of a window and are still in different classes."""
+    lists = stored(_classed(lists, found), "passages/lists")
+    # The class with most texts in a list is not compared with itself.
+    home = (lists.groupBy("key", "shingle", "class_id").agg(F.count("*").alias("n"))
+            .groupBy("key", "shingle").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("home"), F.count("*").alias("k")).where("k > 1"))
+    others = (lists.join(home, ["key", "shingle"]).where("class_id <> home")
+              .select("key", "shingle", F.col("id").alias("u"), F.col("class_id").alias("other_class")))
+    return _ordered(lists.join(others, ["key", "shingle"]).where("class_id <> other_class").select("id", "u"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = PASSAGE_WORDS,
-                      similarity: float = SIMILARITY, hashes: int = HASHES) -> DataFrame:
+                      similarity: float = SIMILARITY) -> DataFrame:
     """Verified passages: ``(id, start, n_words, other_id, other_start, other_n_words)``, positions in words.
 
-    Every document that shares a passage is compared with the smallest id that has
-    it, so a passage in many documents gives one row for each.
+    A passage has at least ``words`` words, and the share of its shingles that the other
+    text has too is at least ``similarity``.  Documents with the same passage are compared
+    with the smallest id that has it, so a passage in many documents gives one row for each.
     """
     prepare(docs.sparkSession)
     least = words - SHINGLE_WORDS + 1
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    windows = stored(_windows(docs, hashes, least), "passages/windows")
-    shared = windows.groupBy("key").agg(F.min("id").alias("other"), F.max("id").alias("top")).where("other < top")
-    met = stored(windows.join(shared.select("key", "other"), "key"), "passages/shared")
-    centres = met.where("id = other").groupBy("key").agg(F.min(F.struct("centre", "first", "last")).alias("o"))
-    # Where both windows reach, in positions of this document.
-    first = F.greatest("first", F.col("o.first") + F.col("centre") - F.col("o.centre"))
-    last = F.least("last", F.col("o.last") + F.col("centre") - F.col("o.centre"))
-    pairs = (met.where("id <> other").join(centres, "key").select("id", "other", first.alias("first"), last.alias("last"))
-             .where(F.col("last") - F.col("first") + 1 >= least).groupBy("id", "other")
-             .agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("places")))
+    key, same = Window.partitionBy("key"), Window.partitionBy("key", "around")
+    met = stored(_windows(docs, words, similarity)
+                 .select("*", F.min("id").over(same).alias("first"), F.min("id").over(key).alias("low"), F.max("id").over(key).alias("high"))
+                 .where("low < high").drop("high"), "passages/shared")
+    pairs = stored(met.select("id", F.when(F.col("id") > F.col("first"), F.col("first")).otherwise(F.col("low")).alias("other"))
+                   .where("id <> other").distinct(), "passages/pairs")
     found = _verified(pairs, docs, least, similarity)
-
-    # Windows outside all passages shared with the smallest id may hold one that it lacks.
-    passages = found.groupBy("id", F.col("other_id").alias("other")).agg(F.collect_list(F.struct("start", "n_words")).alias("passages"))
-    inside = F.exists("passages", lambda p: F.col("centre").between(p.start, p.start + p.n_words - SHINGLE_WORDS))
-    left = (met.where("id <> other").join(passages, ["id", "other"], "left").where(~F.coalesce(inside, F.lit(False)))
-            .select("key").distinct())
-    # The documents that matched take part again, as one left over may share its passage with them.
-    members = met.join(left, "key", "left_semi")
-    more = _verified(_equal_runs(members, docs, words), docs, least, similarity)
-    return stored(found.union(more).distinct(), "passages/all")
+    places = _left_open(met, found)
+    lists = stored(_rare_surroundings(places.where(F.col("n") > _ALL_PAIRS), docs, words, similarity), "passages/rare")
+    more = stored(_first_pairs(places, lists).join(pairs, ["id", "other"], "left_anti"), "passages/pairs")
+    found = found.union(_verified(more, docs, least, similarity))
+    last = _pairs_between_classes(lists, found).join(pairs.union(more), ["id", "other"], "left_anti")
+    return stored(found.union(_verified(stored(last, "passages/pairs"), docs, least, similarity)).distinct(), "passages/all")
 
 
 def passage_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -115,3 +115,10 @@ def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(0xD6E8FEB86659FD93) + words[k:k + n]
     return mix(out)
+
+
+def span_hashes(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each run of words from ``first`` (ascending) to before ``end``, of any length."""
+    total = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _power_at(np.arange(len(words)), _BASE, _UP), out=total[1:])
+    return mix((total[end] - total[first]) * _power_at(first, _INVERSE, _DOWN))

@@ -126,6 +126,31 @@ def test_excerpts_in_smaller_ids_hide_no_passage(spark):
     assert {k: got.class_id[k] for k, _ in made} == {k: k - (k % 10 == 5) for k, _ in made}
 
 
+def test_edited_passages_meet_without_the_smallest_id(spark):
+    """Ids 0-3 of each group hold excerpts of under 50 words of a passage; 4 and 5 share it whole, with one word changed."""
+    made = []
+    for group in range(12):
+        passage = words(5000 + group, 60)
+        edited = [*passage[:30], f"changed{group}", *passage[31:]]
+        for k, part in enumerate([passage[:28], passage[32:], passage[:28], passage[32:], passage, edited]):
+            own = words(6000 + 10 * group + k, 80)
+            made.append((10 * group + k, " ".join(own[:40] + part + own[40:])))
+    got = passages.passage_classes(spark.createDataFrame(made, "doc_id long, text string")).toPandas().set_index("doc_id")
+    assert {k: got.class_id[k] for k, _ in made} == {k: k - (k % 10 == 5) for k, _ in made}
+
+
+def test_passages_around_a_common_phrase(spark):
+    """Made-up texts with one phrase of 30 words; only pairs that also have the words around it in common share a passage."""
+    phrase, made = words(7000, 30), []
+    for k in range(24):
+        before, after = words(7100 + k // 2, 14), words(7200 + k // 2, 14)
+        if k % 2:
+            before[5] = f"changed{k}"
+        made.append((k, " ".join(words(7300 + k, 60) + (before if k < 12 else words(7400 + k, 14)) + phrase + after + words(7500 + k, 60))))
+    got = passages.passage_classes(spark.createDataFrame(made, "doc_id long, text string")).toPandas().set_index("doc_id")
+    assert {k: got.class_id[k] for k, _ in made} == {k: k - k % 2 if k < 12 else k for k, _ in made}
+
+
 def test_contamination_equals_brute_force(spark, docs, empty, rows):
     items = [(1, " ".join(words(2, 120)[20:35])), (2, " ".join(words(2, 120)[30:42]).upper()), (3, "été É"), (4, None), (5, ""),
              (1, " ".join(words(2, 120)[20:35])), (6, "Été é")]
