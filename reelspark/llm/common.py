@@ -15,6 +15,8 @@ from reelspark.session import checkpoint_root, ship_package, work_path
 
 #: Bytes of text that a task turns into numpy arrays at once.
 SLICE_BYTES = 2_000_000
+#: Ids of documents are sent to every task up to this many, at most 32 MB, so that texts need no shuffle.
+BROADCAST_IDS = 2_000_000
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:

@@ -12,14 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelspark.llm.common import documents, prepare, stored
+from reelspark.llm.common import BROADCAST_IDS, documents, prepare, stored
 from reelspark.sources.catalog import bounded_broadcast
 
 WINDOW_WORDS = 10
 #: Terms and look-ups are sent to every task only up to this many rows.
 BROADCAST_ROWS = 200_000
-#: Ids of candidate documents are sent to every task up to this many, at most 32 MB.
-BROADCAST_IDS = 2_000_000
 #: Term of the posting that closes every document; its position is the number of words.
 _END = ""
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -22,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm.common import classes, documents, prepare, stored, sum_tables, table_rows, text_slices
+from reelspark.llm.common import (BROADCAST_IDS, classes, documents, prepare, stored, sum_tables, table_rows,
+                                  text_slices)
 from reelspark.llm.tokens import mix, shingle_hashes, word_hashes
+from reelspark.sources.catalog import bounded_broadcast
 
 FREQUENCY_CELLS = 1 << 20
 BANDS = 9
@@ -31,8 +33,9 @@ BAND_ROWS = 3
 _CHUNK = 1 << 15
 #: Buckets of up to so many members have all pairs compared that the first comparison leaves open.
 _ALL_PAIRS = 6
-_LOT_MEMBERS = 4
-_DRAWS_PER_MEMBER = 6
+#: Texts that are compared with each other in one task, and their bytes.
+_GROUP_TEXTS = 2_000
+_GROUP_BYTES = 16_000_000
 
 _DRAWS = np.random.default_rng(11)
 _SCALE = _DRAWS.gamma(2.0, 1.0, 1 << 16).astype(np.float32)
@@ -163,61 +166,89 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) ->
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, near boolean"))
 
 
-def _dealt(members: DataFrame, id_col: str) -> DataFrame:
-    """Members of large buckets, dealt into small lots by several hashes, the same for equal ids."""
-    lots = F.ceil(F.col("n") / _LOT_MEMBERS)
-    return members.select("*", F.explode(F.sequence(F.lit(1), F.lit(_DRAWS_PER_MEMBER))).alias("draw")).withColumn(
-        "lot", F.xxhash64("bucket", "draw", F.pmod(F.xxhash64(id_col, "draw"), lots)))
+def class_links(ids: np.ndarray, labels: np.ndarray, asked: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray]],
+                threshold: float) -> list[tuple[int, int]]:
+    """Links that join the classes of a group of texts wherever two of their texts are similar enough.
 
-
-def _prefixes(texts: DataFrame, weights, threshold: float) -> DataFrame:
-    """The rarest shingles of each text, just over ``1 - threshold`` of its weight, with its whole weight.
-
-    Shingles are taken in one order that holds for all texts, so two texts without
-    a common shingle here are less similar than the threshold.
+    Each ``asked`` text is compared with all others at once, and classes that it joins become
+    one.  Texts of the largest class are left out: whoever is similar to them asks.  So a group
+    gives fewer links than it has classes.
     """
-    def cut(batches):
-        for batch in batches:
-            kept, found, sizes = [], [], []
-            for k, words in texts_of_batch(batch.column(2)):
-                shingles, weight = weighted_set(words, weights.value)
-                order = np.lexsort((shingles, -weights.value[(shingles % np.uint64(len(weights.value))).astype(np.int64)]))
-                total = np.cumsum(weight[order], dtype=np.float64)
-                whole = total[-1] if len(total) else 0.0
-                head = shingles[order[:np.searchsorted(total, (1 - threshold) * whole + 1e-4, side="right") + 1]]
-                kept.append(np.full(len(head), k))
-                found.append(head)
-                sizes.append(np.full(len(head), whole))
-            rows = pa.array(np.concatenate(kept) if kept else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows),
-                 pa.array(np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)),
-                 pa.array(np.concatenate(sizes) if sizes else np.zeros(0))], ["id", "class_id", "shingle", "size"])
-
-    return texts.select("id", "class_id", "text").mapInArrow(cut, "id long, class_id long, shingle long, size double")
-
-
-def _pairs_between_classes(members: DataFrame, links: DataFrame, texts: DataFrame, weights,
-                           threshold: float) -> DataFrame:
-    """Every pair ``(a, b)`` of bucket members that may be similar though ``links`` leave them in different classes.
-
-    Only buckets that hold several classes count.  Their texts are joined on the
-    rarest shingles.  In each list of texts with a shingle, the class with most of
-    them is not compared with itself, so a large group of copies adds no pairs.
+    names, counts = np.unique(labels, return_counts=True)
+    labels, home = labels.copy(), names[counts.argmax()]
+    _, codes = np.unique(np.concatenate([shingles for shingles, _ in sets]), return_inverse=True)
+    weight = np.concatenate([w for _, w in sets]).astype(np.float64)
+    ends = np.cumsum([len(w) for _, w in sets])
+    starts = np.append(0, ends[:-1])
+    whole = np.add.reduceat(weight, starts)
+    own = np.zeros(codes.max() + 1)
+    links = []
+    for k in np.flatnonzero(asked):
+        if asked.all() and labels[k] == home:
+            continue
+        mine = slice(starts[k], ends[k])
+        own[codes[mine]] = weight[mine]
+        both = np.add.reduceat(np.minimum(own[codes], weight), starts)
+        own[codes[mine]] = 0
+        near = np.flatnonzero((both / (whole + whole[k] - both) >= threshold) & (labels != labels[k]))
+        joined, first = np.unique(labels[near], return_index=True)
+        links += [(int(ids[k]), int(ids[j])) for j in near[first]]
+        joined = np.append(joined, labels[k])
+        labels[np.isin(labels, joined)] = home if home in joined else labels[k]
+    return links
+
+
+def _group_links(groups: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` between classes within groups ``(lot, id, class_id, asked)``."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        ids = table.column("id").to_numpy()
+        sets = [weighted_set(words, weights.value) for _, words in texts_of_batch(table.column("text").combine_chunks())]
+        links = class_links(ids, table.column("class_id").to_numpy(), table.column("asked").to_numpy(), sets, threshold)
+        return pa.table({"a": pa.array([min(pair) for pair in links], pa.int64()),
+                         "b": pa.array([max(pair) for pair in links], pa.int64())})
+
+    return groups.join(texts.select("id", "text"), "id").groupBy("lot").applyInArrow(compare, "a long, b long").distinct()
+
+
+def _mixed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold several classes, with their class and the bucket's number of groups."""
+    placed = members.join(classes(links), "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    parts = F.ceil(F.greatest(F.count("*") / _GROUP_TEXTS, F.sum("size") / _GROUP_BYTES)).alias("parts")
+    mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), parts).where("low < high")
+    return placed.join(mixed.select("bucket", "parts"), "bucket")
+
+
+def _links_between_classes(members: DataFrame, links: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
+    """Links that join all similar members of a bucket that ``links`` leave in different classes.
+
+    A bucket is one group, and a very large one is dealt into several.  Where these still hold
+    several classes, the members outside the bucket's largest class are compared with all others.
     """
-    placed = members.select("bucket", "id").join(classes(links), "id", "left").select(
-        "bucket", "id", F.coalesce("class_id", "id").alias("class_id"))
-    mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
-    mixed = placed.join(mixed, "bucket", "left_semi").select("id", "class_id").distinct()
-    lists = stored(_prefixes(texts.join(mixed, "id"), weights, threshold), "near_dedup/prefixes")
-    home = (lists.groupBy("shingle", "class_id").agg(F.count("*").alias("n"))
-            .groupBy("shingle").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("home"), F.count("*").alias("k"))
-            .where("k > 1"))
-    others = lists.join(home, "shingle").where("class_id <> home").select(
-        "shingle", F.col("id").alias("u"), F.col("class_id").alias("other"), F.col("size").alias("u_size"))
-    return (lists.join(others, "shingle").where("class_id <> other")
-            .where(F.least("size", "u_size") >= F.greatest("size", "u_size") * (threshold - 1e-4))
-            .select(F.least("id", "u").alias("a"), F.greatest("id", "u").alias("b")).distinct())
+    members = members.join(texts.select("id", F.octet_length("text").alias("size")), "id")
+    placed = stored(_mixed(members, links), "near_dedup/mixed")
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    groups = placed.select(F.xxhash64("bucket", part).alias("lot"), "id", "class_id", F.lit(True).alias("asked"))
+    found = stored(_group_links(groups, texts, weights, threshold), "near_dedup/joined")
+    large = placed.where("parts > 1").select("bucket", "id", "size")
+    if large.isEmpty():
+        return found
+    placed = stored(_mixed(large, links.union(found)), "near_dedup/mixed")
+    home = (placed.groupBy("bucket", "class_id").agg(F.count("*").alias("n")).groupBy("bucket")
+            .agg(F.max(F.struct("n", "class_id"))["class_id"].alias("home"), (F.sum("n") - F.max("n")).alias("others")))
+    placed = placed.join(home, "bucket").withColumn("part", part)
+    askers = F.least("parts", F.ceil(F.col("others") / _GROUP_TEXTS))
+
+    def each(n):
+        return F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+
+    asked = placed.where("class_id <> home").select(
+        "bucket", each(F.col("parts")).alias("part"), F.pmod(F.xxhash64("id", F.lit(1)), askers).alias("asker"),
+        "id", "class_id", F.lit(True).alias("asked"))
+    rest = placed.select("bucket", "part", each(askers).alias("asker"), "id", "class_id", F.lit(False).alias("asked"))
+    groups = (asked.union(rest).groupBy("bucket", "part", "asker", "id", "class_id").agg(F.max("asked").alias("asked"))
+              .select(F.xxhash64("bucket", "part", "asker").alias("lot"), "id", "class_id", "asked"))
+    return found.union(_group_links(groups, texts, weights, threshold))
 
 
 def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
@@ -227,11 +258,10 @@ def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Documents with equal words are linked to the smallest id among them, and only
     that one is compared further.  In each band bucket all members are compared
     with the smallest id, which connects those similar to it.  A member that is not
-    is compared with all others of a bucket of up to ``_ALL_PAIRS`` members, and in
-    a larger one first with ``_DRAWS_PER_MEMBER`` members drawn by hash, which joins
-    most of a group of copies.  Where a larger bucket still holds several classes,
-    all pairs between them that can reach the threshold are compared, so no link
-    between classes is lost, while members known to belong together cost nothing more.
+    is compared with all others of a bucket of up to ``_ALL_PAIRS`` members.  Where a
+    larger bucket still holds several classes, its texts are brought together and
+    compared until no two similar ones are in different classes.  So no class is
+    split, while members known to belong together cost nothing more.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -249,21 +279,17 @@ def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = stored(members.join(centres, "bucket"), "near_dedup/members")
     pairs = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     wanted = members.select("id").distinct()
-    found = stored(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "near_dedup/candidates")
+    found = docs.join(bounded_broadcast(wanted, BROADCAST_IDS), "id", "left_semi").dropDuplicates(["id"])
+    found = stored(found, "near_dedup/candidates")
     tested = stored(_verified(pairs, found, weights, threshold), "near_dedup/tested")
 
     apart = members.join(tested.where("not near").select(F.col("a").alias("centre"), F.col("b").alias("id")), ["centre", "id"])
     apart = stored(apart.select("bucket", "n", F.col("id").alias("u")), "near_dedup/apart")
-    few = members.where(F.col("n") <= _ALL_PAIRS).join(apart.drop("n"), "bucket").select("id", "u")
-    many = members.where(F.col("n") > _ALL_PAIRS).join(apart.select("bucket").distinct(), "bucket", "left_semi")
-    leaders = _dealt(many, "id").groupBy("lot").agg(F.min("id").alias("id"))
-    drawn = _dealt(apart.where(F.col("n") > _ALL_PAIRS), "u").join(leaders, "lot").select("id", "u")
-    more = (few.union(drawn).where("id <> u").select(F.least("id", "u").alias("a"), F.greatest("id", "u").alias("b"))
-            .distinct().join(tested, ["a", "b"], "left_anti"))
-    tested = stored(tested.union(_verified(more, found, weights, threshold)), "near_dedup/tested")
-    near = tested.where("near").select("a", "b")
-    last = _pairs_between_classes(many, near, found, weights, threshold).join(tested, ["a", "b"], "left_anti")
-    last = _verified(last, found, weights, threshold).where("near").select("a", "b")
+    more = (members.where(F.col("n") <= _ALL_PAIRS).join(apart.drop("n"), "bucket").where("id <> u")
+            .select(F.least("id", "u").alias("a"), F.greatest("id", "u").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
+    near = stored(tested.union(_verified(more, found, weights, threshold)).where("near").select("a", "b"), "near_dedup/near")
+    many = members.where(F.col("n") > _ALL_PAIRS).join(apart.select("bucket").distinct(), "bucket", "left_semi").select("bucket", "id")
+    last = _links_between_classes(many, near, found, weights, threshold)
     return stored(copies.union(near).union(last).distinct(), "near_dedup/links")
 
 
@@ -292,7 +318,8 @@ def one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     classed = near_duplicate_classes(docs, id_col, text_col, threshold)
     counted = stored(classed.groupBy(id_col).agg(F.min("class_id").alias("class_id"), F.count("*").alias("n")),
                      "near_dedup/classes")
-    out = docs.join(counted.where(F.col(id_col) != F.col("class_id")).select(id_col), id_col, "left_anti")
+    others = counted.where(F.col(id_col) != F.col("class_id")).select(id_col)
+    out = docs.join(bounded_broadcast(others, BROADCAST_IDS), id_col, "left_anti")
     repeated = counted.where("n > 1").where(F.col(id_col).isNotNull()).select(id_col)
     if repeated.isEmpty():
         return out.select(docs.columns)

@@ -97,6 +97,24 @@ def test_large_mixed_buckets_lose_no_link(spark):
     assert {doc: top(doc) for doc, _ in rows} == got.to_dict()
 
 
+def test_near_misses_add_few_pairs_and_large_buckets_are_split(spark, monkeypatch):
+    """Edited copies just below the threshold meet in groups, not pair by pair, also where a bucket needs several groups."""
+    draw, shared, rows = random.Random(5), words(950, 100), []
+    for k in range(200):
+        text = list(shared)
+        for at in draw.sample(range(100), 2 if k % 4 else 1):
+            text[at] = f"edit{k}"
+        rows.append((k, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    verified, compared = near_dedup._verified, []
+    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    whole = near_dedup.near_duplicate_classes(docs).toPandas().set_index("doc_id").class_id.to_dict()
+    assert 1 < len(set(whole.values())) < 200
+    assert sum(compared) < 8 * len(rows)
+    monkeypatch.setattr(near_dedup, "_GROUP_TEXTS", 30)
+    assert near_dedup.near_duplicate_classes(docs).toPandas().set_index("doc_id").class_id.to_dict() == whole
+
+
 def test_samples_agree_as_often_as_weighted_sets():
     shingles = near_dedup.mix(np.arange(1, 1501, dtype=np.uint64))
     weights = np.linspace(0.5, 2, 1500).astype(np.float32)
