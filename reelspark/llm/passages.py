@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelspark.llm.common import classes, documents, prepare, stored, text_slices
+from reelspark.llm.common import BROADCAST_IDS, classes, documents, prepare, stored, text_slices
 from reelspark.llm.near_dedup import texts_of_batch
 from reelspark.llm.tokens import SHINGLE_WORDS, mix, shingle_hashes, span_hashes, word_hashes
+from reelspark.sources.catalog import bounded_broadcast
 
 #: Shortest passage, in words.
 PASSAGE_WORDS = 50
@@ -154,7 +155,8 @@ def common_stretches(common: np.ndarray, first: int, last: int, least: int, simi
 
 
 def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    wanted = bounded_broadcast(ids.select("id").distinct(), BROADCAST_IDS)
+    return docs.join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, least: int, similarity: float) -> DataFrame:
@@ -194,20 +196,22 @@ def _rare_surroundings(places: DataFrame, docs: DataFrame, least: int, similarit
     def cut(batches):
         for batch in batches:
             for k, words in texts_of_batch(batch.column(2)):
-                shingles = shingle_hashes(words)
+                shingles, around = shingle_hashes(words), {}
                 for place in batch.column(1)[k].as_py():
-                    near = np.unique(shingles[max(0, place["at"] - 2 * least):place["at"] + _RUN_WORDS + 2 * least])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(near), place["key"])), batch.column(0).take(pa.array(np.full(len(near), k))),
-                         pa.array(near.view(np.int64))], ["key", "id", "shingle"])
+                    near = shingles[max(0, place["at"] - 2 * least):place["at"] + _RUN_WORDS + 2 * least]
+                    around.setdefault(place["key"], []).append(near)
+                around = {key: np.unique(np.concatenate(near)) for key, near in around.items()}
+                keys = np.repeat(np.array(list(around), np.int64), [len(near) for near in around.values()])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), batch.column(0).take(pa.array(np.full(len(keys), k))),
+                     pa.array(np.concatenate(list(around.values())).view(np.int64))], ["key", "id", "shingle"])
 
     placed = places.groupBy("id").agg(F.collect_set(F.struct("key", "at")).alias("places"))
-    near = stored(placed.join(_texts(docs, places), "id").select("id", "places", "text")
-                  .mapInArrow(cut, "key long, id long, shingle long").distinct(), "passages/around")
-    counted = near.groupBy("key", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    near = placed.join(_texts(docs, places), "id").select("id", "places", "text").mapInArrow(cut, "key long, id long, shingle long")
+    # Counted in place: these are many rows, which a join with their counts would move and store again.
+    counted = near.withColumn("n", F.count("*").over(Window.partitionBy("key", "shingle"))).where("n > 1")
     order = Window.partitionBy("key", "id").orderBy(F.desc("n"), "shingle")
-    return (near.join(counted, ["key", "shingle"]).withColumn("place", F.row_number().over(order))
-            .where(F.col("place") >= shared).select("key", "id", "shingle"))
+    return counted.withColumn("place", F.row_number().over(order)).where(F.col("place") >= shared).select("key", "id", "shingle")
 
 
 def _classed(rows: DataFrame, found: DataFrame) -> DataFrame:
