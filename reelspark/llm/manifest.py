@@ -48,9 +48,9 @@ def _ranked(leaves: DataFrame, order: list[str], job: str) -> DataFrame:
     placed = placed.withColumn("part", F.shiftright("at", _PART_BITS))
     tree = Window.partitionBy("tree")
     before = tree.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("tree", "part").agg(F.min("at").alias("first"), F.count("*").alias("n")).select(
+    starts = stored(placed.groupBy("tree", "part").agg(F.min("at").alias("first"), F.count("*").alias("n")).select(
         "tree", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"),
-        F.sum("n").over(tree).alias("width"))
+        F.sum("n").over(tree).alias("width")), f"{job}/starts")
     return (placed.join(starts, ["tree", "part"]).withColumn("rank", F.col("at") + F.col("shift"))
             .drop("at", "part", "shift"))
 
@@ -90,15 +90,16 @@ def descend(trees: Trees, requests: DataFrame, above: DataFrame | None = None) -
 
     ``path`` lists, from the leaf upwards, the digests before and after the node in
     its run, joined.  ``above`` gives paths ``(tree, path)`` that continue each
-    tree's own, where the trees are part of a larger one.
+    tree's own, where the trees are part of a larger one.  All levels but the lowest,
+    which has most rows, are stored, so no query spans more than one of them.
     """
     tops = trees.tops.withColumn("path", F.array().cast(_PATH)) if above is None else trees.tops.join(above, "tree")
     # Above a tree's top, and where no request leads, nothing is looked up.
-    tops = tops.select("tree", F.lit(0).cast("long").alias("rank"), "digest", "height",
-                       F.reverse("path").alias("path"), F.col("digest").alias("top"))
+    tops = stored(tops.select("tree", F.lit(0).cast("long").alias("rank"), "digest", "height",
+                              F.reverse("path").alias("path"), F.col("digest").alias("top")), "manifest/starts")
     wanted = [requests]
     for _ in trees.records[1:]:
-        wanted.append(wanted[-1].select("tree", F.expr(f"rank div {FANOUT}").alias("rank")).distinct())
+        wanted.append(stored(wanted[-1].select("tree", F.expr(f"rank div {FANOUT}").alias("rank")).distinct(), "manifest/wanted"))
 
     nodes = tops.where(F.col("height") == len(trees.records)).drop("height")
     for height in reversed(range(len(trees.records))):
@@ -112,6 +113,8 @@ def descend(trees: Trees, requests: DataFrame, above: DataFrame | None = None) -
         if height == 0:
             short = wanted[0].join(short, ["tree", "rank"])
         nodes = below.drop("above", "children").unionByName(short)
+        if height:
+            nodes = stored(nodes, "manifest/opened")
     if not trees.records:
         nodes = requests.join(nodes, ["tree", "rank"])
     return nodes.drop("digest").withColumn("path", F.reverse("path"))

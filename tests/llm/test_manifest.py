@@ -99,3 +99,12 @@ def test_single_requests(spark):
     found = manifest.descend(trees, spark.createDataFrame([("t", 3), ("t", 99)], "tree string, rank long")).collect()
     assert {r.rank: [tuple(s) for s in r.path] for r in found} == {3: paths[3], 99: paths[99]}
     assert {r.top for r in found} == {top}
+
+
+def test_higher_trees_need_no_larger_queries(spark):
+    """The last step joins only the lowest level, however many levels lie above it."""
+    def joins(n: int) -> int:
+        rows = spark.range(n).select("id", F.lit("en").alias("lang"), F.sha2(F.col("id").cast("string").cast("binary"), 256).alias("leaf"))
+        return manifest.prove_rows(rows, "lang", "id")._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+    assert joins(600) == joins(20) <= 6
