@@ -10,9 +10,10 @@ of that length, so both texts have a window with the same lowest run.
 Texts that meet in a window are told apart by the words around its lowest run, as far as
 a shortest passage can reach.  Texts with the same surroundings are compared with one of
 them, and each of these with the smallest id that has the window.  Where that text
-lacks the passage, the others are compared with each other too, unless they are many and
-already linked.  So texts that share a passage are always in one class.  Every
-candidate pair is verified word by word.
+lacks the passage, the others are compared with each other too.  If they are many, they
+are brought together in groups, which give only the pairs that join different classes.
+So texts that share a passage are always in one class.  Every candidate pair is verified
+word by word.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SIMILARITY = 0.8
 _RUN_WORDS = 10
 #: Windows with up to so many different surroundings have all pairs compared that the first comparison leaves open.
 _ALL_PAIRS = 8
+#: Places of a window that one task compares, about 6 MB of shingles.
+_GROUP_PLACES = 4000
 
 
 def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,33 +188,81 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: int, similarity: float)
         verify, "id long, start long, n_words long, other_id long, other_start long, other_n_words long"), "passages/found")
 
 
-def _rare_surroundings(places: DataFrame, docs: DataFrame, least: int, similarity: float) -> DataFrame:
-    """Shingles ``(key, id, shingle)`` around the places ``(key, id, at)``, without the most frequent ones of each key.
+def may_hold_stretch(common: np.ndarray, starts: np.ndarray, least: int, similarity: float) -> np.ndarray:
+    """Which texts have ``least`` or more shingles in a row of which a share of ``similarity`` is common.
 
-    A passage has so many shingles in common that two texts which share one also share
-    one that is left here.  A phrase that many texts have, but no passage around it, is left out.
+    ``common`` tells it for each shingle of all texts, ``starts`` is the first one of each text.
+    Gaps of any length are allowed, so :func:`common_stretches` may find none in some of them.
     """
-    shared = math.ceil(similarity * (least - SHINGLE_WORDS + 1) - 1e-6)
-
-    def cut(batches):
-        for batch in batches:
-            for k, words in texts_of_batch(batch.column(2)):
-                shingles, around = shingle_hashes(words), {}
-                for place in batch.column(1)[k].as_py():
-                    near = shingles[max(0, place["at"] - 2 * least):place["at"] + _RUN_WORDS + 2 * least]
-                    around.setdefault(place["key"], []).append(near)
-                around = {key: np.unique(np.concatenate(near)) for key, near in around.items()}
-                keys = np.repeat(np.array(list(around), np.int64), [len(near) for near in around.values()])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), batch.column(0).take(pa.array(np.full(len(keys), k))),
-                     pa.array(np.concatenate(list(around.values())).view(np.int64))], ["key", "id", "shingle"])
-
-    placed = places.groupBy("id").agg(F.collect_set(F.struct("key", "at")).alias("places"))
-    near = placed.join(_texts(docs, places), "id").select("id", "places", "text").mapInArrow(cut, "key long, id long, shingle long")
-    # Counted in place: these are many rows, which a join with their counts would move and store again.
-    counted = near.withColumn("n", F.count("*").over(Window.partitionBy("key", "shingle"))).where("n > 1")
-    order = Window.partitionBy("key", "id").orderBy(F.desc("n"), "shingle")
-    return counted.withColumn("place", F.row_number().over(order)).where(F.col("place") >= shared).select("key", "id", "shingle")
+    weight = common * np.int64(1000) - int(similarity * 1000)
+    # A steep drop between texts keeps stretches from crossing it.
+    drop = np.zeros(len(common), np.int64)
+    drop[starts] = 1000 * len(common)
+    total = np.cumsum(weight - drop)
+    good = np.zeros(len(common), bool)
+    good[least - 1:] = total[least - 1:] >= np.minimum.accumulate(total - weight)[:len(total) - least + 1]
+    return np.logical_or.reduceat(good, starts)
+
+
+def shared_links(ids: np.ndarray, labels: np.ndarray, asked: np.ndarray, texts: list[np.ndarray], least: int,
+                 similarity: float) -> list[tuple[int, int]]:
+    """Pairs ``(larger id, smaller id)`` that join the classes of a group wherever two of its texts share a passage.
+
+    ``texts`` holds the shingles of each text in order, 0 where some are left out.  Each ``asked``
+    text is compared with all others at once, and classes that it joins become one.  So a group
+    gives fewer pairs than it has classes.
+    """
+    _, codes = np.unique(np.concatenate([np.zeros(1, np.uint64), *texts]), return_inverse=True)
+    codes = np.split(codes[1:], np.cumsum([len(t) for t in texts])[:-1])
+    sets = [np.unique(c, return_counts=True) for c in codes]
+    flat, times = np.concatenate([c for c, _ in sets]), np.concatenate([n for _, n in sets])
+    starts = np.append(0, np.cumsum([len(c) for c, _ in sets])[:-1])
+    enough, order = math.ceil(similarity * least - 1e-6), np.arange(len(ids))
+    own, labels, links = np.zeros(int(flat.max()) + 1, np.int64), labels.copy(), []
+
+    def firsts(parts: list[np.ndarray]) -> np.ndarray:
+        return np.append(0, np.cumsum([len(p) for p in parts])[:-1])
+
+    def candidates(k: int, near: np.ndarray) -> np.ndarray:
+        """Those of ``near`` that may share a passage, which is looked for in the text with the larger id."""
+        above, below, kept = near[ids[near] > ids[k]], near[ids[near] <= ids[k]], []
+        mine = sets[k][0]
+        if len(above):
+            parts = [codes[j] for j in above]
+            own[mine[mine > 0]] = 1
+            kept.append(above[may_hold_stretch(own[np.concatenate(parts)] > 0, firsts(parts), least, similarity)])
+            own[mine] = 0
+        if len(below):
+            parts = [sets[j][0] for j in below]
+            own[mine] = np.arange(1, len(mine) + 1)
+            has = np.zeros((len(below), len(mine) + 1), bool)
+            has[np.repeat(np.arange(len(below)), [len(p) for p in parts]), own[np.concatenate(parts)]] = True
+            common = has[:, own[codes[k]]] & (codes[k] > 0)
+            own[mine] = 0
+            kept.append(below[may_hold_stretch(common.ravel(), np.arange(len(below)) * len(codes[k]), least, similarity)])
+        return np.concatenate(kept)
+
+    def share(k: int, j: int) -> bool:
+        k, j = (k, j) if ids[k] > ids[j] else (j, k)
+        common = np.flatnonzero(np.isin(codes[k], sets[j][0]) & (codes[k] > 0))
+        return bool(common_stretches(common, 0, len(codes[k]) - 1, least, similarity))
+
+    for k in np.flatnonzero(asked):
+        # Texts that ask later are compared then.
+        open_to = (labels != labels[k]) & (~asked | (order < k))
+        own[sets[k][0]] = sets[k][1]
+        own[0] = 0
+        here = own[flat]
+        own[sets[k][0]] = 0
+        common = np.where(ids > ids[k], np.add.reduceat(np.where(here > 0, times, 0), starts), np.add.reduceat(here, starts))
+        near = np.flatnonzero((common >= enough) & open_to)
+        near = candidates(k, near) if len(near) else near
+        for label in np.unique(labels[near]):
+            j = next((j for j in near[labels[near] == label] if share(k, j)), None)
+            if j is not None:
+                links.append((int(max(ids[k], ids[j])), int(min(ids[k], ids[j]))))
+                labels[labels == label] = labels[k]
+    return links
 
 
 def _classed(rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -241,24 +292,67 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.where("id <> u").select(F.greatest("id", "u").alias("id"), F.least("id", "u").alias("other")).distinct()
 
 
-def _first_pairs(places: DataFrame, lists: DataFrame) -> DataFrame:
-    """All open pairs of windows with few surroundings; else each text with one of those that share a rare shingle."""
-    few = places.where(F.col("n") <= _ALL_PAIRS)
+def _first_pairs(places: DataFrame) -> DataFrame:
+    """All open pairs of windows with few surroundings; else each open text with the smallest id among them."""
+    few, many = places.where(F.col("n") <= _ALL_PAIRS), places.where(F.col("n") > _ALL_PAIRS).where("open")
     few = few.where("open").join(few.select("key", F.col("id").alias("u")), "key").select("id", "u")
-    # The same few texts lead most lists of a group, so a text has few of them to compare with.
-    leaders = lists.groupBy("key", "shingle").agg(F.min(F.struct(F.xxhash64("id"), "id"))["id"].alias("u"))
-    return _ordered(few.union(lists.join(leaders, ["key", "shingle"]).select("id", "u")))
+    lowest = many.groupBy("key").agg(F.min("id").alias("u"))
+    return _ordered(few.union(many.join(lowest, "key").select("id", "u")))
+
+
+def _groups(places: DataFrame, found: DataFrame) -> DataFrame:
+    """Texts ``(id, windows)`` of the windows that still hold several classes, with the groups to compare them in.
+
+    A window is one group, and a very large one is dealt into several, so that each text outside
+    the window's largest class meets all others in one of them.
+    """
+    members = stored(_classed(places.groupBy("key", "id").agg(F.collect_set("at").alias("places")), found), "passages/members")
+    sizes = members.groupBy("key", "class_id").agg(F.sum(F.size("places")).alias("n")).groupBy("key").agg(
+        F.max(F.struct("n", "class_id"))["class_id"].alias("home"), F.count("*").alias("k"),
+        F.ceil(F.sum("n") / _GROUP_PLACES).alias("parts"), F.ceil((F.sum("n") - F.max("n")) / _GROUP_PLACES).alias("askers"))
+    part, asker = F.pmod(F.xxhash64("id"), F.col("parts")), F.pmod(F.xxhash64("id", F.lit(1)), F.col("askers"))
+
+    def group(part, asker, asked):
+        return F.struct(F.xxhash64("key", part, asker).alias("lot"), asked.alias("asked"))
+
+    asks = F.col("class_id") != F.col("home")
+    listens = F.transform(F.sequence(F.lit(0).cast("long"), F.col("askers") - 1), lambda a: group(part, a, asks & (a == asker)))
+    asking = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: group(p, asker, asks))
+    return (members.join(sizes.where("k > 1"), "key")
+            .withColumn("groups", F.when(asks, F.array_union(listens, asking)).otherwise(listens))
+            .groupBy("id").agg(F.collect_list(F.struct("class_id", "places", "groups")).alias("windows")))
+
+
+def _pairs_between_classes(places: DataFrame, found: DataFrame, docs: DataFrame, least: int, similarity: float) -> DataFrame:
+    """Pairs that join the classes of a window's texts wherever two of them share a passage around it."""
+    reach = 2 * (least + SHINGLE_WORDS - 1)
+
+    def cut(batches):
+        for batch in batches:
+            for k, words in texts_of_batch(batch.column(2)):
+                shingles, rows = shingle_hashes(words), []
+                for window in batch.column(1)[k].as_py():
+                    near = np.unique(np.add.outer(np.array(window["places"]), np.arange(-reach, _RUN_WORDS + reach)))
+                    near = near[(near >= 0) & (near < len(shingles))]
+                    # Zeros part stretches of the text that don't touch.
+                    breaks = np.repeat(np.flatnonzero(np.diff(near) > 1) + 1, 2 * SHINGLE_WORDS + 1)
+                    around = np.insert(shingles[near], breaks, 0).tobytes()
+                    rows += [(g["lot"], window["class_id"], g["asked"], around) for g in window["groups"]]
+                lots, labels, asked, around = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lots, pa.int64()), batch.column(0).take(pa.array([k] * len(rows))), pa.array(labels, pa.int64()),
+                     pa.array(asked, pa.bool_()), pa.array(around, pa.binary())], ["lot", "id", "class_id", "asked", "around"])
 
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        texts = [np.frombuffer(around.as_buffer(), np.uint64) for around in table.column("around")]
+        links = shared_links(*(table.column(c).to_numpy() for c in ("id", "class_id", "asked")), texts, least, similarity)
+        return pa.table({"id": pa.array([a for a, _ in links], pa.int64()), "other": pa.array([b for _, b in links], pa.int64())})
 
-def _pairs_between_classes(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of texts that share a rare shingle of a window and are still in different classes."""
-    lists = stored(_classed(lists, found), "passages/lists")
-    # The class with most texts in a list is not compared with itself.
-    home = (lists.groupBy("key", "shingle", "class_id").agg(F.count("*").alias("n"))
-            .groupBy("key", "shingle").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("home"), F.count("*").alias("k")).where("k > 1"))
-    others = (lists.join(home, ["key", "shingle"]).where("class_id <> home")
-              .select("key", "shingle", F.col("id").alias("u"), F.col("class_id").alias("other_class")))
-    return _ordered(lists.join(others, ["key", "shingle"]).where("class_id <> other_class").select("id", "u"))
+    groups = stored(_groups(places, found), "passages/groups")
+    return (groups.join(_texts(docs, groups), "id").select("id", "windows", "text")
+            .mapInArrow(cut, "lot long, id long, class_id long, asked boolean, around binary")
+            .groupBy("lot").applyInArrow(compare, "id long, other long").distinct())
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = PASSAGE_WORDS,
@@ -280,11 +374,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                    .where("id <> other").distinct(), "passages/pairs")
     found = _verified(pairs, docs, least, similarity)
     places = _left_open(met, found)
-    lists = stored(_rare_surroundings(places.where(F.col("n") > _ALL_PAIRS), docs, words, similarity), "passages/rare")
-    more = stored(_first_pairs(places, lists).join(pairs, ["id", "other"], "left_anti"), "passages/pairs")
+    more = stored(_first_pairs(places).join(pairs, ["id", "other"], "left_anti"), "passages/pairs")
     found = found.union(_verified(more, docs, least, similarity))
-    last = _pairs_between_classes(lists, found).join(pairs.union(more), ["id", "other"], "left_anti")
-    return stored(found.union(_verified(stored(last, "passages/pairs"), docs, least, similarity)).distinct(), "passages/all")
+    last = stored(_pairs_between_classes(places.where(F.col("n") > _ALL_PAIRS), found, docs, least, similarity), "passages/pairs")
+    return stored(found.union(_verified(last, docs, least, similarity)).distinct(), "passages/all")
 
 
 def passage_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -169,6 +169,58 @@ def test_passages_around_a_common_phrase(spark):
     assert {k: got.class_id[k] for k, _ in made} == {k: k - k % 2 if k < 12 else k for k, _ in made}
 
 
+def passage_classes_by_pairs(texts: dict[int, np.ndarray], least: int = 46) -> dict[int, int]:
+    """The smallest id of each text's class when all pairs are compared."""
+    top = {k: k for k in texts}
+    for a in sorted(texts):
+        for b in sorted(texts):
+            if b < a and top[a] != top[b] and passages.common_stretches(
+                    np.flatnonzero(np.isin(texts[a], texts[b])), 0, len(texts[a]) - 1, least, 0.8):
+                low, high = sorted((top[a], top[b]))
+                top = {k: low if v == high else v for k, v in top.items()}
+    return top
+
+
+def test_many_barely_different_passages_add_few_pairs(spark, monkeypatch):
+    """Made-up edits leave most pairs of a passage just below the threshold; classes are those of all pairs."""
+    draw, passage, made = random.Random(11), words(8000, 60), []
+    for k in range(150):
+        part = list(passage)
+        for at in draw.sample(range(60), 2 + k % 3):
+            part[at] = f"edit{k}x{at}"
+        made.append((k, " ".join(words(8100 + k, 30) + part + words(8300 + k, 30))))
+    verified, compared = passages._verified, []
+    monkeypatch.setattr(passages, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    monkeypatch.setattr(passages, "_GROUP_PLACES", 60)
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    got = passages.passage_classes(docs).toPandas().set_index("doc_id").class_id.to_dict()
+    cut = passages.texts_of_batch(pa.array([text for _, text in made]))
+    expected = passage_classes_by_pairs({k: passages.shingle_hashes(text) for k, text in cut})
+    assert len(set(expected.values())) > 10 and got == expected
+    assert len(compared) == 3 and sum(compared) < 10 * len(made)
+
+
+def test_links_of_a_group_join_the_classes_of_all_pairs():
+    draw = np.random.default_rng(5)
+    for _ in range(30):
+        whole = draw.integers(1, 2 ** 63, 90).astype(np.uint64)
+        whole[40:44] = whole[10]
+        texts = {}
+        for k in draw.permutation(25).tolist():
+            text = whole[draw.integers(0, 40):draw.integers(50, 90)].copy()
+            spoiled = draw.random(len(text)) < draw.choice([0, 0.1, 0.2])
+            text[spoiled] = draw.integers(1, 2 ** 63, spoiled.sum()).astype(np.uint64)
+            texts[k] = text
+        ids = np.arange(25)
+        links = passages.shared_links(ids, ids, ids != 3, [texts[k] for k in ids], 20, 0.8)
+        top = {k: k for k in texts}
+        for a, b in links:
+            low, high = sorted((top[a], top[b]))
+            assert a > b and low < high
+            top = {k: low if v == high else v for k, v in top.items()}
+        assert top == passage_classes_by_pairs(texts, 20)
+
+
 def test_contamination_equals_brute_force(spark, docs, empty, rows):
     items = [(1, " ".join(words(2, 120)[20:35])), (2, " ".join(words(2, 120)[30:42]).upper()), (3, "été É"), (4, None), (5, ""),
              (1, " ".join(words(2, 120)[20:35])), (6, "Été é")]
