@@ -194,6 +194,8 @@ def may_hold_stretch(common: np.ndarray, starts: np.ndarray, least: int, similar
     ``common`` tells it for each shingle of all texts, ``starts`` is the first one of each text.
     Gaps of any length are allowed, so :func:`common_stretches` may find none in some of them.
     """
+    if len(common) < least:
+        return np.zeros(len(starts), bool)
     weight = common * np.int64(1000) - int(similarity * 1000)
     # A steep drop between texts keeps stretches from crossing it.
     drop = np.zeros(len(common), np.int64)
@@ -209,16 +211,20 @@ def shared_links(ids: np.ndarray, labels: np.ndarray, asked: np.ndarray, texts:
     """Pairs ``(larger id, smaller id)`` that join the classes of a group wherever two of its texts share a passage.
 
     ``texts`` holds the shingles of each text in order, 0 where some are left out.  Each ``asked``
-    text is compared with all others at once, and classes that it joins become one.  So a group
-    gives fewer pairs than it has classes.
+    text is compared at once with all others that share more than the most frequent shingles,
+    and classes that it joins become one.  So a group gives fewer pairs than it has classes.
     """
     _, codes = np.unique(np.concatenate([np.zeros(1, np.uint64), *texts]), return_inverse=True)
     codes = np.split(codes[1:], np.cumsum([len(t) for t in texts])[:-1])
     sets = [np.unique(c, return_counts=True) for c in codes]
-    flat, times = np.concatenate([c for c, _ in sets]), np.concatenate([n for _, n in sets])
-    starts = np.append(0, np.cumsum([len(c) for c, _ in sets])[:-1])
+    flat = np.concatenate([c for c, _ in sets])
     enough, order = math.ceil(similarity * least - 1e-6), np.arange(len(ids))
-    own, labels, links = np.zeros(int(flat.max()) + 1, np.int64), labels.copy(), []
+    holders = np.repeat(order, [len(c) for c, _ in sets])[np.argsort(flat, kind="stable")]
+    spread = np.bincount(flat)
+    ends = np.cumsum(spread)
+    most = np.zeros(len(spread), np.int64)
+    np.maximum.at(most, flat, np.concatenate([n for _, n in sets]))
+    own, labels, links = np.zeros(len(spread), np.int64), labels.copy(), []
 
     def firsts(parts: list[np.ndarray]) -> np.ndarray:
         return np.append(0, np.cumsum([len(p) for p in parts])[:-1])
@@ -248,15 +254,16 @@ def shared_links(ids: np.ndarray, labels: np.ndarray, asked: np.ndarray, texts:
         return bool(common_stretches(common, 0, len(codes[k]) - 1, least, similarity))
 
     for k in np.flatnonzero(asked):
+        # Without its most frequent shingles, a text still has one in common with each that shares a passage.
+        mine = sets[k][0][sets[k][0] > 0]
+        mine = mine[np.argsort(-spread[mine], kind="stable")]
+        rare = mine[np.cumsum(most[mine]) >= enough]
+        near = np.unique(np.concatenate([order[:0], *(holders[ends[c] - spread[c]:ends[c]] for c in rare[spread[rare] > 1])]))
         # Texts that ask later are compared then.
-        open_to = (labels != labels[k]) & (~asked | (order < k))
-        own[sets[k][0]] = sets[k][1]
-        own[0] = 0
-        here = own[flat]
-        own[sets[k][0]] = 0
-        common = np.where(ids > ids[k], np.add.reduceat(np.where(here > 0, times, 0), starts), np.add.reduceat(here, starts))
-        near = np.flatnonzero((common >= enough) & open_to)
-        near = candidates(k, near) if len(near) else near
+        near = near[(labels[near] != labels[k]) & (~asked[near] | (near < k))]
+        if not len(near):
+            continue
+        near = candidates(k, near)
         for label in np.unique(labels[near]):
             j = next((j for j in near[labels[near] == label] if share(k, j)), None)
             if j is not None:
